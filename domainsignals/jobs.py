@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from domainsignals.catalog import CATALOG, catalog_frame
 from domainsignals.functions import json as J
 from domainsignals.operators import lookups as L
+from domainsignals.operators import analytics as A
+from domainsignals.operators import approx as AP
+from domainsignals.operators import feed_stats as FS
 from domainsignals.operators import novelty, status
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
@@ -177,3 +180,96 @@ def registered_domain(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return registered_domains(feed_domains(t.domain_feed), t.watch_lists).select(
         "domain", "suffix", "reg_domain", "label", "sub")
+
+
+# --- reports ------------------------------------------------------------------------------
+
+def feed_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return FS.daily_summary(t.domain_feed, t.domain_status)
+
+
+def domain_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    return FS.first_last_seen(Tables(spark, base).domain_feed)
+
+
+def top_feed_domains(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    return FS.top_domains(Tables(spark, base).domain_feed, k)
+
+
+def feed_first_reporter(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return FS.first_reporters(t.domain_feed, t.domain_status)
+
+
+def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
+    return FS.feed_overlap(Tables(spark, base).domain_feed)
+
+
+def feed_line_validation(spark: SparkSession, base: str) -> DataFrame:
+    return FS.line_validation(Tables(spark, base).domain_feed)
+
+
+def case_variant_groups(spark: SparkSession, base: str) -> DataFrame:
+    return FS.case_variant_groups(Tables(spark, base).domain_feed)
+
+
+def suffix_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    new = _new(t)
+    return A.suffix_summary(t.domain_feed, t.domain_status, t.watch_lists, L.alive_domains(new, t.feature_responses))
+
+
+def typosquat_candidates(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return A.typosquat_candidates(feed_domains(t.domain_feed), t.watch_lists, t.brands)
+
+
+def brand_impersonation_summary(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return A.brand_impersonation_summary(t.domain_feed, t.domain_status, t.watch_lists, t.brands)
+
+
+def fast_flux_candidates(spark: SparkSession, base: str, min_ips: int = 5, min_countries: int = 3,
+                         max_ttl: int = 300) -> DataFrame:
+    t = Tables(spark, base)
+    wide = NF.native_features(feed_domains(t.domain_feed), NF.Evidence.from_tables(t),
+                              ["numberips", "numbercountries", "dnsttl"])
+    return A.fast_flux_candidates(wide, min_ips, min_countries, max_ttl)
+
+
+def newly_registered_in_feed(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    t = Tables(spark, base)
+    return A.newly_registered(t.domain_feed, t.watch_lists, t.registrations, days)
+
+
+def ip_country_lookup(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return A.ip_country_lookup(t.dns_records, t.ip_geo)
+
+
+def country_exposure(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return A.country_exposure(_new(t), t.dns_records, t.ip_geo)
+
+
+def redirect_chains(spark: SparkSession, base: str) -> DataFrame:
+    return A.redirect_chains(Tables(spark, base).web_crawl)
+
+
+def landing_page_links(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return A.landing_page_links(t.web_crawl, t.watch_lists)
+
+
+def approx_distinct_domains_daily(spark: SparkSession, base: str) -> DataFrame:
+    return AP.distinct_domains_daily(Tables(spark, base).domain_feed)
+
+
+def approx_heavy_hitters(spark: SparkSession, base: str, phi: float = 0.01) -> DataFrame:
+    return AP.heavy_hitters(Tables(spark, base).domain_feed, phi)
+
+
+def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return AP.feature_quantiles(t.domain_feed, t.dns_records)
