@@ -21,8 +21,11 @@ from domainsignals.operators import novelty, status
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.sources.feed import feed_domains
+from domainsignals.plans.enrich import process_batch, run_enrichment, write_text
+from domainsignals.plans.status_store import StatusStore
+from domainsignals.session import new_run_dir
 from domainsignals.sources.feed import feed_lines as _feed_lines
-from domainsignals.sources.tables import Tables
+from domainsignals.sources.tables import Tables, table_path
 
 
 def _new(t: Tables) -> DataFrame:
@@ -43,10 +46,6 @@ def new_domains(spark: SparkSession, base: str) -> DataFrame:
     return _new(Tables(spark, base))
 
 
-def status_insert_born(spark: SparkSession, base: str) -> DataFrame:
-    return status.born_documents(_new(Tables(spark, base)))
-
-
 def current_status(spark: SparkSession, base: str) -> DataFrame:
     return status.current_status(Tables(spark, base).domain_status)
 
@@ -273,3 +272,65 @@ def approx_heavy_hitters(spark: SparkSession, base: str, phi: float = 0.01) -> D
 def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return AP.feature_quantiles(t.domain_feed, t.dns_records)
+
+
+# --- jobs that write ----------------------------------------------------------------------
+
+def _seeded_store(spark: SparkSession, base: str, run: str) -> StatusStore:
+    store = StatusStore(spark, f"{run}/status")
+    return store.seed(Tables(spark, base).domain_status.select("domain", "status", "written_at"))
+
+
+def enrich_new_domains_batch(spark: SparkSession, base: str, console_rows: int = 20) -> DataFrame:
+    """The whole job in batch: status documents, model rows, text files and console output.
+
+    The store is seeded from ``domain_status`` in a fresh run folder; the model rows
+    written are returned.
+    """
+    run = new_run_dir(spark, "enrich_batch")
+    return run_enrichment(spark, table_path(base, "domain_feed"), f"{run}/status",
+                          table_path(base, "feature_responses"), f"{run}/out", batch_id=0,
+                          seed_status_path=table_path(base, "domain_status"), console_rows=console_rows)
+
+
+def status_insert_born(spark: SparkSession, base: str) -> DataFrame:
+    """Append one born document per new domain to a store seeded from ``domain_status``;
+    returns the appended documents."""
+    t = Tables(spark, base)
+    store = _seeded_store(spark, base, new_run_dir(spark, "status_insert"))
+    new = t.domain_feed.where(F.col("line").isNotNull()).select(F.col("line").alias("domain")).distinct() \
+        .join(store.known(before=0), "domain", "left_anti")
+    store.write_batch(0, status.born_documents(new).withColumn("step", F.lit(0))
+                      .withColumn("written_at", F.lit(None).cast("timestamp")))
+    return store.documents().where(F.col("batch") == 0).select("domain", "status")
+
+
+def status_upsert_alive(spark: SparkSession, base: str) -> DataFrame:
+    """Insert new domains as born, upsert alive ones, and return every domain's status."""
+    t = Tables(spark, base)
+    run = new_run_dir(spark, "status_upsert")
+    store = _seeded_store(spark, base, run)
+    process_batch(spark, t.domain_feed, 0, store, t.feature_responses, f"{run}/out")
+    return store.current()
+
+
+def status_log_compaction(spark: SparkSession, base: str) -> DataFrame:
+    """Rewrite a store seeded from ``domain_status`` as one document per domain."""
+    store = _seeded_store(spark, base, new_run_dir(spark, "status_compaction"))
+    return store.compact()
+
+
+def export_feature_rows_text(spark: SparkSession, base: str) -> DataFrame:
+    """Model rows of the batch job as tuple text in an output folder, read back."""
+    t = Tables(spark, base)
+    run = new_run_dir(spark, "export_text")
+    rows = L.enriched_rows(_table(t))
+    return write_text(rows, f"{run}/text")
+
+
+def feed_line_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Write failing lines to their own table and return it."""
+    t = Tables(spark, base)
+    path = f"{new_run_dir(spark, 'line_validation')}/quarantine"
+    FS.line_validation(t.domain_feed).write.parquet(path)
+    return spark.read.parquet(path)
