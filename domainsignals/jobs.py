@@ -17,14 +17,17 @@ from domainsignals.operators import lookups as L
 from domainsignals.operators import analytics as A
 from domainsignals.operators import approx as AP
 from domainsignals.operators import feed_stats as FS
+from domainsignals.operators import fetch as F_
 from domainsignals.operators import novelty, status
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.sources.feed import feed_domains
+from domainsignals.plans import model as M
 from domainsignals.plans.enrich import process_batch, run_enrichment, write_text
 from domainsignals.plans.status_store import StatusStore
 from domainsignals.session import new_run_dir
 from domainsignals.sources.feed import feed_lines as _feed_lines
+from domainsignals.sources.schemas import FEATURE_RESPONSES
 from domainsignals.sources.tables import Tables, table_path
 
 
@@ -334,3 +337,84 @@ def feed_line_validation_quarantine(spark: SparkSession, base: str) -> DataFrame
     path = f"{new_run_dir(spark, 'line_validation')}/quarantine"
     FS.line_validation(t.domain_feed).write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- providers ----------------------------------------------------------------------------
+
+def fetch_feature_responses(spark: SparkSession, base: str, template: str = L.DEFAULT_TEMPLATE,
+                            transport=None, partitions: int = 8, threads: int = 16) -> DataFrame:
+    """Fetch every catalog feature of every new domain from the lookup service, write the
+    answers once, and return them read back."""
+    t = Tables(spark, base)
+    requests = L.lookup_requests(_new(t), CATALOG, template)
+    path = f"{new_run_dir(spark, 'fetch')}/responses"
+    F_.fetch_responses(requests, transport, partitions, threads).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def native_feature_responses(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Native features of the new domains written as a response table, read back as
+    ``(domain, feature, body)``. The table has the recorded-response columns, so the lookup
+    route reads it unchanged."""
+    t = Tables(spark, base)
+    wide = NF.native_features(_new(t), NF.Evidence.from_tables(t), CATALOG, as_of)
+    path = f"{new_run_dir(spark, 'native_responses')}/responses"
+    NF.native_responses(wide).select(
+        F.xxhash64("domain", "feature").alias("response_id"), "domain", "feature", "body",
+        F.current_timestamp().alias("fetched_at")).write.parquet(path)
+    return spark.read.schema(FEATURE_RESPONSES).parquet(path).select("domain", "feature", "body")
+
+
+def route_agreement(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, tolerance: float = 1e-6) -> DataFrame:
+    """Per catalog feature: how often the lookup result and the native value agree."""
+    t = Tables(spark, base)
+    new = _new(t)
+    looked = L.feature_values_long(L.lookup_table(new, t.feature_responses)) \
+        .where(F.col("result_num").isNotNull()).select("domain", "feature", "result_num")
+    native = NF.native_long(NF.native_features(new, NF.Evidence.from_tables(t), CATALOG, as_of))
+    both = looked.join(native, ["domain", "feature"])
+    diff = F.abs(F.col("result_num") - F.col("value"))
+    scale = F.greatest(F.abs("result_num"), F.abs("value"))
+    agree = (diff <= tolerance) | (diff <= tolerance * scale)
+    stats = both.groupBy("feature").agg(F.count(F.lit(1)).alias("compared"),
+                                        F.count(F.when(agree, 1)).alias("agree"))
+    return (catalog_frame(spark).join(stats, "feature", "left")
+            .select("feature", F.coalesce("compared", F.lit(0)).cast("bigint").alias("compared"),
+                    F.coalesce("agree", F.lit(0)).cast("bigint").alias("agree"))
+            .select("feature", "compared", "agree",
+                    F.when(F.col("compared") > 0, F.col("agree") / F.col("compared")).alias("share")))
+
+
+# --- the verdict model --------------------------------------------------------------------
+
+def _labelled_wide(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
+    labels = M.latest_verdicts(t.verdicts)
+    wide = NF.native_features(labels.select("domain"), NF.Evidence.from_tables(t), CATALOG, as_of)
+    return wide.join(labels, "domain")
+
+
+def train_risk_model(spark: SparkSession, base: str, model_path: str) -> DataFrame:
+    return M.train(_labelled_wide(Tables(spark, base)), model_path)
+
+
+def risk_model_train(spark: SparkSession, base: str) -> DataFrame:
+    """Train the verdict model, save it, and report held-out AUC and row counts."""
+    path = f"{new_run_dir(spark, 'risk_model')}/model"
+    return spark.createDataFrame(train_risk_model(spark, base, path).collect(), "metric STRING, value DOUBLE")
+
+
+def score_new_domains(spark: SparkSession, base: str, model_path: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Score every new domain with a saved model; ``in_training`` marks training verdicts."""
+    t = Tables(spark, base)
+    wide = NF.native_features(_new(t), NF.Evidence.from_tables(t), CATALOG, as_of)
+    trained = M.latest_verdicts(t.verdicts).where(~M.in_holdout(F.col("domain"))).select(
+        "domain", F.lit(True).alias("trained"))
+    return (M.score(wide, model_path).join(trained, "domain", "left")
+            .select("domain", "score", F.coalesce("trained", F.lit(False)).alias("in_training")))
+
+
+def risk_model_score(spark: SparkSession, base: str) -> DataFrame:
+    """Train and save the model, then load it and score every new domain."""
+    path = f"{new_run_dir(spark, 'risk_model')}/model"
+    train_risk_model(spark, base, path).collect()
+    return score_new_domains(spark, base, path)
