@@ -18,6 +18,8 @@ from domainsignals.operators import analytics as A
 from domainsignals.operators import approx as AP
 from domainsignals.operators import feed_stats as FS
 from domainsignals.operators import fetch as F_
+from domainsignals.operators import graph as G
+from domainsignals.operators import near_duplicates as ND
 from domainsignals.operators import novelty, status
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
@@ -208,10 +210,6 @@ def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
     return FS.feed_overlap(Tables(spark, base).domain_feed)
 
 
-def feed_line_validation(spark: SparkSession, base: str) -> DataFrame:
-    return FS.line_validation(Tables(spark, base).domain_feed)
-
-
 def case_variant_groups(spark: SparkSession, base: str) -> DataFrame:
     return FS.case_variant_groups(Tables(spark, base).domain_feed)
 
@@ -331,8 +329,9 @@ def export_feature_rows_text(spark: SparkSession, base: str) -> DataFrame:
     return write_text(rows, f"{run}/text")
 
 
-def feed_line_validation_quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Write failing lines to their own table and return it."""
+def feed_line_validation(spark: SparkSession, base: str) -> DataFrame:
+    """Write the lines that fail host-name syntax to their own quarantine table and return
+    it; valid lines pass on unchanged."""
     t = Tables(spark, base)
     path = f"{new_run_dir(spark, 'line_validation')}/quarantine"
     FS.line_validation(t.domain_feed).write.parquet(path)
@@ -418,3 +417,23 @@ def risk_model_score(spark: SparkSession, base: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'risk_model')}/model"
     train_risk_model(spark, base, path).collect()
     return score_new_domains(spark, base, path)
+
+
+# --- graphs and page similarity -----------------------------------------------------------
+
+def shared_ip_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Connected components of names that share IPv4 addresses."""
+    edges = G.address_edges(Tables(spark, base).dns_records)
+    return G.connected_components(edges).select(F.col("key").alias("domain"), "cluster_id", "size")
+
+
+def risk_propagation(spark: SparkSession, base: str, iterations: int = 5) -> DataFrame:
+    """Verdicts spread over the shared-address graph, one score per name."""
+    t = Tables(spark, base)
+    out = G.propagate_verdicts(G.address_edges(t.dns_records), G.verdict_labels(t.verdicts), iterations)
+    return out.withColumnRenamed("key", "domain")
+
+
+def landing_page_near_duplicates(spark: SparkSession, base: str, threshold: float = 0.9) -> DataFrame:
+    """Pairs of landing pages whose shingle sets have Jaccard index at least ``threshold``."""
+    return ND.near_duplicate_pairs(ND.page_shingles(Tables(spark, base).web_crawl), threshold)
