@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions.text import (ascii_lower, code_point_length, count_consonants, count_vowels,
                                           labels, shannon_entropy)
-from domainsignals.operators.reference import bounded_broadcast, brand_table, watch_entries
+from domainsignals.operators.reference import ReferenceLists
 
 
 def idnhattack(domain: Column) -> Column:
@@ -30,12 +30,13 @@ def lexical(domains: DataFrame) -> DataFrame:
     )
 
 
-def registered_domains(domains: DataFrame, watch_lists: DataFrame) -> DataFrame:
+def registered_domains(domains: DataFrame, lists) -> DataFrame:
     """Split names into public suffix, registered domain, first label and subdomain part.
 
     Columns ``domain, suffix, reg_domain, label, sub, ddns``. The name is ASCII-lower-cased,
     not trimmed. Every run of its last labels is a candidate suffix; candidates are
-    equi-joined with the (broadcast, size-checked) suffix and dynamic-DNS zone lists, and
+    equi-joined with the broadcast suffix and dynamic-DNS zone lists (``ReferenceLists``, or
+    a ``watch_lists`` DataFrame to load them from), and
     the longest matching suffix wins. ``ddns`` is 1 when the name equals a provider zone
     or lies below one, on a label boundary. The per-domain regrouping reuses the input's
     partitioning on ``domain`` when it has one (as after ``distinct``).
@@ -47,11 +48,8 @@ def registered_domains(domains: DataFrame, watch_lists: DataFrame) -> DataFrame:
     cands = cands.select("domain", "low", "k",
                          F.array_join(F.slice(labels(F.col("low")), F.size(labels(F.col("low"))) - F.col("k") + 1,
                                               F.col("k")), ".").alias("cand"))
-    lists = (watch_entries(watch_lists, "suffix").select("entry", F.lit(True).alias("is_suffix"), F.lit(False).alias("is_ddns"))
-             .unionByName(watch_entries(watch_lists, "ddns").select("entry", F.lit(False).alias("is_suffix"),
-                                                                    F.lit(True).alias("is_ddns"))))
-    lists = lists.groupBy("entry").agg(F.max("is_suffix").alias("is_suffix"), F.max("is_ddns").alias("is_ddns"))
-    matched = cands.join(bounded_broadcast(lists), cands["cand"] == lists["entry"], "left")
+    table = ReferenceLists.of(lists).suffix_table()
+    matched = cands.join(table, cands["cand"] == table["entry"], "left")
     best = matched.groupBy("domain").agg(
         F.first("low").alias("low"),
         F.max(F.when(F.col("is_suffix"), F.col("k"))).alias("k"),
@@ -74,14 +72,14 @@ def registered_domains(domains: DataFrame, watch_lists: DataFrame) -> DataFrame:
     )
 
 
-def name_features(reg: DataFrame, brands: DataFrame, tld_prices: DataFrame) -> DataFrame:
+def name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
     """``ddns, strcomparison, subdomains, phishingbrands, tldprice`` from ``registered_domains`` rows.
 
     Brands form a small fixed list, folded into the expressions as a literal after a size
     check, so every name is compared with every brand without a join. Prices are joined
     on the top-level domain with a size-checked broadcast.
     """
-    table = brand_table(brands)
+    table = lists.brands
     low = F.col("low")
     reg_col = F.col("reg_domain")
     label = F.col("label")
@@ -97,12 +95,10 @@ def name_features(reg: DataFrame, brands: DataFrame, tld_prices: DataFrame) -> D
         strcomp = F.lit(None).cast("int")
         phish = F.lit(False)
     subdomains = F.when(reg_col.isNotNull(), F.size(labels(low)) - F.size(labels(reg_col)))
-    prices = (tld_prices.select(ascii_lower(F.col("tld")).alias("tld"), "price")
-              .groupBy("tld").agg(F.max("price").alias("tldprice")))
     named = reg.select("domain", "ddns",
                        strcomp.cast("int").alias("strcomparison"),
                        subdomains.cast("int").alias("subdomains"),
                        F.when(phish, 1).otherwise(0).cast("int").alias("phishingbrands"),
                        F.substring_index(low, ".", -1).alias("tld"))
-    return (named.join(bounded_broadcast(prices), "tld", "left")
+    return (named.join(lists.price_table(), "tld", "left")
             .select("domain", "ddns", "strcomparison", "subdomains", "phishingbrands", "tldprice"))

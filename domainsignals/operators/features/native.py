@@ -13,6 +13,7 @@ from domainsignals.catalog import CATALOG
 from domainsignals.operators.features import names as N
 from domainsignals.operators.features import network as D
 from domainsignals.operators.features import web as W
+from domainsignals.operators.reference import ReferenceLists
 
 # Output type of each native feature.
 FEATURE_TYPES = {
@@ -56,23 +57,26 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
     """
     wanted = list(wanted)
     need = set(wanted)
-    reg = N.registered_domains(domains.select("domain"), ev.watch_lists)
+    lists = ReferenceLists.load(ev.watch_lists, ev.brands, ev.tld_prices)
+    if need <= _LEXICAL:
+        return N.lexical(domains.select("domain")).select("domain", *[F.col(n).cast(FEATURE_TYPES[n]) for n in wanted])
+    reg = N.registered_domains(domains.select("domain"), lists)
     base = reg.select("domain", "low", "reg_domain", "label", "ddns")
     if need & _LEXICAL:
         lex = N.lexical(reg.select("domain"))
         base = base.join(lex, "domain")
     if need & _NAME:
-        named = N.name_features(reg, ev.brands, ev.tld_prices).drop("ddns")
+        named = N.name_features(reg, lists).drop("ddns")
         base = base.join(named, "domain")
     if "domainage" in need:
         base = base.join(D.domain_age(reg, ev.registrations, as_of), "domain")
     if need & _DNS:
-        dns = D.dns_features(ev.dns_records, ev.ip_geo, ev.watch_lists)
+        dns = D.dns_features(ev.dns_records, ev.ip_geo, lists)
         base = base.join(dns, base["low"] == dns["key"], "left").drop("key")
     if need & _WEB:
         keys = base.select(F.col("low").alias("key"), F.col("reg_domain").alias("page_reg")).dropDuplicates(["key"])
         pages = W.landing_pages(ev.web_crawl).join(keys, "key")
-        web = W.web_features(pages, F.col("page_reg"), W.shell_signatures(ev.watch_lists))
+        web = W.web_features(pages, F.col("page_reg"), lists.entries("shell"))
         base = base.join(web, base["low"] == web["key"], "left").drop("key")
     cols = {
         "numberips": F.coalesce(F.col("numberips"), F.lit(0)) if "numberips" in need else None,

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions.net import ipv4_to_int
 from domainsignals.functions.text import ascii_lower
-from domainsignals.operators.reference import bounded_broadcast, watch_entries
+from domainsignals.operators.reference import ReferenceLists, bounded_broadcast
 
 # Width of the equi-join bucket for address ranges: addresses sharing their top 16 bits.
 _BUCKET_SHIFT = 16
@@ -45,7 +45,7 @@ def dns_rows(dns_records: DataFrame) -> DataFrame:
                               F.when(rtype == "A", ipv4_to_int(F.col("value"))).alias("ip_num"))
 
 
-def dns_features(dns_records: DataFrame, ip_geo: DataFrame, watch_lists: DataFrame) -> DataFrame:
+def dns_features(dns_records: DataFrame, ip_geo: DataFrame, lists: ReferenceLists) -> DataFrame:
     """Per lower-cased name ``key``: ``numberips, dnsttl, numbercountries, tor_ip``.
 
     ``numberips`` counts distinct non-empty A/AAAA values, ``dnsttl`` is the smallest non-null
@@ -53,8 +53,8 @@ def dns_features(dns_records: DataFrame, ip_geo: DataFrame, watch_lists: DataFra
     addresses, and ``tor_ip`` says an A value is a listed relay.
     """
     rows = dns_rows(dns_records)
-    relays = watch_entries(watch_lists, "tor_ip").select(F.col("entry").alias("relay"), F.lit(True).alias("is_relay"))
-    rows = rows.join(bounded_broadcast(relays), (rows["rtype"] == "A") & (rows["value"] == relays["relay"]), "left")
+    relays = lists.table("tor_ip", "relay").withColumn("is_relay", F.lit(True))
+    rows = rows.join(relays, (rows["rtype"] == "A") & (rows["value"] == relays["relay"]), "left")
     rows = locate_ips(rows, ip_geo)
     ip_value = F.when(F.col("rtype").isin("A", "AAAA") & (F.col("value") != ""), F.col("value"))
     return rows.groupBy("key").agg(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions import html as H
 from domainsignals.functions.text import ascii_lower
-from domainsignals.operators.reference import watch_values
 
 
 def landing_pages(web_crawl: DataFrame, key: Column | None = None) -> DataFrame:
@@ -87,7 +86,3 @@ def web_features(pages: DataFrame, reg_domain: Column, signatures: list[str]) ->
         flag(formmail).alias("formmail"),
         F.when(has_html, msltags).cast("double").alias("msltags"),
     ).drop("_reg")
-
-
-def shell_signatures(watch_lists: DataFrame) -> list[str]:
-    return watch_values(watch_lists, "shell")

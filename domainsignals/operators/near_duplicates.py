@@ -1,8 +1,8 @@
 """Near-duplicate landing pages by MinHash with banding (locality-sensitive hashing).
 
 A page's text is the run of its letter-or-digit tokens (lower-cased HTML); its shingles
-are the distinct 5-token runs, hashed to 64 bits. A MinHash signature of ``bands * rows``
-values is cut into bands; pages that agree on a whole band become candidate pairs. With
+are the distinct 5-token runs, hashed to 64 bits. The MinHash signature (``bands * rows``
+values from MLlib's ``MinHashLSH``, computed in the JVM) is cut into bands; pages that agree on a whole band become candidate pairs. With
 20 bands of 5 rows, a pair with Jaccard 0.9 is a candidate with probability above
 1 - 1e-7 and a pair at 0.5 with probability below 0.5. Candidates are then scored with
 their exact Jaccard index on the shingle sets and kept at or above ``threshold``.
@@ -13,12 +13,15 @@ pages and of similar pairs, not with all pairs.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF, MinHashLSH
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.operators.features.web import landing_pages
 
 SHINGLE = 5
+SEED = 7
 
 
 def page_shingles(web_crawl: DataFrame) -> DataFrame:
@@ -32,18 +35,16 @@ def page_shingles(web_crawl: DataFrame) -> DataFrame:
     return with_tokens.select("domain", F.array_distinct(runs).alias("shingles"))
 
 
-def _seeded_hash(seed: int):
-    """The ``seed``-th hash function of the MinHash family, as a one-argument lambda."""
-    return lambda s: F.xxhash64(s, F.lit(seed))
-
-
 def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.9, bands: int = 20, rows: int = 5) -> DataFrame:
     """``(domain_a, domain_b, similarity)`` with ``domain_a < domain_b`` and exact Jaccard
     ``similarity >= threshold``."""
-    sig = F.array(*[F.array_min(F.transform(F.col("shingles"), _seeded_hash(k))) for k in range(bands * rows)])
+    vectors = HashingTF(inputCol="shingles", outputCol="_v", numFeatures=1 << 30, binary=True).transform(shingles)
+    lsh = MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=bands * rows, seed=SEED).fit(vectors)
+    hashed = lsh.transform(vectors)
+    sig = F.transform(F.col("_h"), lambda v: vector_to_array(v).getItem(0))
     keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("bucket"))
                      for b in range(bands)])
-    banded = shingles.select("domain", sig.alias("sig")).select("domain", F.explode(keys).alias("k")) \
+    banded = hashed.select("domain", sig.alias("sig")).select("domain", F.explode(keys).alias("k")) \
         .select("domain", "k.band", "k.bucket")
     a = banded.select(F.col("domain").alias("domain_a"), "band", "bucket")
     b = banded.select(F.col("domain").alias("domain_b"), "band", "bucket")

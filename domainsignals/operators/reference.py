@@ -1,19 +1,22 @@
 """Small reference lists (suffixes, provider zones, relays, signatures, brands, prices).
 
-These lists have a fixed size that does not grow with the feed. Before a list is
-broadcast or folded into an expression its row count is checked against a bound; a
-list over the bound is joined with a shuffle instead, or refused where no equi-key
-exists.
+These lists have a fixed size that does not grow with the feed. They are read once per
+job with a bounded collect (a list over the bound is refused rather than broadcast), then
+either folded into expressions as literals or turned into small local tables that Spark
+broadcasts to every task. The address-range table is larger; it is broadcast only after
+a row-count check and joined with a shuffle beyond it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsignals.functions.text import ascii_lower
 
-# Largest list that is broadcast to every task or inlined into an expression.
+# Largest table broadcast after a count, and largest list read into the driver.
 BROADCAST_ROW_LIMIT = 200_000
 INLINE_ROW_LIMIT = 10_000
 
@@ -25,26 +28,77 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
 
 def collect_bounded(df: DataFrame, limit: int = INLINE_ROW_LIMIT) -> list:
-    """Rows of a small list, for folding into an expression; refuses lists over ``limit``."""
+    """Rows of a small list; refuses lists over ``limit`` rows."""
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
         raise ValueError(f"reference list has more than {limit} rows; it cannot be inlined")
     return rows
 
 
-def watch_entries(watch_lists: DataFrame, kind: str) -> DataFrame:
-    """Distinct lower-cased entries ``(entry)`` of one kind."""
-    return (watch_lists.where(F.col("kind") == kind)
-            .select(ascii_lower(F.col("entry")).alias("entry")).distinct())
+def _lower(s):
+    return None if s is None else s.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+
+
+@dataclass
+class ReferenceLists:
+    """The watch lists, brands and prices, lower-cased (ASCII) and deduplicated."""
+
+    spark: SparkSession
+    watch: dict[str, list[str]] = field(default_factory=dict)
+    brands: list[tuple[str, list[str]]] = field(default_factory=list)
+    prices: list[tuple[str, float | None]] = field(default_factory=list)
+
+    @classmethod
+    def load(cls, watch_lists: DataFrame, brands: DataFrame | None = None,
+             tld_prices: DataFrame | None = None) -> "ReferenceLists":
+        spark = watch_lists.sparkSession
+        watch: dict[str, set[str]] = {}
+        for r in collect_bounded(watch_lists.select("kind", "entry")):
+            if r.kind is not None and r.entry is not None:
+                watch.setdefault(r.kind, set()).add(_lower(r.entry))
+        offs: dict[str, set[str]] = {}
+        if brands is not None:
+            for r in collect_bounded(brands.select("brand", "official_domain")):
+                if r.brand is not None:
+                    s = offs.setdefault(_lower(r.brand), set())
+                    if r.official_domain is not None:
+                        s.add(_lower(r.official_domain))
+        best: dict[str, float | None] = {}
+        if tld_prices is not None:
+            for r in collect_bounded(tld_prices.select("tld", "price")):
+                if r.tld is None:
+                    continue
+                k = _lower(r.tld)
+                old = best.get(k)
+                best[k] = r.price if old is None else (old if r.price is None else max(old, r.price))
+        return cls(spark, {k: sorted(v) for k, v in watch.items()},
+                   sorted((b, sorted(o)) for b, o in offs.items()), sorted(best.items()))
 
+    @classmethod
+    def of(cls, lists) -> "ReferenceLists":
+        return lists if isinstance(lists, ReferenceLists) else cls.load(lists)
 
-def watch_values(watch_lists: DataFrame, kind: str) -> list[str]:
-    return sorted(r.entry for r in collect_bounded(watch_entries(watch_lists, kind)))
+    def entries(self, kind: str) -> list[str]:
+        return self.watch.get(kind, [])
 
+    def table(self, kind: str, column: str = "entry") -> DataFrame:
+        """One kind's entries as a small local table ``(column)``, broadcast in joins."""
+        return F.broadcast(self.spark.createDataFrame([(e,) for e in self.entries(kind)], f"{column} STRING"))
 
-def brand_table(brands: DataFrame) -> list[tuple[str, list[str]]]:
-    """``[(brand, [official domains])]``, all lower-cased, sorted by brand."""
-    grouped = (brands.select(ascii_lower(F.col("brand")).alias("brand"),
-                             ascii_lower(F.col("official_domain")).alias("official"))
-               .groupBy("brand").agg(F.sort_array(F.collect_set("official")).alias("officials")))
-    return sorted((r.brand, list(r.officials)) for r in collect_bounded(grouped))
+    def suffix_table(self) -> DataFrame:
+        """``(entry, is_suffix, is_ddns)`` over the suffix and dynamic-DNS zone lists."""
+        suffixes, zones = set(self.entries("suffix")), set(self.entries("ddns"))
+        rows = [(e, e in suffixes, e in zones) for e in sorted(suffixes | zones)]
+        return F.broadcast(self.spark.createDataFrame(rows, "entry STRING, is_suffix BOOLEAN, is_ddns BOOLEAN"))
+
+    def price_table(self) -> DataFrame:
+        return F.broadcast(self.spark.createDataFrame(self.prices, "tld STRING, tldprice DOUBLE"))
+
+    def brand_names(self) -> DataFrame:
+        return self.spark.createDataFrame([(b,) for b, _ in self.brands], "brand STRING")
+
+
+def watch_entries(watch_lists: DataFrame, kind: str) -> DataFrame:
+    """Distinct lower-cased entries ``(entry)`` of one kind."""
+    return (watch_lists.where(F.col("kind") == kind)
+            .select(ascii_lower(F.col("entry")).alias("entry")).distinct())
