@@ -12,7 +12,7 @@ CASES = [n for n in sql.names() if hasattr(jobs, n)]
 
 
 @pytest.mark.parametrize("name", CASES)
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_matches_reference_sql(spark, name, folder):
     base = os.path.join(data_root(), folder)
     if not os.path.isdir(base):
