@@ -17,17 +17,20 @@ def idnhattack(domain: Column) -> Column:
     return F.when(punycode | non_ascii, 1).otherwise(0).cast("int")
 
 
+def lexical_columns(d: Column) -> dict[str, Column]:
+    """``idnhattack, entropy, vowels, consonants, length`` of a name column."""
+    return {
+        "idnhattack": idnhattack(d),
+        "entropy": shannon_entropy(d),
+        "vowels": count_vowels(d).cast("int"),
+        "consonants": count_consonants(d).cast("int"),
+        "length": code_point_length(d).cast("int"),
+    }
+
+
 def lexical(domains: DataFrame) -> DataFrame:
     """``idnhattack, entropy, vowels, consonants, length`` of each name."""
-    d = F.col("domain")
-    return domains.select(
-        "domain",
-        idnhattack(d).alias("idnhattack"),
-        shannon_entropy(d).alias("entropy"),
-        count_vowels(d).cast("int").alias("vowels"),
-        count_consonants(d).cast("int").alias("consonants"),
-        code_point_length(d).cast("int").alias("length"),
-    )
+    return domains.select("domain", *[c.alias(n) for n, c in lexical_columns(F.col("domain")).items()])
 
 
 def registered_domains(domains: DataFrame, lists) -> DataFrame:
@@ -50,10 +53,10 @@ def registered_domains(domains: DataFrame, lists) -> DataFrame:
                                               F.col("k")), ".").alias("cand"))
     table = ReferenceLists.of(lists).suffix_table()
     matched = cands.join(table, cands["cand"] == table["entry"], "left")
-    best = matched.groupBy("domain").agg(
-        F.first("low").alias("low"),
+    best = (matched.groupBy("domain").agg(
         F.max(F.when(F.col("is_suffix"), F.col("k"))).alias("k"),
         F.max(F.coalesce(F.col("is_ddns"), F.lit(False))).alias("ddns"))
+        .withColumn("low", ascii_lower(F.col("domain"))))
     labs2 = labels(F.col("low"))
     n2 = F.size(labs2)
     k = F.col("k")
@@ -72,13 +75,9 @@ def registered_domains(domains: DataFrame, lists) -> DataFrame:
     )
 
 
-def name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
-    """``ddns, strcomparison, subdomains, phishingbrands, tldprice`` from ``registered_domains`` rows.
-
-    Brands form a small fixed list, folded into the expressions as a literal after a size
-    check, so every name is compared with every brand without a join. Prices are joined
-    on the top-level domain with a size-checked broadcast.
-    """
+def with_name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
+    """Add ``strcomparison, subdomains, phishingbrands, tldprice`` to ``registered_domains``
+    rows (which already carry ``ddns``)."""
     table = lists.brands
     low = F.col("low")
     reg_col = F.col("reg_domain")
@@ -95,10 +94,15 @@ def name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
         strcomp = F.lit(None).cast("int")
         phish = F.lit(False)
     subdomains = F.when(reg_col.isNotNull(), F.size(labels(low)) - F.size(labels(reg_col)))
-    named = reg.select("domain", "ddns",
-                       strcomp.cast("int").alias("strcomparison"),
+    named = reg.select("*", strcomp.cast("int").alias("strcomparison"),
                        subdomains.cast("int").alias("subdomains"),
                        F.when(phish, 1).otherwise(0).cast("int").alias("phishingbrands"),
                        F.substring_index(low, ".", -1).alias("tld"))
-    return (named.join(lists.price_table(), "tld", "left")
-            .select("domain", "ddns", "strcomparison", "subdomains", "phishingbrands", "tldprice"))
+    return named.join(lists.price_table(), "tld", "left").drop("tld")
+
+
+def name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
+    """``domain, ddns, strcomparison, subdomains, phishingbrands, tldprice`` of
+    ``registered_domains`` rows."""
+    return with_name_features(reg, lists).select("domain", "ddns", "strcomparison", "subdomains", "phishingbrands",
+                                                 "tldprice")

@@ -61,23 +61,20 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
     if need <= _LEXICAL:
         return N.lexical(domains.select("domain")).select("domain", *[F.col(n).cast(FEATURE_TYPES[n]) for n in wanted])
     reg = N.registered_domains(domains.select("domain"), lists)
-    base = reg.select("domain", "low", "reg_domain", "label", "ddns")
-    if need & _LEXICAL:
-        lex = N.lexical(reg.select("domain"))
-        base = base.join(lex, "domain")
+    base = reg.select("*", *[c.alias(n) for n, c in N.lexical_columns(F.col("domain")).items()])
     if need & _NAME:
-        named = N.name_features(reg, lists).drop("ddns")
-        base = base.join(named, "domain")
+        base = N.with_name_features(base, lists)
     if "domainage" in need:
-        base = base.join(D.domain_age(reg, ev.registrations, as_of), "domain")
+        created = D.latest_created(ev.registrations)
+        base = base.join(created, "reg_domain", "left").withColumn(
+            "domainage", F.datediff(F.lit(as_of), F.col("created")).cast("int"))
     if need & _DNS:
         dns = D.dns_features(ev.dns_records, ev.ip_geo, lists)
         base = base.join(dns, base["low"] == dns["key"], "left").drop("key")
     if need & _WEB:
-        keys = base.select(F.col("low").alias("key"), F.col("reg_domain").alias("page_reg")).dropDuplicates(["key"])
-        pages = W.landing_pages(ev.web_crawl).join(keys, "key")
-        web = W.web_features(pages, F.col("page_reg"), lists.entries("shell"))
-        base = base.join(web, base["low"] == web["key"], "left").drop("key")
+        pages = W.landing_pages(ev.web_crawl)
+        base = W.with_web_features(base.join(pages, base["low"] == pages["key"], "left"), F.col("reg_domain"),
+                                   lists.entries("shell"))
     cols = {
         "numberips": F.coalesce(F.col("numberips"), F.lit(0)) if "numberips" in need else None,
         "numbercountries": F.coalesce(F.col("numbercountries"), F.lit(0)) if "numbercountries" in need else None,

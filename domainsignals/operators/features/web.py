@@ -33,12 +33,14 @@ def _positive_max_age(header: Column) -> Column:
     return F.when(header.isNull(), F.lit(False)).otherwise(found)
 
 
-def web_features(pages: DataFrame, reg_domain: Column, signatures: list[str]) -> DataFrame:
-    """Page features for ``landing_pages`` rows joined with the name's ``reg_domain``.
+def with_web_features(rows: DataFrame, reg_domain: Column, signatures: list[str]) -> DataFrame:
+    """Add ``favicon, webshell, fw, hsts, iframe, sfh, formmail, msltags`` to rows that carry
+    a (left-joined) ``landing_pages`` row and the name's ``reg_domain``.
 
-    Adds ``favicon, webshell, fw, hsts, iframe, sfh, formmail, msltags``; HTML features
-    are NULL when the landing HTML is NULL.
+    With no crawl row every feature is NULL; with a NULL landing HTML the HTML features
+    are NULL while ``fw`` and ``hsts`` still count.
     """
+    crawled = F.col("hops").isNotNull()
     text = H.page_text(F.col("html"))
     has_html = F.col("html").isNotNull()
     links = H.tags(F.col("text"), "link")
@@ -73,16 +75,17 @@ def web_features(pages: DataFrame, reg_domain: Column, signatures: list[str]) ->
     def flag(c):
         return F.when(has_html, F.when(c, 1).otherwise(0)).cast("int")
 
-    staged = pages.select("*", reg_domain.alias("_reg"), text.alias("text"))
+    page_cols = ["key", "hop", "hop_id", "url", "http_status", "sts_header", "html", "hops", "fw"]
+    staged = rows.select("*", reg_domain.alias("_reg"), text.alias("text"))
     staged = staged.select("*", urls.alias("_urls"))
     return staged.select(
-        "key", "_reg",
+        *[c for c in rows.columns if c not in page_cols],
         flag(favicon).alias("favicon"),
         flag(shell).alias("webshell"),
         F.col("fw"),
-        F.when(_positive_max_age(F.col("sts_header")), 1).otherwise(0).cast("int").alias("hsts"),
+        F.when(crawled, F.when(_positive_max_age(F.col("sts_header")), 1).otherwise(0)).cast("int").alias("hsts"),
         flag(F.col("text").rlike(r"<iframe[\s>/]")).alias("iframe"),
         flag(sfh).alias("sfh"),
         flag(formmail).alias("formmail"),
         F.when(has_html, msltags).cast("double").alias("msltags"),
-    ).drop("_reg")
+    )

@@ -77,12 +77,16 @@ def top_domains(feed: DataFrame, k: int = 100) -> DataFrame:
 
 def first_reporters(feed: DataFrame, status: DataFrame) -> DataFrame:
     """Per source feed: new domains it reported first, new domains it reported, and its lines
-    carrying new domains."""
+    carrying new domains.
+
+    Lines are counted per ``(feed, line)`` before meeting the new domains, so a domain that
+    fills a large share of the feed reaches the join as one row per source.
+    """
     firsts = new_first_occurrences(feed, status)
-    new = firsts.select("domain")
-    rows = feed.join(new, feed["line"] == new["domain"], "left_semi")
-    reported = rows.groupBy("feed").agg(F.count_distinct("line").alias("reported"),
-                                        F.count_distinct("line_id").alias("lines"))
+    per_source = (unique_lines(feed).where(F.col("line").isNotNull())
+                  .groupBy("feed", F.col("line").alias("domain")).agg(F.count(F.lit(1)).alias("n")))
+    rows = per_source.join(firsts.select("domain"), "domain", "left_semi")
+    reported = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("reported"), F.sum("n").alias("lines"))
     first = firsts.groupBy(F.col("first_feed").alias("feed")).agg(F.count(F.lit(1)).alias("first_reports"))
     return (reported.join(first, reported["feed"].eqNullSafe(first["feed"]), "full")
             .select(F.coalesce(reported["feed"], first["feed"]).alias("feed"),

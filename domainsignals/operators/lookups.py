@@ -3,7 +3,9 @@
 A lookup of ``(domain, feature)`` is answered by the latest response row with exactly
 that domain and feature (latest ``fetched_at``, ties to the greater ``response_id``).
 Responses are shuffled once, on ``domain``: picking the latest per pair, gathering the
-catalog features of a domain and joining to the new domains all reuse that partitioning.
+catalog features of a domain and joining to the new domains (themselves hash partitioned
+on ``domain`` by their ``distinct``) all reuse that partitioning, and the feed is read
+once.
 """
 
 from __future__ import annotations
@@ -28,10 +30,14 @@ def latest_responses(responses: DataFrame) -> DataFrame:
             .select("domain", "feature", "r.response_id", "r.body", "r.fetched_at", "n_fetches"))
 
 
-def latest_for(responses: DataFrame, domains: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Latest responses ``(domain, feature, response_id, body, fetched_at)`` of ``domains``
-    for the listed feature names only."""
-    wanted = responses.where(F.col("feature").isin(list(names))).join(domains.select("domain"), "domain", "left_semi")
+def latest_for(responses: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Latest responses ``(domain, feature, response_id, body, fetched_at)`` for the listed
+    feature names only.
+
+    The rows are hash partitioned on ``domain`` once; the per-pair aggregation here and the
+    per-domain grouping and join that follow all reuse that partitioning.
+    """
+    wanted = responses.where(F.col("feature").isin(list(names))).repartition("domain")
     latest = F.max(F.struct("fetched_at", "response_id", "body")).alias("r")
     return (wanted.groupBy("domain", "feature").agg(latest)
             .select("domain", "feature", "r.response_id", "r.body", "r.fetched_at"))
@@ -49,7 +55,7 @@ def lookup_table(new: DataFrame, responses: DataFrame, names: Sequence[str] = CA
     ``result`` member as text (NULL when none); ``outcome`` one of ``ok``, ``no_row``,
     ``invalid``, ``empty``, ``no_result``.
     """
-    latest = latest_for(responses, new, names)
+    latest = latest_for(responses, names)
     valid = J.is_json_object("body")
     resolved = latest.select(
         "domain", "feature",
