@@ -50,12 +50,17 @@ def count_consonants(c) -> Column:
 
 def shannon_entropy(c) -> Column:
     """Shannon entropy in bits of the code points of a string; 0.0 for the empty string."""
+    def entropy_of(chars: Column) -> Column:
+        n = F.size(chars).cast("double")
+        # Occurrences of each distinct character: the array size minus its size without it.
+        counts = F.transform(F.array_distinct(chars), lambda ch: n - F.size(F.array_remove(chars, ch)))
+        h = F.aggregate(counts, F.lit(0.0), lambda acc, k: acc - (k / n) * F.log2(k / n))
+        return F.when(n > 0, h).otherwise(F.lit(0.0))
+
+    # Bind the character array once: an outer expression used inside a lambda would be
+    # evaluated again on every call.
     chars = F.regexp_extract_all(_as_col(c), F.lit("(?s)."), 0)
-    n = F.size(chars).cast("double")
-    counts = F.transform(F.array_distinct(chars), lambda ch: F.size(F.filter(chars, lambda x: x == ch)))
-    h = F.aggregate(counts, F.lit(0.0),
-                    lambda acc, k: acc - (k / n) * F.log2(k / n))
-    return F.when(n > 0, h).otherwise(F.lit(0.0))
+    return F.element_at(F.transform(F.array(chars), entropy_of), 1)
 
 
 def labels(c) -> Column:

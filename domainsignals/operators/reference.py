@@ -51,26 +51,31 @@ class ReferenceLists:
     @classmethod
     def load(cls, watch_lists: DataFrame, brands: DataFrame | None = None,
              tld_prices: DataFrame | None = None) -> "ReferenceLists":
+        """Read all three lists in one bounded collect."""
         spark = watch_lists.sparkSession
+        parts = [watch_lists.select(F.lit("w").alias("t"), F.col("kind").alias("a"), F.col("entry").alias("b"),
+                                    F.lit(None).cast("double").alias("c"))]
+        if brands is not None:
+            parts.append(brands.select(F.lit("b"), F.col("brand"), F.col("official_domain"), F.lit(None).cast("double")))
+        if tld_prices is not None:
+            parts.append(tld_prices.select(F.lit("p"), F.col("tld"), F.lit(None).cast("string"), F.col("price")))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionAll(p)
         watch: dict[str, set[str]] = {}
-        for r in collect_bounded(watch_lists.select("kind", "entry")):
-            if r.kind is not None and r.entry is not None:
-                watch.setdefault(r.kind, set()).add(_lower(r.entry))
         offs: dict[str, set[str]] = {}
-        if brands is not None:
-            for r in collect_bounded(brands.select("brand", "official_domain")):
-                if r.brand is not None:
-                    s = offs.setdefault(_lower(r.brand), set())
-                    if r.official_domain is not None:
-                        s.add(_lower(r.official_domain))
         best: dict[str, float | None] = {}
-        if tld_prices is not None:
-            for r in collect_bounded(tld_prices.select("tld", "price")):
-                if r.tld is None:
-                    continue
-                k = _lower(r.tld)
+        for r in collect_bounded(union):
+            if r.t == "w" and r.a is not None and r.b is not None:
+                watch.setdefault(r.a, set()).add(_lower(r.b))
+            elif r.t == "b" and r.a is not None:
+                s = offs.setdefault(_lower(r.a), set())
+                if r.b is not None:
+                    s.add(_lower(r.b))
+            elif r.t == "p" and r.a is not None:
+                k = _lower(r.a)
                 old = best.get(k)
-                best[k] = r.price if old is None else (old if r.price is None else max(old, r.price))
+                best[k] = r.c if old is None else (old if r.c is None else max(old, r.c))
         return cls(spark, {k: sorted(v) for k, v in watch.items()},
                    sorted((b, sorted(o)) for b, o in offs.items()), sorted(best.items()))
 
