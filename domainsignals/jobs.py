@@ -44,20 +44,24 @@ def _table(t: Tables, names=CATALOG) -> DataFrame:
 # --- feed and novelty -------------------------------------------------------------------
 
 def feed_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Each feed row as a working record: the untouched line as ``domain`` and an empty feature map."""
     return _feed_lines(Tables(spark, base).domain_feed)
 
 
 def new_domains(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct feed lines (exact text) that no status document names."""
     return _new(Tables(spark, base))
 
 
 def current_status(spark: SparkSession, base: str) -> DataFrame:
+    """Current status per exact domain of the store: alive if any document says so, else born."""
     return status.current_status(Tables(spark, base).domain_status)
 
 
 # --- response bodies ----------------------------------------------------------------------
 
 def normalize_response(spark: SparkSession, base: str) -> DataFrame:
+    """Each recorded body kept when it is one strict JSON object, else ``'{}'``, with ``valid``."""
     r = Tables(spark, base).feature_responses
     valid = J.is_json_object("body")
     return r.select("response_id", F.when(valid, F.col("body")).otherwise(F.lit("{}")).alias("body"),
@@ -65,57 +69,69 @@ def normalize_response(spark: SparkSession, base: str) -> DataFrame:
 
 
 def extract_result_int(spark: SparkSession, base: str) -> DataFrame:
+    """Each response's ``result`` read as a number and truncated toward zero (NULL when not numeric)."""
     r = Tables(spark, base).feature_responses
     return r.select("response_id", J.result_int(J.result_text("body")).alias("result_int"))
 
 
 def extract_result_string(spark: SparkSession, base: str) -> DataFrame:
+    """Each response's ``result`` as the text that goes into a model row."""
     r = Tables(spark, base).feature_responses
     return r.select("response_id", J.result_text("body").alias("result"))
 
 
 def latest_responses(spark: SparkSession, base: str) -> DataFrame:
+    """The latest response per exact ``(domain, feature)`` with the pair's fetch count."""
     return L.latest_responses(Tables(spark, base).feature_responses)
 
 
 # --- the lookup route ---------------------------------------------------------------------
 
 def alive_domains(spark: SparkSession, base: str) -> DataFrame:
+    """New domains whose latest ``numberips`` result truncates to exactly 1."""
     t = Tables(spark, base)
     return L.alive_domains(_new(t), t.feature_responses)
 
 
 def enrich_feature(spark: SparkSession, base: str, name: str = "numberips") -> DataFrame:
+    """One feature's normalized response (``'{}'`` when unusable or missing) for every new domain."""
     t = Tables(spark, base)
     return L.enrich_feature(_new(t), t.feature_responses, name)
 
 
 def feature_map(spark: SparkSession, base: str) -> DataFrame:
+    """All 23 catalog lookups of each new domain as one map of feature name to normalized body."""
     return L.feature_map(_table(Tables(spark, base)))
 
 
 def feature_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Model rows: catalog names and results joined by ``;``, with empty slots for missing results."""
     return L.feature_rows(_table(Tables(spark, base)))
 
 
 def feature_rows_compat(spark: SparkSession, base: str) -> DataFrame:
+    """Model rows in the older layout, where a missing result loses its slot."""
     return L.feature_rows(_table(Tables(spark, base)), compat=True)
 
 
 def feature_rows_custom_catalog(spark: SparkSession, base: str,
                                 names=("numberips", "asn", "tor", "length")) -> DataFrame:
+    """Model rows over a caller-supplied ordered list of feature names."""
     return L.feature_rows(_table(Tables(spark, base), list(names)), list(names))
 
 
 def feature_values_long(spark: SparkSession, base: str) -> DataFrame:
+    """One row per new domain and catalog feature with its result, as text and as a number."""
     return L.feature_values_long(_table(Tables(spark, base)))
 
 
 def feature_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Per new domain, how many catalog features came back with a usable result."""
     return L.feature_coverage(_table(Tables(spark, base)))
 
 
 def lookup_failure_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalog feature, how the new domains' lookups turned out (ok, missing, empty, invalid, no result)."""
     counts = L.failure_report(_table(Tables(spark, base)))
     cat = catalog_frame(spark)
     zero = [F.coalesce(F.col(o), F.lit(0)).cast("bigint").alias(o) for o in L.OUTCOMES]
@@ -123,10 +139,12 @@ def lookup_failure_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lookup_retry_list(spark: SparkSession, base: str) -> DataFrame:
+    """Lookups of new domains whose latest recorded answer is missing or unusable."""
     return L.retry_list(_table(Tables(spark, base)))
 
 
 def lookup_requests(spark: SparkSession, base: str, template: str = L.DEFAULT_TEMPLATE) -> DataFrame:
+    """One service request URL per new domain and catalog feature, rendered from a template."""
     return L.lookup_requests(_new(Tables(spark, base)), CATALOG, template)
 
 
@@ -189,49 +207,59 @@ def registered_domain(spark: SparkSession, base: str) -> DataFrame:
 # --- reports ------------------------------------------------------------------------------
 
 def feed_daily_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per UTC day: lines, distinct domains, first sightings of new domains and late lines."""
     t = Tables(spark, base)
     return FS.daily_summary(t.domain_feed, t.domain_status)
 
 
 def domain_first_last_seen(spark: SparkSession, base: str) -> DataFrame:
+    """Per feed domain: first and last sighting and reception, lines and reporting feeds."""
     return FS.first_last_seen(Tables(spark, base).domain_feed)
 
 
 def top_feed_domains(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent feed lines with their share of all lines."""
     return FS.top_domains(Tables(spark, base).domain_feed, k)
 
 
 def feed_first_reporter(spark: SparkSession, base: str) -> DataFrame:
+    """Per source feed: new domains it reported first, new domains it reported, and their lines."""
     t = Tables(spark, base)
     return FS.first_reporters(t.domain_feed, t.domain_status)
 
 
 def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Per pair of source feeds: shared and exclusive domains and their Jaccard index."""
     return FS.feed_overlap(Tables(spark, base).domain_feed)
 
 
 def case_variant_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Feed lines that differ only by case, surrounding white space or a trailing dot."""
     return FS.case_variant_groups(Tables(spark, base).domain_feed)
 
 
 def suffix_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per public suffix: distinct feed domains, new ones, and new ones alive."""
     t = Tables(spark, base)
     new = _new(t)
     return A.suffix_summary(t.domain_feed, t.domain_status, t.watch_lists, L.alive_domains(new, t.feature_responses))
 
 
 def typosquat_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Feed domains whose main label is one or two edits from a brand they do not belong to."""
     t = Tables(spark, base)
     return A.typosquat_candidates(feed_domains(t.domain_feed), t.watch_lists, t.brands)
 
 
 def brand_impersonation_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per brand: feed domains and lines that mention it off the brand's own domains."""
     t = Tables(spark, base)
     return A.brand_impersonation_summary(t.domain_feed, t.domain_status, t.watch_lists, t.brands)
 
 
 def fast_flux_candidates(spark: SparkSession, base: str, min_ips: int = 5, min_countries: int = 3,
                          max_ttl: int = 300) -> DataFrame:
+    """Feed domains with many addresses in many countries and a short smallest TTL."""
     t = Tables(spark, base)
     wide = NF.native_features(feed_domains(t.domain_feed), NF.Evidence.from_tables(t),
                               ["numberips", "numbercountries", "dnsttl"])
@@ -239,38 +267,46 @@ def fast_flux_candidates(spark: SparkSession, base: str, min_ips: int = 5, min_c
 
 
 def newly_registered_in_feed(spark: SparkSession, base: str, days: int = 30) -> DataFrame:
+    """Feed domains first seen within ``days`` days of their registered domain's creation."""
     t = Tables(spark, base)
     return A.newly_registered(t.domain_feed, t.watch_lists, t.registrations, days)
 
 
 def ip_country_lookup(spark: SparkSession, base: str) -> DataFrame:
+    """Every resolved IPv4 address with its country and the names behind it."""
     t = Tables(spark, base)
     return A.ip_country_lookup(t.dns_records, t.ip_geo)
 
 
 def country_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per country: new domains resolving to addresses located there, and those addresses."""
     t = Tables(spark, base)
     return A.country_exposure(_new(t), t.dns_records, t.ip_geo)
 
 
 def redirect_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Per crawled domain: its URL chain, redirect count and where the chain ended."""
     return A.redirect_chains(Tables(spark, base).web_crawl)
 
 
 def landing_page_links(spark: SparkSession, base: str) -> DataFrame:
+    """Every link-like attribute of each landing page, in order, marked external or not."""
     t = Tables(spark, base)
     return A.landing_page_links(t.web_crawl, t.watch_lists)
 
 
 def approx_distinct_domains_daily(spark: SparkSession, base: str) -> DataFrame:
+    """HyperLogLog estimate of distinct feed lines per UTC day."""
     return AP.distinct_domains_daily(Tables(spark, base).domain_feed)
 
 
 def approx_heavy_hitters(spark: SparkSession, base: str, phi: float = 0.01) -> DataFrame:
+    """Feed lines carrying at least ``phi`` of all lines, with their counts."""
     return AP.heavy_hitters(Tables(spark, base).domain_feed, phi)
 
 
 def approx_feature_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate quantiles of record TTL and of name length."""
     t = Tables(spark, base)
     return AP.feature_quantiles(t.domain_feed, t.dns_records)
 
@@ -393,6 +429,7 @@ def _labelled_wide(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def train_risk_model(spark: SparkSession, base: str, model_path: str) -> DataFrame:
+    """Train the verdict model on the labelled domains, save it at ``model_path``, report quality."""
     return M.train(_labelled_wide(Tables(spark, base)), model_path)
 
 

@@ -99,10 +99,3 @@ def with_name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
                        F.when(phish, 1).otherwise(0).cast("int").alias("phishingbrands"),
                        F.substring_index(low, ".", -1).alias("tld"))
     return named.join(lists.price_table(), "tld", "left").drop("tld")
-
-
-def name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
-    """``domain, ddns, strcomparison, subdomains, phishingbrands, tldprice`` of
-    ``registered_domains`` rows."""
-    return with_name_features(reg, lists).select("domain", "ddns", "strcomparison", "subdomains", "phishingbrands",
-                                                 "tldprice")

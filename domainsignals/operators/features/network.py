@@ -73,11 +73,5 @@ def latest_created(registrations: DataFrame) -> DataFrame:
             .select("reg_domain", F.col("r.created").alias("created")))
 
 
+# Default date that domain ages are counted to.
 DEFAULT_AS_OF = _dt.date(2026, 4, 1)
-
-
-def domain_age(reg: DataFrame, registrations: DataFrame, as_of: _dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """``(domain, domainage)``: days from creation to ``as_of`` for ``registered_domains`` rows."""
-    created = latest_created(registrations)
-    return (reg.select("domain", "reg_domain").join(created, "reg_domain", "left")
-            .select("domain", F.datediff(F.lit(as_of), F.col("created")).cast("int").alias("domainage")))
