@@ -30,14 +30,17 @@ def latest_responses(responses: DataFrame) -> DataFrame:
             .select("domain", "feature", "r.response_id", "r.body", "r.fetched_at", "n_fetches"))
 
 
-def latest_for(responses: DataFrame, names: Sequence[str]) -> DataFrame:
+def latest_for(responses: DataFrame, names: Sequence[str], only: DataFrame | None = None) -> DataFrame:
     """Latest responses ``(domain, feature, response_id, body, fetched_at)`` for the listed
     feature names only.
 
     The rows are hash partitioned on ``domain`` once; the per-pair aggregation here and the
     per-domain grouping and join that follow all reuse that partitioning.
     """
-    wanted = responses.where(F.col("feature").isin(list(names))).repartition("domain")
+    wanted = responses.where(F.col("feature").isin(list(names)))
+    if only is not None:
+        wanted = wanted.join(only.select("domain"), "domain", "left_semi")
+    wanted = wanted.repartition("domain")
     latest = F.max(F.struct("fetched_at", "response_id", "body")).alias("r")
     return (wanted.groupBy("domain", "feature").agg(latest)
             .select("domain", "feature", "r.response_id", "r.body", "r.fetched_at"))
@@ -47,15 +50,18 @@ def _names(names: Sequence[str]) -> Column:
     return F.array(*[F.lit(n) for n in names])
 
 
-def lookup_table(new: DataFrame, responses: DataFrame, names: Sequence[str] = CATALOG) -> DataFrame:
+def lookup_table(new: DataFrame, responses: DataFrame, names: Sequence[str] = CATALOG,
+                 restrict: bool = False) -> DataFrame:
     """Per new domain, the resolved lookups of ``names`` as ``answers``: an array, in list
     order, of ``struct(feature, body, result, outcome)``.
 
     ``body`` is the response when it is a strict JSON object, else ``'{}'``; ``result`` the
     ``result`` member as text (NULL when none); ``outcome`` one of ``ok``, ``no_row``,
-    ``invalid``, ``empty``, ``no_result``.
+    ``invalid``, ``empty``, ``no_result``. ``restrict`` semi-joins the responses to ``new``
+    before aggregating; use it when ``new`` is materialized and much smaller than the
+    response table.
     """
-    latest = latest_for(responses, names)
+    latest = latest_for(responses, names, new if restrict else None)
     valid = J.is_json_object("body")
     resolved = latest.select(
         "domain", "feature",

@@ -58,8 +58,10 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     """Run steps 1-6 for one batch of feed rows; returns the batch's model rows."""
     out_dir = out_dir.rstrip("/")
     notify = on_commit or (lambda stage, bid: None)
-    new = feed_domains(feed).join(store.known(before=batch_id), "domain", "left_anti")
-    table = L.lookup_table(new, responses, names)
+    # The batch's new domains are materialized once in the shared checkpoint folder; the
+    # response lookup and everything after it read them instead of the feed.
+    new = feed_domains(feed).join(store.known(before=batch_id), "domain", "left_anti").checkpoint()
+    table = L.lookup_table(new, responses, names, restrict=True)
     rows = L.enriched_rows(table, names)
     features_path = f"{out_dir}/features/batch={batch_id}"
     rows.write.mode("overwrite").parquet(features_path)
