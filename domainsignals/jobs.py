@@ -403,7 +403,7 @@ def native_feature_responses(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF
 def route_agreement(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, tolerance: float = 1e-6) -> DataFrame:
     """Per catalog feature: how often the lookup result and the native value agree."""
     t = Tables(spark, base)
-    new = _new(t)
+    new = _new(t).checkpoint()
     looked = L.feature_values_long(L.lookup_table(new, t.feature_responses)) \
         .where(F.col("result_num").isNotNull()).select("domain", "feature", "result_num")
     native = NF.native_long(NF.native_features(new, NF.Evidence.from_tables(t), CATALOG, as_of))

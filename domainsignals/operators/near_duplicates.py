@@ -38,6 +38,9 @@ def page_shingles(web_crawl: DataFrame) -> DataFrame:
 def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.9, bands: int = 20, rows: int = 5) -> DataFrame:
     """``(domain_a, domain_b, similarity)`` with ``domain_a < domain_b`` and exact Jaccard
     ``similarity >= threshold``."""
+    # Shingle sets feed both the signatures and the exact scores; write them once to the
+    # shared checkpoint folder instead of tokenizing every page twice.
+    shingles = shingles.checkpoint()
     vectors = HashingTF(inputCol="shingles", outputCol="_v", numFeatures=1 << 30, binary=True).transform(shingles)
     lsh = MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=bands * rows, seed=SEED).fit(vectors)
     hashed = lsh.transform(vectors)
