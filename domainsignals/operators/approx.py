@@ -29,8 +29,11 @@ def heavy_hitters(feed: DataFrame, phi: float = 0.01) -> DataFrame:
     rows = feed.where(F.col("line").isNotNull())
     total = feed.select(F.count_distinct("line_id")).scalar()
     raw = rows.groupBy("line").agg(F.count(F.lit(1)).alias("raw"))
+    # Row counts sum to the number of rows, so at most (rows / N) / phi lines qualify: a
+    # bound that does not grow with the feed, which makes the candidates safe to
+    # broadcast. The hot lines they name are then never routed to one task by a join.
     candidates = raw.where(F.col("raw") >= F.lit(phi) * total).select("line")
-    exact = (rows.join(candidates, "line", "left_semi").select("line", "line_id").distinct()
+    exact = (rows.join(F.broadcast(candidates), "line", "left_semi").select("line", "line_id").distinct()
              .groupBy("line").agg(F.count(F.lit(1)).alias("est_lines")))
     return (exact.where(F.col("est_lines") >= F.lit(phi) * total)
             .select(F.col("line").alias("domain"), "est_lines", (F.col("est_lines") / total).alias("share_est")))

@@ -35,6 +35,21 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("domain"))
 
 
+def read_text_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A folder of plain-text feed files as a stream of feed rows.
+
+    Each line becomes a row with ``line``; ``received_at`` is the time the micro-batch was
+    planned, and ``line_id``, ``seen_at`` and ``feed`` are NULL. Blank lines are kept.
+    """
+    reader = spark.readStream.option("latestFirst", "false")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(
+        F.lit(None).cast("bigint").alias("line_id"), F.current_timestamp().alias("received_at"),
+        F.lit(None).cast("timestamp").alias("seen_at"), F.lit(None).cast("string").alias("feed"),
+        F.col("value").alias("line"))
+
+
 def feed_lines(feed: DataFrame) -> DataFrame:
     """Turn each feed row into a working record: the untouched line and an empty feature map."""
     return feed.select(
