@@ -233,6 +233,12 @@ def feed_overlap(spark: SparkSession, base: str) -> DataFrame:
     return FS.feed_overlap(Tables(spark, base).domain_feed)
 
 
+def feed_source_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per source feed: lines, redelivered copies, late lines, missing event times and
+    malformed lines, to judge each source's hygiene."""
+    return FS.source_quality(Tables(spark, base).domain_feed)
+
+
 def case_variant_groups(spark: SparkSession, base: str) -> DataFrame:
     """Feed lines that differ only by case, surrounding white space or a trailing dot."""
     return FS.case_variant_groups(Tables(spark, base).domain_feed)

@@ -165,3 +165,23 @@ def case_variant_groups(feed: DataFrame) -> DataFrame:
         F.collect_list("domain").alias("variants"), F.sum("lines").cast("bigint").alias("lines"),
         F.count(F.lit(1)).alias("n"))
     return groups.where(F.col("n") >= 2).select("canonical", F.array_sort("variants").alias("variants"), "lines")
+
+
+def source_quality(feed: DataFrame) -> DataFrame:
+    """Per source feed (NULL included): distinct lines, redelivered copies, late lines,
+    lines without an event time, and lines failing host-name syntax.
+
+    ``copies`` counts rows beyond the first of each ``line_id``; the other counts are over
+    distinct ``line_id``. Everything is one pass of map-side partial aggregates.
+    """
+    rows = feed.groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
+    unique = unique_lines(feed)
+    invalid = line_validation(feed).select("line_id", F.lit(True).alias("bad"))
+    per_line = unique.join(invalid, "line_id", "left").groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.unix_micros("received_at") - F.unix_micros("seen_at") > _HOUR_US, 1)).alias("late"),
+        F.count(F.when(F.col("seen_at").isNull(), 1)).alias("no_seen_at"),
+        F.count(F.when(F.col("bad"), 1)).alias("invalid"))
+    return (per_line.join(rows, per_line["feed"].eqNullSafe(rows["feed"]))
+            .select(per_line["feed"], "lines", (F.col("rows") - F.col("lines")).alias("copies"), "late",
+                    "no_seen_at", "invalid"))
