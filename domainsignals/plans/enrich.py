@@ -58,9 +58,13 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     """Run steps 1-6 for one batch of feed rows; returns the batch's model rows."""
     out_dir = out_dir.rstrip("/")
     notify = on_commit or (lambda stage, bid: None)
-    # The batch's new domains are materialized once in the shared checkpoint folder; the
-    # response lookup and everything after it read them instead of the feed.
-    new = feed_domains(feed).join(store.known(before=batch_id), "domain", "left_anti").checkpoint()
+    # The batch's distinct domains are materialized once in the shared checkpoint folder,
+    # so the feed is read once. The store is first cut down to the documents of those
+    # domains (a semi-join whose small side adaptive execution can broadcast), so a
+    # micro-batch never shuffles the whole store.
+    domains = feed_domains(feed).checkpoint()
+    known = store.known(before=batch_id).join(domains, "domain", "left_semi")
+    new = domains.join(known, "domain", "left_anti")
     table = L.lookup_table(new, responses, names, restrict=True)
     rows = L.enriched_rows(table, names)
     features_path = f"{out_dir}/features/batch={batch_id}"
