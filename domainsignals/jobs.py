@@ -383,7 +383,7 @@ def feed_line_validation(spark: SparkSession, base: str) -> DataFrame:
 # --- providers ----------------------------------------------------------------------------
 
 def fetch_feature_responses(spark: SparkSession, base: str, template: str = L.DEFAULT_TEMPLATE,
-                            transport=None, partitions: int = 8, threads: int = 16) -> DataFrame:
+                            transport=None, partitions: int | None = None, threads: int = 16) -> DataFrame:
     """Fetch every catalog feature of every new domain from the lookup service, write the
     answers once, and return them read back."""
     t = Tables(spark, base)

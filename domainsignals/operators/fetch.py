@@ -48,12 +48,14 @@ def _fetch_one(transport: Transport, url: str) -> tuple[str | None, str | None]:
     return body, None
 
 
-def fetch_responses(requests: DataFrame, transport: Transport | None = None, partitions: int = 8,
+def fetch_responses(requests: DataFrame, transport: Transport | None = None, partitions: int | None = None,
                     threads: int = 16) -> DataFrame:
     """Fetch every request; returns ``(domain, feature, url, body, error, fetched_at)``.
 
-    ``body`` is the response when it is one strict JSON object, else ``{}``.
+    ``body`` is the response when it is one strict JSON object, else ``{}``. ``partitions``
+    defaults to the cluster's default parallelism, so every executor core fetches.
     """
+    partitions = partitions or requests.sparkSession.sparkContext.defaultParallelism
     get = transport or http_transport()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
