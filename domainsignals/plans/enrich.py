@@ -54,10 +54,17 @@ def read_text_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: StatusStore,
                   responses: DataFrame, out_dir: str, names: Sequence[str] = CATALOG,
-                  console_rows: int = 0, on_commit: Callable[[str, int], None] | None = None) -> DataFrame:
-    """Run steps 1-6 for one batch of feed rows; returns the batch's model rows."""
+                  console_rows: int = 0, on_commit: Callable[[str, int], None] | None = None,
+                  compact_every: int | None = None) -> DataFrame:
+    """Run steps 1-6 for one batch of feed rows; returns the batch's model rows.
+
+    With ``compact_every`` k, every k-th batch first compacts the documents of all
+    earlier batches, which keeps the store's scan size at one document per domain.
+    """
     out_dir = out_dir.rstrip("/")
     notify = on_commit or (lambda stage, bid: None)
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        store.compact(before=batch_id)
     # The batch's distinct domains are materialized once in the shared checkpoint folder,
     # so the feed is read once. The store is first cut down to the documents of those
     # domains (a semi-join whose small side adaptive execution can broadcast), so a

@@ -75,13 +75,15 @@ class StatusStore:
     def current(self, before: int | None = None) -> DataFrame:
         return S.current_status(self.documents(before))
 
-    def compact(self) -> DataFrame:
+    def compact(self, before: int | None = None) -> DataFrame:
         """Rewrite the store as one document per domain in a new version; returns it.
 
         Merged status is alive if any document said so; ``written_at`` is the latest and
-        ``docs`` the number of documents merged. No domain is lost or added.
+        ``docs`` the number of documents merged. No domain is lost or added. With
+        ``before``, only batches below it are merged; call it before batch ``before``
+        writes, so that a replay of that batch rewrites its own documents.
         """
-        docs = self.documents()
+        docs = self.documents(before)
         merged = (docs.groupBy("domain")
                   .agg(F.max(F.coalesce(F.col("status") == S.ALIVE, F.lit(False))).alias("a"),
                        F.max("written_at").alias("written_at"), F.sum("docs").alias("docs"))

@@ -25,14 +25,17 @@ def start_enrichment_stream(spark: SparkSession, feed_dir: str, store: StatusSto
                             out_dir: str, checkpoint: str, names: Sequence[str] = CATALOG,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             console_rows: int = 0,
-                            on_commit: Callable[[str, int], None] | None = None) -> StreamingQuery:
+                            on_commit: Callable[[str, int], None] | None = None,
+                            compact_every: int | None = None) -> StreamingQuery:
     """Start the stream; ``responses`` is called per micro-batch to read the current
     response table. ``on_commit(stage, batch_id)`` is called after each write (for
-    monitoring); an exception from it fails the batch, which is replayed on restart."""
+    monitoring); an exception from it fails the batch, which is replayed on restart.
+    ``compact_every`` compacts the status store every that many batches."""
     feed = read_feed_stream(spark, feed_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        process_batch(spark, batch, batch_id, store, responses(), out_dir, names, console_rows, on_commit)
+        process_batch(spark, batch, batch_id, store, responses(), out_dir, names, console_rows, on_commit,
+                      compact_every)
 
     writer = feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

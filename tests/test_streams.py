@@ -29,6 +29,15 @@ def land(spark, folder):
 
 
 def test_restarts_deliver_the_clean_result(spark, scratch):
+    run_with_stops(spark, scratch, compact_every=None)
+
+
+def test_restarts_with_compaction(spark, scratch):
+    store = run_with_stops(spark, scratch, compact_every=1)
+    assert store.version() >= 2
+
+
+def run_with_stops(spark, scratch, compact_every):
     feed_dir = land(spark, os.path.join(scratch, "landing"))
     responses = spark.createDataFrame([(1, "a.test", "numberips", '{"result":1}', T0)],
                                       "response_id BIGINT, domain STRING, feature STRING, body STRING, "
@@ -45,7 +54,7 @@ def test_restarts_deliver_the_clean_result(spark, scratch):
     def start():
         return start_enrichment_stream(spark, feed_dir, store, lambda: responses, os.path.join(scratch, "out"),
                                        os.path.join(scratch, "ck"), names=["numberips"], max_files_per_trigger=1,
-                                       on_commit=on_commit)
+                                       on_commit=on_commit, compact_every=compact_every)
 
     assert run_until_done(start) == 3
     rows = sorted((r.domain, r.status) for r in feature_rows_written(spark, os.path.join(scratch, "out")).collect())
@@ -54,6 +63,7 @@ def test_restarts_deliver_the_clean_result(spark, scratch):
     status = {r.domain: r.status for r in store.current().collect()}
     assert status == {"known.test": "alive", "a.test": "alive", "b.test": "born", "c.test": "born",
                       "d.test": "born", "late.test": "born"}
+    return store
 
 
 def test_first_sightings_and_hourly_counts(spark, scratch):
