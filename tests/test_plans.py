@@ -24,3 +24,17 @@ def test_scans_are_pruned_and_filtered(spark):
     p = plan(jobs.feature_rows(spark, base))
     assert "ReadSchema: struct<line:string>" in p
     assert "PushedFilters: [IsNotNull(feature), In(feature" in p or "In(feature," in p
+
+
+def test_lookup_route_reads_the_feed_once(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    for name in ("feature_rows", "lookup_failure_report", "feature_values_long"):
+        p = plan(getattr(jobs, name)(spark, base))
+        assert p.count("domain_feed.parquet") == 1, name
+
+
+def test_wide_features_scan_each_evidence_table_once(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    p = plan(jobs.feature_vector_wide(spark, base))
+    for table in ("domain_feed", "dns_records", "registrations", "web_crawl"):
+        assert p.count(f"{table}.parquet") == 1, table
