@@ -17,7 +17,3 @@ def ipv4_to_int(c) -> Column:
         ok = ok & (p <= 255)
     value = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
     return F.when(ok, value)
-
-
-def is_ipv4(c) -> Column:
-    return ipv4_to_int(c).isNotNull()

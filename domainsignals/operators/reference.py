@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domainsignals.functions.text import ascii_lower
 
 # Largest table broadcast after a count, and largest list read into the driver.
 BROADCAST_ROW_LIMIT = 200_000
@@ -101,9 +100,3 @@ class ReferenceLists:
 
     def brand_names(self) -> DataFrame:
         return self.spark.createDataFrame([(b,) for b, _ in self.brands], "brand STRING")
-
-
-def watch_entries(watch_lists: DataFrame, kind: str) -> DataFrame:
-    """Distinct lower-cased entries ``(entry)`` of one kind."""
-    return (watch_lists.where(F.col("kind") == kind)
-            .select(ascii_lower(F.col("entry")).alias("entry")).distinct())
