@@ -26,7 +26,7 @@ from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.plans import model as M
 from domainsignals.plans.enrich import process_batch, run_enrichment, write_text
 from domainsignals.plans.status_store import StatusStore
-from domainsignals.session import new_run_dir
+from domainsignals.session import checkpointed, new_run_dir
 from domainsignals.sources.feed import feed_domains
 from domainsignals.sources.feed import feed_lines as _feed_lines
 from domainsignals.sources.schemas import FEATURE_RESPONSES
@@ -409,7 +409,7 @@ def native_feature_responses(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF
 def route_agreement(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, tolerance: float = 1e-6) -> DataFrame:
     """Per catalog feature: how often the lookup result and the native value agree."""
     t = Tables(spark, base)
-    new = _new(t).checkpoint()
+    new = _new(t).transform(checkpointed)
     looked = L.feature_values_long(L.lookup_table(new, t.feature_responses)) \
         .where(F.col("result_num").isNotNull()).select("domain", "feature", "result_num")
     native = NF.native_long(NF.native_features(new, NF.Evidence.from_tables(t), CATALOG, as_of))

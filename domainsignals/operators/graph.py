@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions.text import ascii_lower
 from domainsignals.operators.analytics import a_records
+from domainsignals.session import checkpointed
 
 
 def address_edges(dns_records: DataFrame) -> DataFrame:
@@ -27,14 +28,14 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     Min-label propagation: every address takes the smallest label of its names, every name
     the smallest label of its addresses, until no label changes.
     """
-    edges = edges.checkpoint()
-    labels = edges.select("key").distinct().withColumn("label", F.col("key")).checkpoint()
+    edges = edges.transform(checkpointed)
+    labels = edges.select("key").distinct().withColumn("label", F.col("key")).transform(checkpointed)
     for _ in range(max_iterations):
         ip_label = edges.join(labels, "key").groupBy("ip").agg(F.min("label").alias("label"))
         new = (edges.join(ip_label, "ip").groupBy("key").agg(F.min("label").alias("label"))
                .join(labels.withColumnRenamed("label", "old"), "key")
                .select("key", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("moved"))
-               .checkpoint())
+               .transform(checkpointed))
         changed = new.where(F.col("moved")).limit(1).count()
         labels = new.select("key", "label")
         if not changed:
@@ -55,17 +56,17 @@ def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int = 5)
     labelled_neighbours)`` where ``shared_ips`` counts its addresses used by another name
     and ``labelled_neighbours`` sums, over its addresses, the other labelled names there.
     """
-    edges = edges.checkpoint()
+    edges = edges.transform(checkpointed)
     nodes = edges.select("key").distinct()
     prior = labels.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else float(prior)
     state = (nodes.join(labels, "key", "left")
-             .select("key", "label", F.coalesce("label", F.lit(prior)).alias("score")).checkpoint())
+             .select("key", "label", F.coalesce("label", F.lit(prior)).alias("score")).transform(checkpointed))
     for _ in range(iterations):
         ip_score = edges.join(state, "key").groupBy("ip").agg(F.avg("score").alias("s"))
         spread = edges.join(ip_score, "ip").groupBy("key").agg(F.avg("s").alias("s"))
         state = (state.join(spread, "key", "left")
-                 .select("key", "label", F.coalesce("label", "s", "score").alias("score")).checkpoint())
+                 .select("key", "label", F.coalesce("label", "s", "score").alias("score")).transform(checkpointed))
     per_ip = edges.join(state, "key").groupBy("ip").agg(
         F.count(F.lit(1)).alias("names"), F.count("label").alias("labelled"))
     mine = (edges.join(per_ip, "ip").join(state.select("key", "label"), "key")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.operators.features.web import landing_pages
+from domainsignals.session import checkpointed
 
 SHINGLE = 5
 SEED = 7
@@ -40,7 +41,7 @@ def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.9, bands: int
     ``similarity >= threshold``."""
     # Shingle sets feed both the signatures and the exact scores; write them once to the
     # shared checkpoint folder instead of tokenizing every page twice.
-    shingles = shingles.checkpoint()
+    shingles = shingles.transform(checkpointed)
     vectors = HashingTF(inputCol="shingles", outputCol="_v", numFeatures=1 << 30, binary=True).transform(shingles)
     lsh = MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=bands * rows, seed=SEED).fit(vectors)
     hashed = lsh.transform(vectors)

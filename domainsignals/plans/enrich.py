@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from domainsignals.catalog import CATALOG
 from domainsignals.operators import lookups as L
 from domainsignals.plans.status_store import StatusStore
+from domainsignals.session import checkpointed
 from domainsignals.sources.feed import feed_domains, read_feed
 from domainsignals.sources.schemas import DOMAIN_STATUS, FEATURE_RESPONSES
 
@@ -69,7 +70,7 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     # so the feed is read once. The store is first cut down to the documents of those
     # domains (a semi-join whose small side adaptive execution can broadcast), so a
     # micro-batch never shuffles the whole store.
-    domains = feed_domains(feed).checkpoint()
+    domains = feed_domains(feed).transform(checkpointed)
     known = store.known(before=batch_id).join(domains, "domain", "left_semi")
     new = domains.join(known, "domain", "left_anti")
     table = L.lookup_table(new, responses, names, restrict=True)

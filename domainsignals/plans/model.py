@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.catalog import CATALOG
+from domainsignals.session import checkpointed
 
 HOLDOUT_PERCENT = 20
 SPLIT_SEED = 17
@@ -61,7 +62,7 @@ def train(labelled_wide: DataFrame, model_path: str) -> DataFrame:
     """
     # Materialize the feature table once in the shared checkpoint folder: fitting,
     # evaluation and the counts below all read it, and the lineage stops here.
-    data = model_inputs(labelled_wide).withColumn("holdout", in_holdout(F.col("domain"))).checkpoint()
+    data = model_inputs(labelled_wide).withColumn("holdout", in_holdout(F.col("domain"))).transform(checkpointed)
     train_set = data.where(~F.col("holdout"))
     test_set = data.where(F.col("holdout"))
     model = _pipeline().fit(train_set)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit every job of this library: adaptive execution re-plans joins and
 # splits skewed partitions at run time, and day or hour boundaries are taken in UTC.
@@ -38,15 +38,31 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, checkpoints and models below it, so that any executor can
-    read them after a restart. It must be set on the session; nothing falls back to a
-    machine-local folder.
+    read them after a restart. Where it is unset, a folder in the session's warehouse, which
+    the cluster shares too, takes its place.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    return path.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_shared")
+    return context.getCheckpointDir().rstrip("/")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared folder, without its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet into the shared folder and read back.
+
+    Unlike a checkpoint it is compressed and forgets how its rows were partitioned, so that a
+    later join shuffles both sides and adaptive execution can split a skewed key.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
