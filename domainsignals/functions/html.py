@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 _VALUE = r"""\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*))"""
 
 
+_ATTRIBUTE = rf"""[^\s"'<>/=]+(?:{_VALUE})?"""
+# The rest of a tag: a > inside a quoted value does not end it, a lone quote is an ordinary character.
+_TO_END = r"""(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+>"""
+
+
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -24,38 +29,45 @@ def page_text(html) -> Column:
 
 def tags(text, name: str) -> Column:
     """Every opening ``<name ...>`` tag, in text order."""
-    return F.regexp_extract_all(_as_col(text), F.lit(rf"<{name}(?=[\s/>])[^>]*>"), 0)
+    return F.regexp_extract_all(_as_col(text), F.lit(rf"<{name}(?=[\s/>]){_TO_END}"), 0)
 
 
 def any_tags(text) -> Column:
     """Every opening tag of any element, in text order."""
-    return F.regexp_extract_all(_as_col(text), F.lit(r"<[a-z][a-z0-9-]*(?=[\s/>])[^>]*>"), 0)
+    return F.regexp_extract_all(_as_col(text), F.lit(r"<[a-z][a-z0-9-]*(?=[\s/>])" + _TO_END), 0)
 
 
 def tag_name(tag: Column) -> Column:
     return F.regexp_extract(tag, r"^<([a-z][a-z0-9-]*)", 1)
 
 
+def _attributes(tag: Column) -> Column:
+    """Every ``name=value`` of a tag in order; what stands inside a quoted value is not one."""
+    rest = F.regexp_replace(tag, r"^<[a-z][a-z0-9-]*", "")
+    return F.filter(F.regexp_extract_all(rest, F.lit(_ATTRIBUTE), 0), lambda m: m.rlike(r"^[^\s\"'<>/=]+\s*="))
+
+
+def _name(attribute: Column) -> Column:
+    return F.regexp_extract(attribute, r"^[^\s\"'<>/=]+", 0)
+
+
+def _url(attribute: Column) -> Column:
+    return F.concat(*[F.regexp_extract(attribute, rf"^[^\s\"'<>/=]+{_VALUE}", i) for i in (1, 2, 3)])
+
+
 def has_attr(tag: Column, name: str) -> Column:
-    return tag.rlike(rf"\s{name}\s*=")
+    return F.exists(_attributes(tag), lambda m: _name(m) == name)
 
 
 def attr_value(tag: Column, name: str) -> Column:
     """Value of the first ``name=`` attribute of a tag; NULL when it has none."""
-    pattern = rf"\s{name}{_VALUE}"
-    value = F.concat(*[F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)])
-    return F.when(has_attr(tag, name), value)
+    return _url(F.get(F.filter(_attributes(tag), lambda m: _name(m) == name), F.lit(0)))
 
 
 def attrs(tag: Column, names: tuple[str, ...]) -> Column:
     """All ``(attr, url)`` occurrences of the named attributes in a tag, in order."""
-    alt = "|".join(names)
-    pattern = rf"\s(?:{alt}){_VALUE}"
-    name_pattern = rf"^\s({alt})\s*="
-    found = F.regexp_extract_all(tag, F.lit(pattern), 0)
-    return F.transform(found, lambda m: F.struct(
-        F.regexp_extract(m, name_pattern, 1).alias("attr"),
-        F.concat(*[F.regexp_extract(m, pattern, i) for i in (1, 2, 3)]).alias("url")))
+    return F.transform(F.filter(_attributes(tag), lambda m: _name(m).isin(*names)),
+                       lambda m: F.struct(_name(m).alias("attr"), _url(m).alias("url")))
 
 
 def url_host(url: Column) -> Column:

@@ -56,12 +56,30 @@ def result_text(body, valid: Column | None = None) -> Column:
     values as compact JSON; NULL for an invalid body or an absent or null member."""
     body = _as_col(body)
     valid = is_json_object(body) if valid is None else valid
-    return F.when(valid, F.get_json_object(body, "$.result"))
+    text = F.get_json_object(body, "$.result")
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.result", "variant"))
+    number = text.rlike(_EXPONENT) & (kind != "STRING")  # a string in that form stays as it is
+    return F.when(valid, F.when(number, _plain_decimal(text)).otherwise(text))
+
+
+_EXPONENT = r"^(-?)(\d)\.?(\d*)[eE]([+-]?\d+)$"
+
+
+def _plain_decimal(text: Column) -> Column:
+    """A number such as ``1.0E-4`` written as ``0.0001``."""
+    part = lambda i: F.regexp_extract(text, _EXPONENT, i)
+    digits = F.regexp_replace(F.concat(part(2), part(3)), r"(?<=.)0+$", "")
+    point = part(4).try_cast("int") + 1
+    size = F.length(digits)
+    plain = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+             .when(point >= size, F.concat(digits, F.repeat(F.lit("0"), point - size)))
+             .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))))
+    return F.concat(part(1), plain)
 
 
 def result_number(text: Column) -> Column:
-    """A result text read as a double; NULL when it is not a finite number."""
-    d = text.try_cast("double")
+    """A result text read as a double; NULL when it is not a finite decimal number."""
+    d = F.when(text.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), text.try_cast("double"))
     return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
 
 

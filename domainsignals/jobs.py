@@ -26,7 +26,7 @@ from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.plans import model as M
 from domainsignals.plans.enrich import process_batch, run_enrichment, write_text
 from domainsignals.plans.status_store import StatusStore
-from domainsignals.session import checkpointed, new_run_dir
+from domainsignals.session import checkpointed, new_run_dir, path_exists
 from domainsignals.sources.feed import feed_domains
 from domainsignals.sources.feed import feed_lines as _feed_lines
 from domainsignals.sources.schemas import FEATURE_RESPONSES
@@ -372,12 +372,13 @@ def export_feature_rows_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feed_line_validation(spark: SparkSession, base: str) -> DataFrame:
-    """Write the lines that fail host-name syntax to their own quarantine table and return
-    it; valid lines pass on unchanged."""
-    t = Tables(spark, base)
-    path = f"{new_run_dir(spark, 'line_validation')}/quarantine"
-    FS.line_validation(t.domain_feed).write.parquet(path)
-    return spark.read.parquet(path)
+    """Write valid lines, unchanged, and lines that fail host-name syntax to tables of their own;
+    returns the latter, the quarantine."""
+    checked = FS.line_validation(Tables(spark, base).domain_feed)
+    path = f"{new_run_dir(spark, 'line_validation')}/lines"
+    checked.withColumn("valid", F.col("reason").isNull()).write.partitionBy("valid").parquet(path)
+    return spark.read.schema(checked.schema).parquet(f"{path}/valid=false") if path_exists(spark, f"{path}/valid=false") \
+        else spark.createDataFrame([], checked.schema)
 
 
 # --- providers ----------------------------------------------------------------------------

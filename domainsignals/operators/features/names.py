@@ -38,7 +38,7 @@ def registered_domains(domains: DataFrame, lists) -> DataFrame:
 
     Columns ``domain, suffix, reg_domain, label, sub, ddns``. The name is ASCII-lower-cased,
     not trimmed. Every run of its last labels is a candidate suffix; candidates are
-    equi-joined with the broadcast suffix and dynamic-DNS zone lists (``ReferenceLists``, or
+    equi-joined with the suffix and dynamic-DNS zone lists (``ReferenceLists``, or
     a ``watch_lists`` DataFrame to load them from), and
     the longest matching suffix wins. ``ddns`` is 1 when the name equals a provider zone
     or lies below one, on a label boundary. The per-domain regrouping reuses the input's

@@ -57,7 +57,7 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
     """
     wanted = list(wanted)
     need = set(wanted)
-    lists = ReferenceLists.load(ev.watch_lists, ev.brands, ev.tld_prices)
+    lists = ReferenceLists(ev.watch_lists, ev.brands, ev.tld_prices)
     if need <= _LEXICAL:
         return N.lexical(domains.select("domain")).select("domain", *[F.col(n).cast(FEATURE_TYPES[n]) for n in wanted])
     reg = N.registered_domains(domains.select("domain"), lists)
@@ -74,7 +74,7 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
     if need & _WEB:
         pages = W.landing_pages(ev.web_crawl)
         base = W.with_web_features(base.join(pages, base["low"] == pages["key"], "left"), F.col("reg_domain"),
-                                   lists.entries("shell"))
+                                   lists.entries("shell") if "webshell" in need else [])
     cols = {
         "numberips": F.coalesce(F.col("numberips"), F.lit(0)) if "numberips" in need else None,
         "numbercountries": F.coalesce(F.col("numbercountries"), F.lit(0)) if "numbercountries" in need else None,

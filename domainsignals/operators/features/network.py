@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions.net import ipv4_to_int
 from domainsignals.functions.text import ascii_lower
-from domainsignals.operators.reference import ReferenceLists, bounded_broadcast
+from domainsignals.operators.reference import ReferenceLists
 
 # Width of the equi-join bucket for address ranges: addresses sharing their top 16 bits.
 _BUCKET_SHIFT = 16
@@ -31,11 +31,14 @@ def geo_buckets(ip_geo: DataFrame) -> DataFrame:
 
 
 def locate_ips(ips: DataFrame, ip_geo: DataFrame, ip_col: str = "ip_num") -> DataFrame:
-    """Add ``country`` (NULL when unlocated) to rows with an integer address column."""
-    geo = bounded_broadcast(geo_buckets(ip_geo))
-    keyed = ips.withColumn("_bucket", F.shiftright(F.col(ip_col), _BUCKET_SHIFT))
-    cond = (keyed["_bucket"] == geo["bucket"]) & (keyed[ip_col] >= geo["lo"]) & (keyed[ip_col] <= geo["hi"])
-    return keyed.join(geo, cond, "left").drop("_bucket", "bucket", "lo", "hi")
+    """Add ``country`` (NULL when unlocated) to rows with an integer address column.
+
+    Spark broadcasts the ranges while they are small; beyond that adaptive execution splits the
+    bucket of a large hosting network.
+    """
+    keyed, geo = ips.withColumn("_bucket", F.shiftright(F.col(ip_col), _BUCKET_SHIFT)), geo_buckets(ip_geo)
+    inside = (keyed["_bucket"] == geo["bucket"]) & (keyed[ip_col] >= geo["lo"]) & (keyed[ip_col] <= geo["hi"])
+    return keyed.join(geo, inside, "left").drop("_bucket", "bucket", "lo", "hi")
 
 
 def dns_rows(dns_records: DataFrame) -> DataFrame:

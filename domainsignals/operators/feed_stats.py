@@ -88,11 +88,8 @@ def first_reporters(feed: DataFrame, status: DataFrame) -> DataFrame:
     rows = per_source.join(firsts.select("domain"), "domain", "left_semi")
     reported = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("reported"), F.sum("n").alias("lines"))
     first = firsts.groupBy(F.col("first_feed").alias("feed")).agg(F.count(F.lit(1)).alias("first_reports"))
-    return (reported.join(first, reported["feed"].eqNullSafe(first["feed"]), "full")
-            .select(F.coalesce(reported["feed"], first["feed"]).alias("feed"),
-                    F.coalesce("first_reports", F.lit(0)).cast("bigint").alias("first_reports"),
-                    F.coalesce("reported", F.lit(0)).cast("bigint").alias("reported"),
-                    F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines")))
+    return (first.join(reported, reported["feed"].eqNullSafe(first["feed"]))
+            .select(first["feed"], "first_reports", "reported", F.col("lines").cast("bigint").alias("lines")))
 
 
 def _pairs(arr: Column) -> Column:
@@ -136,25 +133,29 @@ def feed_overlap(feed: DataFrame) -> DataFrame:
 _WS = "[ \\t\\r\\n]"
 
 
-def line_validation(feed: DataFrame) -> DataFrame:
-    """Lines that fail host-name syntax, one per ``line_id``, with the first failing rule."""
-    line = F.col("line")
+def line_fault(line: Column) -> Column:
+    """The first rule of host-name syntax that a line breaks; NULL for a valid or null line."""
     labs = F.split(line, r"\.", -1)
     bad_label = ((F.size(labs) < 2)
                  | F.exists(labs, lambda x: (x == "") | (F.length(x) > 63) | x.startswith("-") | x.endswith("-")))
-    reason = (F.when(line == "", "empty")
-              .when(line.rlike(f"^{_WS}|{_WS}$"), "whitespace")
-              .when(F.length(line) > 253, "too_long")
-              .when(line.rlike(r"[^\p{L}\p{Nd}.\-]"), "bad_char")
-              .when(bad_label, "bad_label"))
-    return (unique_lines(feed).where(line.isNotNull())
-            .select("line_id", "line", reason.alias("reason")).where(F.col("reason").isNotNull()))
+    return (F.when(line == "", "empty")
+            .when(line.rlike(rf"^{_WS}|{_WS}\z"), "whitespace")
+            .when(F.length(line) > 253, "too_long")
+            .when(line.rlike(r"[^\p{L}\p{Nd}.\-]"), "bad_char")
+            .when(bad_label, "bad_label"))
+
+
+def line_validation(feed: DataFrame) -> DataFrame:
+    """``(line_id, line, reason)``, one per ``line_id``; ``reason`` is NULL for a valid line."""
+    return (unique_lines(feed).where(F.col("line").isNotNull())
+            .select("line_id", "line", line_fault(F.col("line")).alias("reason")))
 
 
 def canonical_name(line: Column) -> Column:
     """Trim space, tab, CR and LF at both ends, drop one trailing dot, lower-case."""
-    trimmed = F.regexp_replace(line, f"^{_WS}+|{_WS}+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\.$", ""))
+    trimmed = F.regexp_replace(line, rf"^{_WS}+|{_WS}+\z", "")
+    # These two would depend on their neighbours, or become two characters.
+    return F.lower(F.translate(F.regexp_replace(trimmed, r"\.\z", ""), "Σİ", "σi"))
 
 
 def case_variant_groups(feed: DataFrame) -> DataFrame:
@@ -176,12 +177,11 @@ def source_quality(feed: DataFrame) -> DataFrame:
     """
     rows = feed.groupBy("feed").agg(F.count(F.lit(1)).alias("rows"))
     unique = unique_lines(feed)
-    invalid = line_validation(feed).select("line_id", F.lit(True).alias("bad"))
-    per_line = unique.join(invalid, "line_id", "left").groupBy("feed").agg(
+    per_line = unique.groupBy("feed").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.unix_micros("received_at") - F.unix_micros("seen_at") > _HOUR_US, 1)).alias("late"),
         F.count(F.when(F.col("seen_at").isNull(), 1)).alias("no_seen_at"),
-        F.count(F.when(F.col("bad"), 1)).alias("invalid"))
+        F.count(line_fault(F.col("line"))).alias("invalid"))
     return (per_line.join(rows, per_line["feed"].eqNullSafe(rows["feed"]))
             .select(per_line["feed"], "lines", (F.col("rows") - F.col("lines")).alias("copies"), "late",
                     "no_seen_at", "invalid"))

@@ -1,7 +1,7 @@
 """Distributed fetch of lookup-service answers.
 
-Requests ``(domain, feature, url)`` are spread over ``partitions`` tasks; each task opens
-one HTTP session and works through its Arrow batches with a bounded thread pool, so the
+Requests ``(domain, feature, url)`` are spread over ``partitions`` tasks; each task
+works through its Arrow batches with a bounded thread pool, so the
 load on the service is capped at ``partitions * threads`` requests in flight. A transport
 failure (DNS, connect, timeout, HTTP status other than 200) gives the body ``{}`` and an
 ``error`` text; the body of a successful call is kept as received and validated by the
@@ -18,6 +18,7 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -42,14 +43,23 @@ def _fetch_one(transport: Transport, url: str) -> tuple[str | None, str | None]:
     except urllib.error.HTTPError as e:
         return None, f"http {e.code}"
     except Exception as e:
-        return None, f"{type(e).__name__}: {e}"[:300]
+        return None, f"{type(e).__name__}: {e}"
     if status != 200:
         return None, f"http {status}"
     return body, None
 
 
+def _fetch_with_retries(transport: Transport, url: str, retries: int) -> tuple[str | None, str | None, datetime]:
+    """The answer, or the last error, and when it came."""
+    for _ in range(retries + 1):
+        body, error = _fetch_one(transport, url)
+        if error is None:
+            break
+    return body, error, datetime.now(UTC)
+
+
 def fetch_responses(requests: DataFrame, transport: Transport | None = None, partitions: int | None = None,
-                    threads: int = 16) -> DataFrame:
+                    threads: int = 16, retries: int = 1) -> DataFrame:
     """Fetch every request; returns ``(domain, feature, url, body, error, fetched_at)``.
 
     ``body`` is the response when it is one strict JSON object, else ``{}``. ``partitions``
@@ -61,20 +71,21 @@ def fetch_responses(requests: DataFrame, transport: Transport | None = None, par
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(max_workers=threads) as pool:
             for pdf in batches:
-                results = list(pool.map(lambda u: _fetch_one(get, u), pdf["url"].tolist()))
+                results = list(pool.map(lambda u: _fetch_with_retries(get, u, retries), pdf["url"].tolist()))
                 out = pdf[["domain", "feature", "url"]].copy()
                 out["raw"] = [r[0] for r in results]
                 out["error"] = [r[1] for r in results]
+                out["fetched_at"] = [r[2] for r in results]
                 yield out
 
-    schema = "domain STRING, feature STRING, url STRING, raw STRING, error STRING"
+    schema = "domain STRING, feature STRING, url STRING, raw STRING, error STRING, fetched_at TIMESTAMP"
     fetched = requests.select("domain", "feature", "url").repartition(partitions).mapInPandas(run, schema)
     valid = J.is_json_object("raw")
     return fetched.select(
         "domain", "feature", "url",
         F.when(valid, F.col("raw")).otherwise(F.lit("{}")).alias("body"),
         F.when(F.col("error").isNull() & ~valid, F.lit("not a JSON object")).otherwise(F.col("error")).alias("error"),
-        F.current_timestamp().alias("fetched_at"))
+        "fetched_at")
 
 
 def as_response_table(fetched: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.functions.text import ascii_lower
+from domainsignals.operators import components
 from domainsignals.operators.analytics import a_records
 from domainsignals.session import checkpointed
 
@@ -22,28 +23,17 @@ def address_edges(dns_records: DataFrame) -> DataFrame:
     return a_records(dns_records).select("key", "ip").distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(key, cluster_id, size)``: each name's component, named by its smallest name.
 
-    Min-label propagation: every address takes the smallest label of its names, every name
-    the smallest label of its addresses, until no label changes.
+    Every name of an address is linked to the address's smallest name only.
     """
-    edges = edges.transform(checkpointed)
-    labels = edges.select("key").distinct().withColumn("label", F.col("key")).transform(checkpointed)
-    for _ in range(max_iterations):
-        ip_label = edges.join(labels, "key").groupBy("ip").agg(F.min("label").alias("label"))
-        new = (edges.join(ip_label, "ip").groupBy("key").agg(F.min("label").alias("label"))
-               .join(labels.withColumnRenamed("label", "old"), "key")
-               .select("key", F.least("label", "old").alias("label"), (F.col("label") < F.col("old")).alias("moved"))
-               .transform(checkpointed))
-        changed = new.where(F.col("moved")).limit(1).count()
-        labels = new.select("key", "label")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} iterations")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("key", F.col("label").alias("cluster_id"), "size")
+    first = edges.groupBy("ip").agg(F.min("key").alias("first"))
+    component = components.connected_components(edges.join(first, "ip"), "key", "first").toDF("key", "cluster_id")
+    labels = (edges.select("key").distinct().join(component, "key", "left")
+              .withColumn("cluster_id", F.coalesce("cluster_id", "key")).transform(checkpointed))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "cluster_id").select("key", "cluster_id", "size")
 
 
 def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int = 5) -> DataFrame:

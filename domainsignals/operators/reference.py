@@ -1,102 +1,57 @@
-"""Small reference lists (suffixes, provider zones, relays, signatures, brands, prices).
+"""Reference lists: suffixes, provider zones, relays, signatures, brands and prices.
 
-These lists have a fixed size that does not grow with the feed. They are read once per
-job with a bounded collect (a list over the bound is refused rather than broadcast), then
-either folded into expressions as literals or turned into small local tables that Spark
-broadcasts to every task. The address-range table is larger; it is broadcast only after
-a row-count check and joined with a shuffle beyond it.
+Lists that names or addresses are looked up in stay tables of any length, which Spark joins
+by their size. Only web-shell signatures and brands, which every text is searched for, are
+read into expressions, and each only by a feature that uses it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-# Largest table broadcast after a count, and largest list read into the driver.
-BROADCAST_ROW_LIMIT = 200_000
-INLINE_ROW_LIMIT = 10_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``limit`` rows, else ``df`` for a shuffle join."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
-def collect_bounded(df: DataFrame, limit: int = INLINE_ROW_LIMIT) -> list:
-    """Rows of a small list; refuses lists over ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"reference list has more than {limit} rows; it cannot be inlined")
-    return rows
-
-
-def _lower(s):
-    return None if s is None else s.translate(str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+from domainsignals.functions.text import ascii_lower
 
 
 @dataclass
 class ReferenceLists:
-    """The watch lists, brands and prices, lower-cased (ASCII) and deduplicated."""
+    """The watch lists, brands and prices, lower-cased (ASCII) and without repeats."""
 
-    spark: SparkSession
-    watch: dict[str, list[str]] = field(default_factory=dict)
-    brands: list[tuple[str, list[str]]] = field(default_factory=list)
-    prices: list[tuple[str, float | None]] = field(default_factory=list)
-
-    @classmethod
-    def load(cls, watch_lists: DataFrame, brands: DataFrame | None = None,
-             tld_prices: DataFrame | None = None) -> "ReferenceLists":
-        """Read all three lists in one bounded collect."""
-        spark = watch_lists.sparkSession
-        parts = [watch_lists.select(F.lit("w").alias("t"), F.col("kind").alias("a"), F.col("entry").alias("b"),
-                                    F.lit(None).cast("double").alias("c"))]
-        if brands is not None:
-            parts.append(brands.select(F.lit("b"), F.col("brand"), F.col("official_domain"), F.lit(None).cast("double")))
-        if tld_prices is not None:
-            parts.append(tld_prices.select(F.lit("p"), F.col("tld"), F.lit(None).cast("string"), F.col("price")))
-        union = parts[0]
-        for p in parts[1:]:
-            union = union.unionAll(p)
-        watch: dict[str, set[str]] = {}
-        offs: dict[str, set[str]] = {}
-        best: dict[str, float | None] = {}
-        for r in collect_bounded(union):
-            if r.t == "w" and r.a is not None and r.b is not None:
-                watch.setdefault(r.a, set()).add(_lower(r.b))
-            elif r.t == "b" and r.a is not None:
-                s = offs.setdefault(_lower(r.a), set())
-                if r.b is not None:
-                    s.add(_lower(r.b))
-            elif r.t == "p" and r.a is not None:
-                k = _lower(r.a)
-                old = best.get(k)
-                best[k] = r.c if old is None else (old if r.c is None else max(old, r.c))
-        return cls(spark, {k: sorted(v) for k, v in watch.items()},
-                   sorted((b, sorted(o)) for b, o in offs.items()), sorted(best.items()))
+    watch_lists: DataFrame
+    brand_list: DataFrame | None = None
+    tld_prices: DataFrame | None = None
 
     @classmethod
     def of(cls, lists) -> "ReferenceLists":
-        return lists if isinstance(lists, ReferenceLists) else cls.load(lists)
-
-    def entries(self, kind: str) -> list[str]:
-        return self.watch.get(kind, [])
+        return lists if isinstance(lists, ReferenceLists) else cls(lists)
 
     def table(self, kind: str, column: str = "entry") -> DataFrame:
-        """One kind's entries as a small local table ``(column)``, broadcast in joins."""
-        return F.broadcast(self.spark.createDataFrame([(e,) for e in self.entries(kind)], f"{column} STRING"))
+        """One kind's distinct entries."""
+        return (self.watch_lists.where((F.col("kind") == kind) & F.col("entry").isNotNull())
+                .select(ascii_lower(F.col("entry")).alias(column)).distinct())
+
+    def entries(self, kind: str) -> list[str]:
+        return sorted(r[0] for r in self.table(kind).collect())
 
     def suffix_table(self) -> DataFrame:
         """``(entry, is_suffix, is_ddns)`` over the suffix and dynamic-DNS zone lists."""
-        suffixes, zones = set(self.entries("suffix")), set(self.entries("ddns"))
-        rows = [(e, e in suffixes, e in zones) for e in sorted(suffixes | zones)]
-        return F.broadcast(self.spark.createDataFrame(rows, "entry STRING, is_suffix BOOLEAN, is_ddns BOOLEAN"))
+        return (self.watch_lists.where(F.col("kind").isin("suffix", "ddns") & F.col("entry").isNotNull())
+                .groupBy(ascii_lower(F.col("entry")).alias("entry"))
+                .agg(F.max(F.col("kind") == "suffix").alias("is_suffix"), F.max(F.col("kind") == "ddns").alias("is_ddns")))
 
     def price_table(self) -> DataFrame:
-        return F.broadcast(self.spark.createDataFrame(self.prices, "tld STRING, tldprice DOUBLE"))
+        """The highest known price of each top-level domain."""
+        return self.tld_prices.groupBy(ascii_lower(F.col("tld")).alias("tld")).agg(F.max("price").alias("tldprice"))
+
+    @cached_property
+    def brands(self) -> list[tuple[str, list[str]]]:
+        """Each brand with its official registered domains."""
+        rows = (self.brand_list.where(F.col("brand").isNotNull()).groupBy(ascii_lower(F.col("brand")).alias("brand"))
+                .agg(F.sort_array(F.collect_set(ascii_lower(F.col("official_domain")))).alias("official")))
+        return sorted((r["brand"], list(r["official"])) for r in rows.collect())
 
     def brand_names(self) -> DataFrame:
-        return self.spark.createDataFrame([(b,) for b, _ in self.brands], "brand STRING")
+        return self.brand_list.where(F.col("brand").isNotNull()).select(ascii_lower(F.col("brand")).alias("brand")).distinct()

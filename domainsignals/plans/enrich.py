@@ -70,7 +70,9 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     # so the feed is read once. The store is first cut down to the documents of those
     # domains (a semi-join whose small side adaptive execution can broadcast), so a
     # micro-batch never shuffles the whole store.
-    domains = feed_domains(feed).transform(checkpointed)
+    received = F.max("received_at") if "received_at" in feed.columns else F.lit(None).cast("timestamp")
+    seen = feed_domains(feed, received.alias("received_at")).transform(checkpointed)
+    domains, stamp = seen.select("domain"), seen.agg(F.max("received_at")).first()[0]
     known = store.known(before=batch_id).join(domains, "domain", "left_semi")
     new = domains.join(known, "domain", "left_anti")
     table = L.lookup_table(new, responses, names, restrict=True)
@@ -79,7 +81,6 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     rows.write.mode("overwrite").parquet(features_path)
     notify("features", batch_id)
     written = spark.read.schema(FEATURE_ROW_SCHEMA).parquet(features_path)
-    stamp = feed.agg(F.max("received_at")).first()[0] if "received_at" in feed.columns else None
     born = written.select("domain", F.lit("born").alias("status"), F.lit(0).alias("step"))
     alive = written.where(F.col("status") == "alive").select("domain", F.lit("alive").alias("status"),
                                                              F.lit(1).alias("step"))
@@ -101,17 +102,18 @@ def feature_rows_written(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_enrichment(spark: SparkSession, feed_path: str, status_root: str, responses_path: str, out_dir: str,
-                   batch_id: int = 0, seed_status_path: str | None = None, names: Sequence[str] = CATALOG,
+                   batch_id: int | None = None, seed_status_path: str | None = None, names: Sequence[str] = CATALOG,
                    console_rows: int = 20) -> DataFrame:
     """Batch entry point: enrich every new domain of the feed at ``feed_path``.
 
     ``status_root`` is the store; when it is empty and ``seed_status_path`` names a status
-    table, the store is seeded from it first. Returns the model rows written.
+    table, the store is seeded from it first. Without a ``batch_id`` the run is the store's next
+    batch; name the id of a run that failed to do it again. Returns the model rows written.
     """
     store = StatusStore(spark, status_root)
     if seed_status_path and not store.batches():
         store.seed(spark.read.schema(DOMAIN_STATUS).parquet(seed_status_path).select("domain", "status", "written_at"))
     feed = read_feed(spark, feed_path)
     responses = spark.read.schema(FEATURE_RESPONSES).parquet(responses_path)
-    return process_batch(spark, feed, batch_id, store, responses, out_dir, names, console_rows)
+    return process_batch(spark, feed, store.next_batch() if batch_id is None else batch_id, store, responses, out_dir, names, console_rows)
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from domainsignals.operators import status as S
-from domainsignals.session import list_dir
+from domainsignals.session import list_dir, path_exists
 
 DOCUMENT = StructType([
     StructField("domain", StringType(), True), StructField("status", StringType(), True),
@@ -35,7 +35,9 @@ class StatusStore:
 
     # -- layout -----------------------------------------------------------------------
     def versions(self) -> list[int]:
-        return sorted(int(n[2:]) for n in list_dir(self.spark, self.root) if n.startswith("v="))
+        """Versions that can be read: the first, and those whose compacted seed was finished."""
+        found = sorted(int(n[2:]) for n in list_dir(self.spark, self.root) if n.startswith("v="))
+        return [v for v in found if v == 0 or path_exists(self.spark, f"{self._vdir(v)}/batch={SEED_BATCH}/_SUCCESS")]
 
     def version(self) -> int:
         v = self.versions()
@@ -47,6 +49,12 @@ class StatusStore:
     def batches(self) -> list[int]:
         return sorted(int(n[6:]) for n in list_dir(self.spark, self._vdir()) if n.startswith("batch="))
 
+    def next_batch(self) -> int:
+        """One more than the last batch whose documents any version holds."""
+        done = [int(n[6:]) for v in self.versions() for n in list_dir(self.spark, self._vdir(v))
+                if n.startswith("batch=") and path_exists(self.spark, f"{self._vdir(v)}/{n}/_SUCCESS")]
+        return max([SEED_BATCH, *done]) + 1
+
     # -- writes -----------------------------------------------------------------------
     def _write(self, docs: DataFrame, batch: int, version: int | None = None) -> None:
         cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in DOCUMENT.fields if f.name != "batch"]

@@ -7,7 +7,7 @@ dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsignals.sources.schemas import DOMAIN_FEED
@@ -59,10 +59,11 @@ def feed_lines(feed: DataFrame) -> DataFrame:
     )
 
 
-def feed_domains(feed: DataFrame) -> DataFrame:
-    """Distinct domains ``(domain)`` of a feed, exact text.
+def feed_domains(feed: DataFrame, *measures: Column) -> DataFrame:
+    """Distinct domains ``(domain)`` of a feed, exact text, with aggregates over their lines.
 
-    ``distinct`` aggregates partially before its shuffle, so a domain that fills a large
+    The grouping aggregates partially before its shuffle, so a domain that fills a large
     share of the feed is reduced to one row per map task before it moves.
     """
-    return feed.where(F.col("line").isNotNull()).select(F.col("line").alias("domain")).distinct()
+    lines = feed.where(F.col("line").isNotNull()).groupBy(F.col("line").alias("domain"))
+    return lines.agg(*measures) if measures else lines.agg(F.lit(1)).select("domain")

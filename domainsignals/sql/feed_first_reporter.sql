@@ -2,5 +2,5 @@ WITH new_domain AS (SELECT DISTINCT line AS domain FROM domain_feed f WHERE line
 nf AS (SELECT * FROM firsts WHERE domain IN (SELECT domain FROM new_domain)),
 r AS (SELECT feed, count(DISTINCT line) AS reported, count(DISTINCT line_id) AS lines FROM domain_feed WHERE line IN (SELECT domain FROM new_domain) GROUP BY feed),
 f AS (SELECT feed, count(*) AS first_reports FROM nf GROUP BY feed)
-SELECT coalesce(r.feed, f.feed) AS feed, coalesce(f.first_reports, 0) AS first_reports, coalesce(r.reported, 0) AS reported, coalesce(r.lines, 0) AS lines
-FROM r FULL JOIN f ON r.feed IS NOT DISTINCT FROM f.feed
+SELECT f.feed, f.first_reports, r.reported, r.lines
+FROM r JOIN f ON r.feed IS NOT DISTINCT FROM f.feed

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from domainsignals.catalog import CATALOG
 from domainsignals.plans.enrich import process_batch
 from domainsignals.plans.status_store import StatusStore
+from domainsignals.session import path_exists
 from domainsignals.sources.feed import read_feed_stream
 
 
@@ -30,7 +31,12 @@ def start_enrichment_stream(spark: SparkSession, feed_dir: str, store: StatusSto
     """Start the stream; ``responses`` is called per micro-batch to read the current
     response table. ``on_commit(stage, batch_id)`` is called after each write (for
     monitoring); an exception from it fails the batch, which is replayed on restart.
-    ``compact_every`` compacts the status store every that many batches."""
+    ``compact_every`` compacts the status store every that many batches.
+
+    A new checkpoint numbers its batches from 0, so it is refused for a store that other runs have
+    written to: it would replace their documents."""
+    if not path_exists(spark, checkpoint) and store.next_batch() > 0:
+        raise ValueError(f"{store.root} holds batches of other runs; start the stream from their checkpoint or use a new store")
     feed = read_feed_stream(spark, feed_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -48,18 +54,18 @@ def run_until_done(start: Callable[[], StreamingQuery], max_restarts: int = 10)
     ``start`` must start the query on the same checkpoint each time. Returns the number of
     restarts that were needed.
     """
-    restarts = 0
+    restarts, cause = 0, None
     while True:
         query = start()
         try:
             query.awaitTermination()
             if query.exception() is None:
                 return restarts
-        except Exception:
-            pass
+        except Exception as failure:
+            cause = failure
         finally:
             if query.isActive:
                 query.stop()
         restarts += 1
         if restarts > max_restarts:
-            raise RuntimeError(f"stream failed {restarts} times")
+            raise RuntimeError(f"stream failed {restarts} times") from cause
