@@ -38,12 +38,11 @@ DISCOUNT = 0.75
 BLOCK_BYTES = 16_000_000
 END = ""  # no word is empty, so this stands for the end of a text, and for what precedes its start
 _BITS = 20  # at most 1 / KEEP_WORD words have a number
-_SPACES = str.maketrans("\t\n\x0b\f\r", " " * 5)
 
 
-def tokens_of(text: str) -> list[str]:
-    """The words of a text, separated by ASCII white space only, and its end."""
-    return [*(w for w in text.translate(_SPACES).split(" ") if w), END]
+def tokens_of(text: str) -> list[bytes]:
+    """The words of a text and its end. Bytes, unlike strings, are split at ASCII white space only."""
+    return [*text.encode().split(), END.encode()]
 
 
 class Automaton:
@@ -97,12 +96,13 @@ class Automaton:
             longest = longest[:np.searchsorted(-sizes[longest], -at, side="left")]
             todo = longest
             while len(todo):
-                place = begin[todo] + at
-                key = np.where(number[place] < 0, -2, (state[todo] << _BITS) | number[place])
+                place, now = begin[todo] + at, state[todo]
+                word = number[place]
+                key = np.where(word < 0, -2, (now << _BITS) | word)
                 arc = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-                found, root = self.key[arc] == key, state[todo] == 0
-                out[todo] += np.where(found, self.log_p[arc], np.where(root, log_p[place], self.back[state[todo]]))
-                state[todo] = np.where(found, self.next[arc], np.where(root, self.alone[number[place]], self.fail[state[todo]]))
+                found, root = self.key[arc] == key, now == 0
+                out[todo] += np.where(found, self.log_p[arc], np.where(root, log_p[place], self.back[now]))
+                state[todo] = np.where(found, self.next[arc], np.where(root, self.alone[word], self.fail[now]))
                 todo = todo[~(found | root)]
         return out
 
@@ -116,12 +116,11 @@ def frequent_runs(texts: DataFrame, numbers: Broadcast, total: int, keep: float
             np.array(sorted(_packed(np.array(run)[:, None])[0] for run in kept if len(run) == order - 1), np.int64))
 
         def count(frames: Iterator[pd.DataFrame], order: int = order, shorter: Broadcast = shorter) -> Iterator[pd.DataFrame]:
+            get, end = numbers.value.get, numbers.value[END.encode()]
             for frame in frames:
-                text = np.concatenate([np.fromiter((numbers.value.get(w, -1) for w in [END, *tokens_of(t)]), np.int64)
-                                       for t in frame["text"]])
+                text = np.concatenate([np.array([end, *[get(w, -1) for w in tokens_of(t)]], np.int64) for t in frame["text"]])
                 # A run does not go on after an end: that end is the next text's start.
                 window = np.stack([text[k:len(text) - order + 1 + k] for k in range(order)])
-                end = numbers.value[END]
                 window = window[:, (window >= 0).all(axis=0) & (window[1:-1] != end).all(axis=0) & ((window[0] != end) | (window[1] != end))]
                 if order > 2:
                     window = window[:, np.isin(_packed(window[:-1]), shorter.value) & np.isin(_packed(window[1:]), shorter.value)]
@@ -166,22 +165,23 @@ def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_c
     alone = lambda c: np.where(c > 0, np.log10(np.maximum(c - discount, 0.01) / max(total, 1)), unknown)
 
     frequent = seen.where((F.col("c") >= KEEP_WORD * total) | (F.col("word") == END)).orderBy(F.desc("c"), "word").collect()
-    numbers = context.broadcast({r["word"]: k for k, r in enumerate(frequent)} or {END: 0})
+    numbers = context.broadcast({r["word"].encode(): k for k, r in enumerate(frequent)} or {END.encode(): 0})
     often = np.array([r["c"] for r in frequent] or [0], np.int64)
     model = context.broadcast(Automaton(alone(often), often, frequent_runs(texts.where(~F.col("held_out")), numbers, total)))
 
     def add_up(docs: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        place = dict(zip(table["word"], range(len(table)), strict=True))
+        known_words = [w.encode() for w in table["word"]]
+        place = dict(zip(known_words, range(len(table)), strict=True))
         c = table["c"].to_numpy()
-        number = np.array([numbers.value.get(w, -1) for w in table["word"]], np.int64)
+        number = np.array([numbers.value.get(w, -1) for w in known_words], np.int64)
         base, own = np.log10(c + 1) - math.log10(total + distinct + 1), alone(c)
-        found = [np.fromiter(map(place.__getitem__, tokens_of(text)), np.int64) for text in docs["text"]]
+        found = [np.array(list(map(place.__getitem__, tokens_of(text))), np.int64) for text in docs["text"]]
         sizes = np.array([len(x) for x in found])
         every, begin = np.concatenate(found), np.cumsum(sizes) - sizes
         return pd.DataFrame({
             "id": docs["id"], "held_out": docs["held_out"], "n_tokens": sizes, "n_known": np.add.reduceat((c[every] > 0).astype(np.int64), begin),
             "train_tokens": total, "base_score": np.add.reduceat(base[every], begin),
-            "score": model.value.traverse(number[every], own[every], sizes, numbers.value[END])})
+            "score": model.value.traverse(number[every], own[every], sizes, numbers.value[END.encode()])})
 
     known = in_block.select("block", "word").join(counts, "word")
     kind = documents.schema[id_col].dataType.simpleString()
