@@ -15,18 +15,20 @@ from domainsignals.catalog import CATALOG, catalog_frame
 from domainsignals.functions import json as J
 from domainsignals.operators import analytics as A
 from domainsignals.operators import approx as AP
+from domainsignals.operators import dossier, drift
 from domainsignals.operators import feed_stats as FS
 from domainsignals.operators import fetch as F_
 from domainsignals.operators import graph as G
 from domainsignals.operators import lookups as L
 from domainsignals.operators import near_duplicates as ND
 from domainsignals.operators import novelty, status
+from domainsignals.operators import verdicts as V
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.plans import model as M
-from domainsignals.plans.enrich import process_batch, run_enrichment, write_text
+from domainsignals.plans.enrich import process_batch, recheck_born, run_enrichment, write_text
 from domainsignals.plans.status_store import StatusStore
-from domainsignals.session import checkpointed, new_run_dir, path_exists
+from domainsignals.session import new_run_dir, path_exists, written
 from domainsignals.sources.feed import feed_domains
 from domainsignals.sources.feed import feed_lines as _feed_lines
 from domainsignals.sources.schemas import FEATURE_RESPONSES
@@ -37,8 +39,13 @@ def _new(t: Tables) -> DataFrame:
     return novelty.new_domains(t.domain_feed, t.domain_status)
 
 
+def _written_new(t: Tables) -> DataFrame:
+    """New domains as a written table, which lookups read twice."""
+    return written(_new(t), "new-domains")
+
+
 def _table(t: Tables, names=CATALOG) -> DataFrame:
-    return L.lookup_table(_new(t), t.feature_responses, names)
+    return L.lookup_table(_written_new(t), t.feature_responses, names)
 
 
 # --- feed and novelty -------------------------------------------------------------------
@@ -90,13 +97,13 @@ def latest_responses(spark: SparkSession, base: str) -> DataFrame:
 def alive_domains(spark: SparkSession, base: str) -> DataFrame:
     """New domains whose latest ``numberips`` result truncates to exactly 1."""
     t = Tables(spark, base)
-    return L.alive_domains(_new(t), t.feature_responses)
+    return L.alive_domains(_written_new(t), t.feature_responses)
 
 
 def enrich_feature(spark: SparkSession, base: str, name: str = "numberips") -> DataFrame:
     """One feature's normalized response (``'{}'`` when unusable or missing) for every new domain."""
     t = Tables(spark, base)
-    return L.enrich_feature(_new(t), t.feature_responses, name)
+    return L.enrich_feature(_written_new(t), t.feature_responses, name)
 
 
 def feature_map(spark: SparkSession, base: str) -> DataFrame:
@@ -247,7 +254,7 @@ def case_variant_groups(spark: SparkSession, base: str) -> DataFrame:
 def suffix_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per public suffix: distinct feed domains, new ones, and new ones alive."""
     t = Tables(spark, base)
-    new = _new(t)
+    new = _written_new(t)
     return A.suffix_summary(t.domain_feed, t.domain_status, t.watch_lists, L.alive_domains(new, t.feature_responses))
 
 
@@ -301,6 +308,37 @@ def landing_page_links(spark: SparkSession, base: str) -> DataFrame:
     return A.landing_page_links(t.web_crawl, t.watch_lists)
 
 
+def domain_dossier(spark: SparkSession, base: str) -> DataFrame:
+    """One record per new domain with its sightings, addresses, registrar, landing page and verdict."""
+    t = Tables(spark, base)
+    return dossier.dossiers(_new(t), t.domain_feed, t.dns_records, t.registrations, t.web_crawl, t.verdicts, t.watch_lists)
+
+
+def status_change_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per domain, its status documents in order, and whether they went from born to alive only."""
+    return dossier.status_history(Tables(spark, base).status_log)
+
+
+def verdict_lead_time(spark: SparkSession, base: str) -> DataFrame:
+    """Per source feed: malicious domains it reported, and how long before the analysts' verdict."""
+    t = Tables(spark, base)
+    return V.lead_time(t.domain_feed, t.verdicts)
+
+
+def generated_name_score(spark: SparkSession, base: str) -> DataFrame:
+    """How unlike the names of the status store each new domain reads, to single out generated names."""
+    t = Tables(spark, base)
+    return drift.name_scores(_new(t), t.domain_status)
+
+
+def feature_drift_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per native feature and day of first sighting: mean and quartiles over the new domains."""
+    t = Tables(spark, base)
+    seen = feed_domains(t.domain_feed, FS.utc_day(F.min("seen_at")).alias("day"))
+    days = written(seen.join(t.domain_status, "domain", "left_anti"), "first-days")
+    return drift.feature_drift(days, NF.native_features(days, NF.Evidence.from_tables(t)))
+
+
 def approx_distinct_domains_daily(spark: SparkSession, base: str) -> DataFrame:
     """HyperLogLog estimate of distinct feed lines per UTC day."""
     return AP.distinct_domains_daily(Tables(spark, base).domain_feed)
@@ -363,6 +401,20 @@ def status_log_compaction(spark: SparkSession, base: str) -> DataFrame:
     return store.compact()
 
 
+def recheck_born_domains(spark: SparkSession, base: str) -> DataFrame:
+    """Look again at the domains the store holds as born, and mark those that are alive by now."""
+    store = _seeded_store(spark, base, new_run_dir(spark, "recheck"))
+    return recheck_born(store, Tables(spark, base).feature_responses)
+
+
+def blocklist_daily_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Write the blocklist that follows from the verdicts, one domain per line; returns its daily changes."""
+    run = new_run_dir(spark, "blocklist")
+    changes = written(V.blocklist_changes(Tables(spark, base).verdicts), "blocklist-changes")
+    V.listed_domains(changes).write.text(f"{run}/listed")
+    return changes
+
+
 def export_feature_rows_text(spark: SparkSession, base: str) -> DataFrame:
     """Model rows of the batch job as tuple text in an output folder, read back."""
     t = Tables(spark, base)
@@ -410,7 +462,7 @@ def native_feature_responses(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF
 def route_agreement(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF, tolerance: float = 1e-6) -> DataFrame:
     """Per catalog feature: how often the lookup result and the native value agree."""
     t = Tables(spark, base)
-    new = _new(t).transform(checkpointed)
+    new = _written_new(t)
     looked = L.feature_values_long(L.lookup_table(new, t.feature_responses)) \
         .where(F.col("result_num").isNotNull()).select("domain", "feature", "result_num")
     native = NF.native_long(NF.native_features(new, NF.Evidence.from_tables(t), CATALOG, as_of))

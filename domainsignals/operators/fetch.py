@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.functions import json as J
+from domainsignals.operators.custom import custom_responses
 
 # A transport takes a URL and returns (status code, body text); it raises on failure.
 Transport = Callable[[str], "tuple[int, str]"]
@@ -92,3 +93,25 @@ def as_response_table(fetched: DataFrame) -> DataFrame:
     """Fetched answers in the recorded-response shape ``(response_id, domain, feature, body, fetched_at)``."""
     return fetched.select(F.xxhash64("domain", "feature", "fetched_at").alias("response_id"),
                           "domain", "feature", "body", "fetched_at")
+
+
+def live_answers(names: Sequence[str], requests_for: Callable[[DataFrame, Sequence[str]], DataFrame],
+                 transport: Transport | None = None, computed: Mapping[str, Callable[[Column], Column]] | None = None,
+                 **settings) -> Callable[[DataFrame], DataFrame]:
+    """A function that answers the features ``names`` of the domains it is given, as a response table.
+
+    ``requests_for(domains, names)`` gives the requests to make, for example
+    ``lookups.lookup_requests``. Features in ``computed`` are the caller's own: they are
+    computed from the domain and not asked for. ``settings`` go to ``fetch_responses``.
+    """
+    computed = computed or {}
+    asked = [n for n in names if n not in computed]
+
+    def answers(domains: DataFrame) -> DataFrame:
+        found = as_response_table(fetch_responses(requests_for(domains, asked), transport, **settings))
+        if not computed:
+            return found
+        own = custom_responses(domains, computed).withColumn("fetched_at", F.current_timestamp())
+        return found.unionByName(as_response_table(own))
+
+    return answers

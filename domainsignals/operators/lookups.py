@@ -2,10 +2,10 @@
 
 A lookup of ``(domain, feature)`` is answered by the latest response row with exactly
 that domain and feature (latest ``fetched_at``, ties to the greater ``response_id``).
-Responses are shuffled once, on ``domain``: picking the latest per pair, gathering the
-catalog features of a domain and joining to the new domains (themselves hash partitioned
-on ``domain`` by their ``distinct``) all reuse that partitioning, and the feed is read
-once.
+Each task reduces its responses to the latest per pair before anything moves, so a domain that
+was fetched a million times costs one row per task and feature. Answers of other domains go as
+early as Spark can drop them: before the shuffle while the new domains are few enough to
+broadcast, right after it otherwise.
 """
 
 from __future__ import annotations
@@ -32,36 +32,28 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 def latest_for(responses: DataFrame, names: Sequence[str], only: DataFrame | None = None) -> DataFrame:
     """Latest responses ``(domain, feature, response_id, body, fetched_at)`` for the listed
-    feature names only.
-
-    The rows are hash partitioned on ``domain`` once; the per-pair aggregation here and the
-    per-domain grouping and join that follow all reuse that partitioning.
-    """
+    feature names only, and for the domains of ``only`` if given."""
     wanted = responses.where(F.col("feature").isin(list(names)))
-    if only is not None:
-        wanted = wanted.join(only.select("domain"), "domain", "left_semi")
-    wanted = wanted.repartition("domain")
     latest = F.max(F.struct("fetched_at", "response_id", "body")).alias("r")
-    return (wanted.groupBy("domain", "feature").agg(latest)
-            .select("domain", "feature", "r.response_id", "r.body", "r.fetched_at"))
+    found = (wanted.groupBy("domain", "feature").agg(latest)
+             .select("domain", "feature", "r.response_id", "r.body", "r.fetched_at"))
+    return found if only is None else found.join(only.select("domain"), "domain", "left_semi")
 
 
 def _names(names: Sequence[str]) -> Column:
     return F.array(*[F.lit(n) for n in names])
 
 
-def lookup_table(new: DataFrame, responses: DataFrame, names: Sequence[str] = CATALOG,
-                 restrict: bool = False) -> DataFrame:
+def lookup_table(new: DataFrame, responses: DataFrame, names: Sequence[str] = CATALOG) -> DataFrame:
     """Per new domain, the resolved lookups of ``names`` as ``answers``: an array, in list
     order, of ``struct(feature, body, result, outcome)``.
 
     ``body`` is the response when it is a strict JSON object, else ``'{}'``; ``result`` the
     ``result`` member as text (NULL when none); ``outcome`` one of ``ok``, ``no_row``,
-    ``invalid``, ``empty``, ``no_result``. ``restrict`` semi-joins the responses to ``new``
-    before aggregating; use it when ``new`` is materialized and much smaller than the
-    response table.
+    ``invalid``, ``empty``, ``no_result``. ``new`` is read twice: to leave out the responses
+    of other domains, and to keep domains without any. Pass a written table.
     """
-    latest = latest_for(responses, names, new if restrict else None)
+    latest = latest_for(responses, names, new)
     valid = J.is_json_object("body")
     resolved = latest.select(
         "domain", "feature",

@@ -5,7 +5,9 @@ in a stream) under a batch id:
 
 1. the status store is read afresh, restricted to batches before this one;
 2. the batch's distinct lines are anti-joined against it: these are the new domains;
-3. each new domain's catalog lookups are resolved from the response table;
+3. the answers for the new domains, recorded ones or those that a live lookup fetches now, are
+   written to ``<out>/responses/batch=<id>``; a batch that finds its answers complete there,
+   after a restart, uses them and asks nothing again;
 4. model rows ``(domain, status, feature_keys, feature_values)`` are written to
    ``<out>/features/batch=<id>`` and read back, so that every sink below reads files
    instead of recomputing the join;
@@ -24,9 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsignals.catalog import CATALOG
+from domainsignals.functions import json as J
 from domainsignals.operators import lookups as L
 from domainsignals.plans.status_store import StatusStore
-from domainsignals.session import checkpointed
+from domainsignals.session import checkpointed, path_exists, written
 from domainsignals.sources.feed import feed_domains, read_feed
 from domainsignals.sources.schemas import DOMAIN_STATUS, FEATURE_RESPONSES
 
@@ -53,12 +56,23 @@ def read_text_rows(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
+def answers_kept(spark: SparkSession, new: DataFrame, responses: DataFrame | Callable[[DataFrame], DataFrame],
+                 names: Sequence[str], path: str) -> DataFrame:
+    """The answers for ``new`` as written at ``path``, by this call unless an earlier one finished them."""
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        found = responses(new) if callable(responses) else L.latest_for(responses, names, new)
+        found.select(*FEATURE_RESPONSES.fieldNames()).write.mode("overwrite").parquet(path)
+    return spark.read.schema(FEATURE_RESPONSES).parquet(path)
+
+
 def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: StatusStore,
-                  responses: DataFrame, out_dir: str, names: Sequence[str] = CATALOG,
+                  responses: DataFrame | Callable[[DataFrame], DataFrame], out_dir: str, names: Sequence[str] = CATALOG,
                   console_rows: int = 0, on_commit: Callable[[str, int], None] | None = None,
                   compact_every: int | None = None) -> DataFrame:
     """Run steps 1-6 for one batch of feed rows; returns the batch's model rows.
 
+    ``responses`` is a table of recorded answers, or a function that gets the answers for the new
+    domains it is given, such as ``operators.fetch.live_answers``.
     With ``compact_every`` k, every k-th batch first compacts the documents of all
     earlier batches, which keeps the store's scan size at one document per domain.
     """
@@ -74,24 +88,45 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     seen = feed_domains(feed, received.alias("received_at")).transform(checkpointed)
     domains, stamp = seen.select("domain"), seen.agg(F.max("received_at")).first()[0]
     known = store.known(before=batch_id).join(domains, "domain", "left_semi")
-    new = domains.join(known, "domain", "left_anti")
-    table = L.lookup_table(new, responses, names, restrict=True)
-    rows = L.enriched_rows(table, names)
+    new = written(domains.join(known, "domain", "left_anti"), "new-domains")
+    answers = answers_kept(spark, new, responses, names, f"{out_dir}/responses/batch={batch_id}")
+    notify("responses", batch_id)
+    rows = L.enriched_rows(L.lookup_table(new, answers, names), names)
     features_path = f"{out_dir}/features/batch={batch_id}"
     rows.write.mode("overwrite").parquet(features_path)
     notify("features", batch_id)
-    written = spark.read.schema(FEATURE_ROW_SCHEMA).parquet(features_path)
-    born = written.select("domain", F.lit("born").alias("status"), F.lit(0).alias("step"))
-    alive = written.where(F.col("status") == "alive").select("domain", F.lit("alive").alias("status"),
+    model_rows = spark.read.schema(FEATURE_ROW_SCHEMA).parquet(features_path)
+    born = model_rows.select("domain", F.lit("born").alias("status"), F.lit(0).alias("step"))
+    alive = model_rows.where(F.col("status") == "alive").select("domain", F.lit("alive").alias("status"),
                                                              F.lit(1).alias("step"))
     docs = born.unionByName(alive).withColumn("written_at", F.lit(stamp).cast("timestamp"))
     store.write_batch(batch_id, docs)
     notify("status", batch_id)
-    tuple_text(written).write.mode("overwrite").option("lineSep", "\n").text(f"{out_dir}/text/batch={batch_id}")
+    tuple_text(model_rows).write.mode("overwrite").option("lineSep", "\n").text(f"{out_dir}/text/batch={batch_id}")
     notify("text", batch_id)
     if console_rows:
-        written.show(console_rows, truncate=False)
-    return written
+        model_rows.show(console_rows, truncate=False)
+    return model_rows
+
+
+def recheck_born(store: StatusStore, responses: DataFrame) -> DataFrame:
+    """Look again at the domains that ``store`` holds as born, and mark those now alive.
+
+    Returns ``(domain, status, checked_at)`` for each. Only an answer fetched after the domain's
+    last document counts, so a second run on the same answers changes nothing.
+    """
+    born = (store.documents().groupBy("domain").agg(F.max("written_at").alias("last"), F.count(F.when(F.col("status") == "alive", 1)).alias("alive"))
+            .where("alive = 0").select("domain", "last"))
+    born = written(born, "born-domains")
+    answer = L.latest_for(responses, [L.LIVENESS_FEATURE], born).select("domain", "body", "fetched_at")
+    checked = written(born.join(answer, "domain", "left").where(F.col("domain").isNotNull()).select(
+        "domain", (F.col("fetched_at") > F.col("last")).alias("later"), "body", "fetched_at").select(
+        "domain", F.when(F.col("later") & (J.result_int(J.result_text("body")) == 1), "alive").otherwise("born").alias("status"),
+        F.when(F.col("later"), F.col("fetched_at")).alias("checked_at")), "rechecked")
+    alive = checked.where(F.col("status") == "alive")
+    if not alive.isEmpty():
+        store.mark_alive(alive.select("domain", F.col("checked_at").alias("written_at")))
+    return checked
 
 
 def feature_rows_written(spark: SparkSession, out_dir: str) -> DataFrame:

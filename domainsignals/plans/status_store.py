@@ -1,7 +1,7 @@
 """A durable status store kept as an append-only Parquet log.
 
 Layout: ``<root>/v=<version>/batch=<id>/`` holds the documents written by one batch
-(``batch=-1`` is the seed). Documents are ``(domain, status, written_at, docs, step)``:
+(``batch=-1`` is the seed, lower numbers are later looks at known domains). Documents are ``(domain, status, written_at, docs, step)``:
 ``born`` rows have step 0 and ``alive`` rows step 1, so born is always ordered before
 alive. A domain's current status is ``alive`` if any of its documents says so.
 
@@ -71,6 +71,14 @@ class StatusStore:
         """Overwrite the documents of ``batch`` with ``docs`` ``(domain, status, written_at, step)``."""
         self._write(docs.withColumn("docs", F.lit(1)), batch)
 
+    def mark_alive(self, domains: DataFrame) -> None:
+        """Add an ``alive`` document for each of ``domains`` ``(domain, written_at)``, all known already.
+
+        They get a number below the seed's, where the batches of the feed never write."""
+        lowest = min([SEED_BATCH, *self.batches()])
+        self._write(domains.select("domain", F.lit(S.ALIVE).alias("status"), "written_at", F.lit(1).alias("docs"),
+                                   F.lit(1).alias("step")), lowest - 1)
+
     # -- reads ------------------------------------------------------------------------
     def documents(self, before: int | None = None) -> DataFrame:
         path = self._vdir()

@@ -14,6 +14,8 @@ DOMAIN_FEED = _s(("line_id", LongType()), ("received_at", TimestampType()), ("se
                  ("feed", StringType()), ("line", StringType()))
 DOMAIN_STATUS = _s(("doc_id", LongType()), ("domain", StringType()), ("status", StringType()),
                    ("written_at", TimestampType()))
+STATUS_LOG = _s(("log_id", LongType()), ("batch", LongType()), ("domain", StringType()), ("status", StringType()),
+                ("written_at", TimestampType()))
 FEATURE_RESPONSES = _s(("response_id", LongType()), ("domain", StringType()), ("feature", StringType()),
                        ("body", StringType()), ("fetched_at", TimestampType()))
 DNS_RECORDS = _s(("record_id", LongType()), ("domain", StringType()), ("rtype", StringType()),
@@ -33,6 +35,7 @@ WATCH_LISTS = _s(("kind", StringType()), ("entry", StringType()))
 SCHEMAS = {
     "domain_feed": DOMAIN_FEED,
     "domain_status": DOMAIN_STATUS,
+    "status_log": STATUS_LOG,
     "feature_responses": FEATURE_RESPONSES,
     "dns_records": DNS_RECORDS,
     "registrations": REGISTRATIONS,

@@ -22,14 +22,14 @@ from domainsignals.session import path_exists
 from domainsignals.sources.feed import read_feed_stream
 
 
-def start_enrichment_stream(spark: SparkSession, feed_dir: str, store: StatusStore, responses: Callable[[], DataFrame],
+def start_enrichment_stream(spark: SparkSession, feed_dir: str, store: StatusStore, responses: Callable[[], DataFrame | Callable[[DataFrame], DataFrame]],
                             out_dir: str, checkpoint: str, names: Sequence[str] = CATALOG,
                             max_files_per_trigger: int | None = None, available_now: bool = True,
                             console_rows: int = 0,
                             on_commit: Callable[[str, int], None] | None = None,
                             compact_every: int | None = None) -> StreamingQuery:
-    """Start the stream; ``responses`` is called per micro-batch to read the current
-    response table. ``on_commit(stage, batch_id)`` is called after each write (for
+    """Start the stream; ``responses`` is called per micro-batch and gives the current response
+    table, or a function that looks up the new domains it is given. ``on_commit(stage, batch_id)`` is called after each write (for
     monitoring); an exception from it fails the batch, which is replayed on restart.
     ``compact_every`` compacts the status store every that many batches.
 

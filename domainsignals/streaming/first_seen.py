@@ -14,12 +14,16 @@ count of a window is its value in the latest batch that updated it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from domainsignals.operators import lookups as L
+from domainsignals.operators.feed_stats import utc_day
 from domainsignals.operators.novelty import first_occurrences
-from domainsignals.session import path_exists
+from domainsignals.session import path_exists, written
 from domainsignals.sources.feed import read_feed_stream
 
 FIRST_SEEN_SCHEMA = ("domain STRING, first_line_id BIGINT, first_received_at TIMESTAMP, first_seen_at TIMESTAMP, "
@@ -32,20 +36,27 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def start_first_seen(spark: SparkSession, feed_dir: str, known: DataFrame, out_dir: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None,
+                     then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Append each batch's never-seen domains to ``<out_dir>/batch=<id>``.
 
-    ``known`` holds the domains of the status store before the stream began.
+    ``known`` holds the domains of the status store before the stream began. ``then`` is called with
+    each batch's rows, read back, and its id; a replayed batch calls it again.
     """
     out_dir = out_dir.rstrip("/")
     feed = read_feed_stream(spark, feed_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_occurrences(batch).join(known, "domain", "left_anti")
+        # Both histories are cut down to the batch's domains before the anti-joins, so that a
+        # micro-batch does not shuffle everything that was ever seen.
+        firsts = written(first_occurrences(batch), "first-occurrences")
+        seen = known
         if path_exists(spark, out_dir):
-            seen = _read_log(spark, out_dir, FIRST_SEEN_SCHEMA).where(F.col("batch") < batch_id).select("domain")
-            firsts = firsts.join(seen, "domain", "left_anti")
-        firsts.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+            seen = seen.union(_read_log(spark, out_dir, FIRST_SEEN_SCHEMA).where(F.col("batch") < batch_id).select("domain"))
+        seen = seen.join(firsts, "domain", "left_semi")
+        firsts.join(seen, "domain", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        if then:
+            then(_read_log(spark, out_dir, FIRST_SEEN_SCHEMA).where(F.col("batch") == batch_id), batch_id)
 
     return (feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -82,3 +93,25 @@ def hourly_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return rows.groupBy("window_start").agg(latest).select("window_start", F.col("l.new_domains").alias("new_domains"))
 
 
+def start_alive_by_feed(spark: SparkSession, feed_dir: str, known: DataFrame, responses: DataFrame, out_dir: str,
+                        checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Count the new domains that are alive, per source feed and UTC day of their first sighting.
+
+    Each batch writes the counts of its own first sightings, which add up however late they come.
+    """
+    out_dir = out_dir.rstrip("/")
+
+    def count(firsts: DataFrame, batch_id: int) -> None:
+        alive = L.alive_domains(firsts, responses)
+        (firsts.where(F.col("first_seen_at").isNotNull()).join(alive, "domain", "left_semi")
+         .groupBy(utc_day(F.col("first_seen_at")).alias("day"), F.col("first_feed").alias("feed"))
+         .agg(F.count(F.lit(1)).alias("alive_domains"))
+         .write.mode("overwrite").parquet(f"{out_dir}/alive/batch={batch_id}"))
+
+    return start_first_seen(spark, feed_dir, known, f"{out_dir}/first_seen", checkpoint, max_files_per_trigger, count)
+
+
+def alive_by_feed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(day, feed, alive_domains)`` over all batches."""
+    counts = _read_log(spark, f"{out_dir.rstrip('/')}/alive", "day DATE, feed STRING, alive_domains BIGINT, batch BIGINT")
+    return counts.groupBy("day", "feed").agg(F.sum("alive_domains").alias("alive_domains"))

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("domain_feed", "domain_status", "feature_responses", "dns_records", "registrations", "web_crawl",
+TABLES = ("domain_feed", "domain_status", "status_log", "feature_responses", "dns_records", "registrations", "web_crawl",
           "verdicts", "ip_geo", "brands", "tld_prices", "watch_lists")
 
 

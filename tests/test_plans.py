@@ -21,16 +21,26 @@ def test_hot_paths_stay_in_the_jvm(spark):
 
 def test_scans_are_pruned_and_filtered(spark):
     base = os.path.join(data_root(), "sf0.001")
+    assert "ReadSchema: struct<line:string>" in plan(jobs.new_domains(spark, base))
     p = plan(jobs.feature_rows(spark, base))
-    assert "ReadSchema: struct<line:string>" in p
     assert "PushedFilters: [IsNotNull(feature), In(feature" in p or "In(feature," in p
 
 
-def test_lookup_route_reads_the_feed_once(spark):
+def test_lookups_start_from_written_new_domains(spark):
+    # The feed is read once, when the new domains are written, and not again by what follows.
     base = os.path.join(data_root(), "sf0.001")
+    assert plan(jobs.new_domains(spark, base)).count("domain_feed.parquet") == 1
     for name in ("feature_rows", "lookup_failure_report", "feature_values_long"):
-        p = plan(getattr(jobs, name)(spark, base))
-        assert p.count("domain_feed.parquet") == 1, name
+        assert "domain_feed.parquet" not in plan(getattr(jobs, name)(spark, base)), name
+
+
+def test_answers_are_restricted_and_reduced_before_the_shuffle(spark):
+    base = os.path.join(data_root(), "sf0.001")
+    steps = plan(jobs.feature_rows(spark, base)).splitlines()
+    answers = next(i for i, s in enumerate(steps) if "FileScan" in s and "feature_responses" in s)
+    shuffle = max(i for i, s in enumerate(steps[:answers]) if "Exchange hashpartitioning" in s)
+    between = " ".join(steps[shuffle:answers])
+    assert "BroadcastHashJoin" in between and "LeftSemi" in between and "partial_max" in between
 
 
 def test_wide_features_scan_each_evidence_table_once(spark):
