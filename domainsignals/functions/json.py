@@ -58,11 +58,15 @@ def result_text(body, valid: Column | None = None) -> Column:
     valid = is_json_object(body) if valid is None else valid
     text = F.get_json_object(body, "$.result")
     kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(body), "$.result", "variant"))
-    number = text.rlike(_EXPONENT) & (kind != "STRING")  # a string in that form stays as it is
-    return F.when(valid, F.when(number, _plain_decimal(text)).otherwise(text))
+    number = text.rlike(r"(?s)^(?=[-\d\[{]).*\d[eE]") & (kind != "STRING")  # a string in that form stays as it is
+    plain = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0),
+                        lambda t: F.when(t.rlike(_EXPONENT), _plain_decimal(t)).otherwise(t))
+    return F.when(valid, F.when(number, F.array_join(plain, "")).otherwise(text))
 
 
 _EXPONENT = r"^(-?)(\d)\.?(\d*)[eE]([+-]?\d+)$"
+# A string, a bare value or a punctuation mark of compact JSON.
+_TOKEN = r'(?s)"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^",:\[\]{}]++|[,:\[\]{}]'
 
 
 def _plain_decimal(text: Column) -> Column:

@@ -1,28 +1,23 @@
-"""Near-duplicate landing pages by MinHash with banding (locality-sensitive hashing).
+"""Near-duplicate landing pages: every pair whose texts are similar enough.
 
 A page's text is the run of its letter-or-digit tokens (lower-cased HTML); its shingles
-are the distinct 5-token runs, hashed to 64 bits. The MinHash signature (``bands * rows``
-values from MLlib's ``MinHashLSH``, computed in the JVM) is cut into bands; pages that agree on a whole band become candidate pairs. With
-20 bands of 5 rows, a pair with Jaccard 0.9 is a candidate with probability above
-1 - 1e-7 and a pair at 0.5 with probability below 0.5. Candidates are then scored with
-their exact Jaccard index on the shingle sets and kept at or above ``threshold``.
-
-Pages never meet unless they share a band value, so the work grows with the number of
-pages and of similar pairs, not with all pairs.
+are the distinct 5-token runs, hashed to 64 bits. Pages with equal shingle sets are compared
+once, whatever the number of domains that serve them. Two sets of a Jaccard index of at least
+``threshold`` must share one of their rarest shingles: of ``n`` shingles, all but
+``threshold * n`` and one more. Only those shingles are joined, so no similar pair is missed
+and text that many pages have in common brings no pages together. The pairs found are
+scored with their exact Jaccard index.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF, MinHashLSH
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.operators.features.web import landing_pages
-from domainsignals.session import checkpointed
+from domainsignals.session import written
 
 SHINGLE = 5
-SEED = 7
 
 
 def page_shingles(web_crawl: DataFrame) -> DataFrame:
@@ -36,28 +31,36 @@ def page_shingles(web_crawl: DataFrame) -> DataFrame:
     return with_tokens.select("domain", F.array_distinct(runs).alias("shingles"))
 
 
-def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.9, bands: int = 20, rows: int = 5) -> DataFrame:
+def rarest_shingles(sets: DataFrame, threshold: float) -> DataFrame:
+    """``(page, size, shingle)``: the shingles through which a similar page must be found."""
+    each = sets.select("page", F.explode("shingles").alias("shingle"))
+    pages = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("pages"))
+    ranked = each.join(pages, "shingle").groupBy("page").agg(F.sort_array(F.collect_list(F.struct("pages", "shingle"))).alias("r"))
+    size = F.size("r")
+    enough = size - F.ceil(size * F.lit(threshold) - 1e-9).cast("int") + 1
+    return (ranked.select("page", size.alias("size"), F.explode(F.slice("r", F.lit(1), enough)).alias("s"))
+            .where("s.pages > 1").select("page", "size", "s.shingle"))
+
+
+def near_duplicate_pairs(shingles: DataFrame, threshold: float = 0.9) -> DataFrame:
     """``(domain_a, domain_b, similarity)`` with ``domain_a < domain_b`` and exact Jaccard
     ``similarity >= threshold``."""
-    # Shingle sets feed both the signatures and the exact scores; write them once to the
-    # shared checkpoint folder instead of tokenizing every page twice.
-    shingles = shingles.transform(checkpointed)
-    vectors = HashingTF(inputCol="shingles", outputCol="_v", numFeatures=1 << 30, binary=True).transform(shingles)
-    lsh = MinHashLSH(inputCol="_v", outputCol="_h", numHashTables=bands * rows, seed=SEED).fit(vectors)
-    hashed = lsh.transform(vectors)
-    sig = F.transform(F.col("_h"), lambda v: vector_to_array(v).getItem(0))
-    keys = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice(F.col("sig"), b * rows + 1, rows)).alias("bucket"))
-                     for b in range(bands)])
-    banded = hashed.select("domain", sig.alias("sig")).select("domain", F.explode(keys).alias("k")) \
-        .select("domain", "k.band", "k.bucket")
-    a = banded.select(F.col("domain").alias("domain_a"), "band", "bucket")
-    b = banded.select(F.col("domain").alias("domain_b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).where(F.col("domain_a") < F.col("domain_b")) \
-        .select("domain_a", "domain_b").distinct()
-    sa = shingles.select(F.col("domain").alias("domain_a"), F.col("shingles").alias("sa"))
-    sb = shingles.select(F.col("domain").alias("domain_b"), F.col("shingles").alias("sb"))
-    inter = F.size(F.array_intersect("sa", "sb"))
-    union = F.size(F.array_union("sa", "sb"))
-    return (candidates.join(sa, "domain_a").join(sb, "domain_b")
-            .select("domain_a", "domain_b", (inter / union).alias("similarity"))
-            .where(F.col("similarity") >= threshold))
+    ordered = shingles.select("domain", F.sort_array("shingles").alias("shingles"))
+    pages = written(ordered.withColumn("page", F.md5(F.col("shingles").cast("string"))), "pages")
+    sets = written(pages.select("page", "shingles").dropDuplicates(["page"]), "page-sets")
+    domains = pages.select("page", "domain")
+
+    rare = written(rarest_shingles(sets, threshold), "rare-shingles")
+    a, b = (rare.select("shingle", F.col("page").alias(f"page_{x}"), F.col("size").alias(f"size_{x}")) for x in "ab")
+    candidates = (a.join(b, "shingle").where("page_a < page_b")
+                  .where(F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * F.lit(threshold) - 1e-9)
+                  .select("page_a", "page_b").distinct())
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    similar = (candidates.join(sets.toDF("page_a", "set_a"), "page_a").join(sets.toDF("page_b", "set_b"), "page_b")
+               .select("page_a", "page_b", (common / (F.size("set_a") + F.size("set_b") - common)).alias("similarity"))
+               .where(F.col("similarity") >= threshold))
+
+    equal = sets.select(F.col("page").alias("page_a"), F.col("page").alias("page_b"), F.lit(1.0).alias("similarity"))
+    return (similar.union(equal).join(domains.toDF("page_a", "one"), "page_a").join(domains.toDF("page_b", "other"), "page_b")
+            .where((F.col("page_a") != F.col("page_b")) | (F.col("one") < F.col("other")))
+            .select(F.least("one", "other").alias("domain_a"), F.greatest("one", "other").alias("domain_b"), "similarity"))

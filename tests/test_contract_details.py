@@ -19,9 +19,10 @@ def one_column(spark, values, column):
 
 def test_numbers_are_plain_decimals_and_texts_stay(spark):
     bodies = ['{"result":0.0001}', '{"result":12345678.5}', '{"result":"1.0E-4"}', '{"result":-2.5e-7}', '{"result":3.2776}', '{"result":7}',
-              '{"result":1e21}']
+              '{"result":1e21}', r'{"result":[1.0e-4,"1.0E-4",{"a\"1E5":12345678.5,"b":null}]}', '{"result":"[1.0E-4]"}']
     assert one_column(spark, bodies, json.result_text) == [
-        "0.0001", "12345678.5", "1.0E-4", "-0.00000025", "3.2776", "7", "1000000000000000000000"]
+        "0.0001", "12345678.5", "1.0E-4", "-0.00000025", "3.2776", "7", "1000000000000000000000",
+        r'[0.0001,"1.0E-4",{"a\"1E5":12345678.5,"b":null}]', "[1.0E-4]"]
 
 
 def test_only_decimal_numbers_are_read(spark):

@@ -101,3 +101,14 @@ def test_near_duplicates_small(spark):
            for r in ND.near_duplicate_pairs(ND.page_shingles(crawl)).collect()]
     # a has 198 shingles, b 199 (its extra word); they share 197 of 200.
     assert got == [("a.test", "b.test", round(197 / 200, 6))]
+
+
+def test_near_duplicates_among_many_copies(spark):
+    # Shingle sets made up for the test: 60 copies of one page, a close edit, and pages that share a template.
+    template = list(range(1000, 1050))
+    sets = [(f"copy{i:02}.test", list(range(100))) for i in range(60)]
+    sets += [("edit.test", list(range(3, 103))), ("x.test", template + [1, 2]), ("y.test", template + list(range(2000, 2020)))]
+    got = {(r.domain_a, r.domain_b): r.similarity
+           for r in ND.near_duplicate_pairs(spark.createDataFrame(sets, "domain STRING, shingles ARRAY<BIGINT>")).collect()}
+    assert len(got) == 60 * 59 // 2 + 60
+    assert got["copy00.test", "copy59.test"] == 1.0 and abs(got["copy07.test", "edit.test"] - 97 / 103) < 1e-12
