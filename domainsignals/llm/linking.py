@@ -1,11 +1,13 @@
-"""Links similar items that share hash buckets, without pairing up whole buckets.
-
-Every item of a bucket is compared with the bucket's most central item, the one with the most
-company over all its buckets: the original in a group of edited copies. A bucket whose items
-are then still in different components gets ``LEADERS`` further leaders, another choice in each
-bucket, and all items outside a leader's component are compared with it. Two similar items
-share many buckets, so they meet as leader and member in one of them or are joined
-through a third. The comparisons grow with the rows of the buckets, never with their square.
+"""Links similar items that share hash buckets, without pairing up whole groups.
+
+Every item of a bucket is first compared with the bucket's most central item, the one with the
+most company over all its buckets: the original in a group of edited copies. What is then still
+apart is compared in rounds. In each, some items lead: they are compared with all items of their
+buckets that belong to other components, and have then met everyone and leave. The share of
+leaders grows ``GROWTH``-fold from a few in the largest bucket to all items, and a bucket is done
+when its items are one component. So a large group is joined by its first few leaders, and every
+pair of a bucket is in the end compared or in one component: the components are those that
+comparing all pairs would give.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 from domainsignals.operators.components import connected_components
 from domainsignals.session import written
 
-LEADERS = 4
+GROWTH = 8
+SLICE = 1000  # members of a bucket that one task compares with its leaders
 
 
 def jaccard(a: str, b: str):
@@ -53,12 +56,34 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
     links = written(similar(pairs, items, threshold), "links")
 
     component = connected_components(links).toDF("id", "component")
-    placed = written(shared.select("id", "bucket").join(component, "id", "left")
-                     .withColumn("component", F.coalesce("component", "id")), "placed")
-    others = [F.min(F.struct(F.xxhash64("id", "bucket", F.lit(k)), F.col("id").alias("leader"), F.col("component").alias("of")))
-              for k in range(LEADERS)]
-    more = (placed.groupBy("bucket").agg(F.array(*others).alias("leaders"), F.min("component").alias("lo"), F.max("component").alias("hi"))
-            .where("lo < hi").select("bucket", F.explode(F.array_distinct(F.transform("leaders", lambda x: F.struct(x["leader"], x["of"])))).alias("l"))
-            .select("bucket", "l.leader", "l.of"))
-    pairs = placed.join(written(more, "leaders"), "bucket").where("component != of").select(*pair).distinct()
-    return connected_components(links.union(written(similar(pairs, items, threshold), "links")))
+
+    largest, share = shared.agg(F.max("size")).first()[0] or 0, 1
+    while share * GROWTH ** 2 <= largest:
+        share *= GROWTH
+    apart = shared.select("id", "bucket", "size")
+    while share:
+        placed = written(apart.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
+        split = written(placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+                        .where("lo < hi").select("bucket"), "split")
+        if split.isEmpty():
+            break
+        # An item leads in all its buckets at once, so that a pair is compared once; small buckets need no rounds.
+        leads = (F.col("size") <= GROWTH) | (F.pmod(F.xxhash64("id", F.lit("leads")), F.lit(share)) == 0)
+        placed = placed.join(split, "bucket").withColumn("leads", leads)
+        pairs = written(led_pairs(placed).select(*pair).distinct(), "pairs")
+        found = written(similar(pairs, items, threshold), "links")
+        if not found.isEmpty():
+            component = connected_components(component.toDF("a", "b").union(found)).toDF("id", "component")
+        apart = placed.where(~F.col("leads")).select("id", "bucket", "size")
+        share //= GROWTH
+    return component.toDF("node", "component")
+
+
+def led_pairs(placed: DataFrame) -> DataFrame:
+    """``(id, leader)`` for each leader of a bucket and each item there from another component.
+    The members of a large bucket are dealt out in slices, and its leaders go to each of them."""
+    slices = F.ceil(F.col("size") / SLICE).cast("int")
+    leaders = placed.where("leads").select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
+                                           F.col("id").alias("leader"), F.col("component").alias("of"))
+    return (placed.withColumn("slice", F.pmod(F.hash("id"), slices)).join(leaders, ["bucket", "slice"])
+            .where("component != of and (not leads or id < leader)"))
