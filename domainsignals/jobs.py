@@ -523,8 +523,8 @@ def shared_ip_clusters(spark: SparkSession, base: str) -> DataFrame:
     return G.connected_components(edges).select(F.col("key").alias("domain"), "cluster_id", "size")
 
 
-def risk_propagation(spark: SparkSession, base: str, iterations: int = 5) -> DataFrame:
-    """Verdicts spread over the shared-address graph, one score per name."""
+def risk_propagation(spark: SparkSession, base: str, iterations: int | None = None) -> DataFrame:
+    """Verdicts spread over the shared-address graph until scores settle, one score per name."""
     t = Tables(spark, base)
     out = G.propagate_verdicts(G.address_edges(t.dns_records), G.verdict_labels(t.verdicts), iterations)
     return out.withColumnRenamed("key", "domain")

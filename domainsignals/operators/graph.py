@@ -17,6 +17,9 @@ from domainsignals.operators import components
 from domainsignals.operators.analytics import a_records
 from domainsignals.session import checkpointed
 
+TOLERANCE = 1e-6  # scores have settled when STEPS rounds change none by more
+STEPS = 5
+
 
 def address_edges(dns_records: DataFrame) -> DataFrame:
     """Distinct ``(key, ip)`` pairs of A records with a dotted-quad value."""
@@ -36,13 +39,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.join(sizes, "cluster_id").select("key", "cluster_id", "size")
 
 
-def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int = 5) -> DataFrame:
-    """Spread verdicts over shared addresses.
+def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int | None = None,
+                       tolerance: float = TOLERANCE) -> DataFrame:
+    """Spread verdicts over shared addresses until the scores have settled.
 
     ``labels`` is ``(key, label)`` with label 1.0 malicious or 0.0 benign. Every name starts
     from its label, or the mean label when it has none. Each round, an address scores the
     mean of its names, and an unlabelled name takes the mean of its addresses; labelled
-    names keep their label. Returns ``(key, labelled, label, score, shared_ips,
+    names keep their label. The rounds end when ``STEPS`` of them together change no address's
+    score by more than ``tolerance``, or after ``iterations`` if that is given. Names that no
+    verdict reaches keep the mean label. Returns ``(key, labelled, label, score, shared_ips,
     labelled_neighbours)`` where ``shared_ips`` counts its addresses used by another name
     and ``labelled_neighbours`` sums, over its addresses, the other labelled names there.
     """
@@ -50,13 +56,31 @@ def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int = 5)
     nodes = edges.select("key").distinct()
     prior = labels.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else float(prior)
-    state = (nodes.join(labels, "key", "left")
-             .select("key", "label", F.coalesce("label", F.lit(prior)).alias("score")).transform(checkpointed))
-    for _ in range(iterations):
-        ip_score = edges.join(state, "key").groupBy("ip").agg(F.avg("score").alias("s"))
-        spread = edges.join(ip_score, "ip").groupBy("key").agg(F.avg("s").alias("s"))
-        state = (state.join(spread, "key", "left")
-                 .select("key", "label", F.coalesce("label", "s", "score").alias("score")).transform(checkpointed))
+    state = nodes.join(labels, "key", "left").select("key", "label").transform(checkpointed)
+
+    # Labelled names add the same to their addresses in every round, so only the others' edges are walked.
+    placed = edges.join(state, "key")
+    free = placed.where("label is null").select("key", "ip").transform(checkpointed)
+    fixed = (placed.groupBy("ip").agg(F.coalesce(F.sum("label"), F.lit(0.0)).alias("sum"), F.count(F.lit(1)).alias("names"))
+             .join(free.select("ip").distinct(), "ip", "left_semi").transform(checkpointed))
+
+    def addresses(names: DataFrame) -> DataFrame:
+        others = free.join(names, "key").groupBy("ip").agg(F.sum("score").alias("others"))
+        return fixed.join(others, "ip").select("ip", ((F.col("sum") + F.col("others")) / F.col("names")).alias("s"))
+
+    def names(scores: DataFrame) -> DataFrame:
+        return free.join(scores, "ip").groupBy("key").agg(F.avg("s").alias("score"))
+
+    scores = addresses(free.select("key").distinct().withColumn("score", F.lit(prior))).transform(checkpointed)
+    done, change = 1, None
+    while (iterations is None or done < iterations) and (change is None or change > tolerance):
+        before, steps = scores, STEPS if iterations is None else min(STEPS, iterations - done)
+        for _ in range(steps):
+            scores = addresses(names(scores))
+        scores, done = scores.transform(checkpointed), done + steps
+        change = scores.join(before.toDF("ip", "before"), "ip").agg(F.max(F.abs(F.col("s") - F.col("before")))).first()[0] or 0.0
+    state = (state.join(names(scores), "key", "left")
+             .select("key", "label", F.coalesce("label", "score").alias("score")).transform(checkpointed))
     per_ip = edges.join(state, "key").groupBy("ip").agg(
         F.count(F.lit(1)).alias("names"), F.count("label").alias("labelled"))
     mine = (edges.join(per_ip, "ip").join(state.select("key", "label"), "key")

@@ -61,6 +61,14 @@ def test_propagation_keeps_labels_and_spreads(spark):
     assert got["u1.test"].labelled_neighbours == 1 and not got["u1.test"].labelled
 
 
+def test_propagation_settles_along_a_chain(spark):
+    # n0 is malicious, n9 benign, and neighbours share an address: settled scores fall evenly.
+    edges = spark.createDataFrame([(f"n{k + d}.test", str(k)) for k in range(9) for d in (0, 1)], "key STRING, ip STRING")
+    labels = spark.createDataFrame([("n0.test", 1.0), ("n9.test", 0.0)], "key STRING, label DOUBLE")
+    got = {r.key: r.score for r in G.propagate_verdicts(edges, labels).collect()}
+    assert all(abs(got[f"n{k}.test"] - (1 - k / 9)) < 1e-4 for k in range(10))
+
+
 def brute_pairs(spark, base, low):
     pages = ND.landing_pages(jobs.Tables(spark, base).web_crawl, F.col("domain")).where(
         (F.col("http_status") == 200) & F.col("html").isNotNull()).select("key", "html").collect()
