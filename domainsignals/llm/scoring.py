@@ -7,37 +7,33 @@ the cost of backing off. One traversal from left to right carries the state thro
 adds up. Known tokens give up a discount, and what they free is the probability of the class
 of unknown words.
 
-Every token and every run of tokens in the training texts counts. A run becomes an arc if it
-makes up at least ``KEEP_RUN`` of all tokens and its words at least ``KEEP_WORD`` each, so the
-automaton has at most ``1 / KEEP_RUN`` arcs per order whatever the size of the corpus, and can
-go to every task. The counts of single words stay distributed: documents are dealt by a hash
-of their id into blocks of about ``BLOCK_BYTES``, and a block receives the counts of just the
-words that it holds. A null text is the end token alone.
+Every token and every run of up to ``ORDER`` tokens in the training texts is in the model,
+which grows with the corpus and is never gathered in one place. Documents are dealt by a hash of
+their id into blocks of about ``BLOCK_BYTES``. A block counts its runs; the counts of runs that
+several blocks hold are added up and go back to those blocks, and each block builds the part of
+the automaton that its documents walk through. Runs are told apart by 64-bit hashes. A null text
+is the end token alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.functions.text import ascii_lower
-from domainsignals.llm.text import words
 from domainsignals.session import written
 
 ORDER = 3
-KEEP_WORD = 5e-5
-KEEP_RUN = 5e-6
 DISCOUNT = 0.75
 BLOCK_BYTES = 16_000_000
 END = ""  # no word is empty, so this stands for the end of a text, and for what precedes its start
-_BITS = 20  # at most 1 / KEEP_WORD words have a number
+_BITS = 24  # a block has fewer distinct words
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(text: str) -> list[bytes]:
@@ -45,102 +41,109 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().split(), END.encode()]
 
 
+class Runs:
+    """The distinct runs of 1 to ``ORDER`` tokens in some texts, by length.
+
+    ``ids``: hashes that are the same in every block; ``n``: occurrences in training texts;
+    ``before``: the place of the run without its last token among the shorter runs; ``last``: the
+    number of the last token.
+    """
+
+    def __init__(self, texts: pd.Series, train: np.ndarray):
+        place: dict[bytes, int] = {END.encode(): 0}
+        found = [np.array([0, *[place.setdefault(w, len(place)) for w in tokens_of(text)]], np.int32) for text in texts]
+        self.sizes = np.array([len(x) - 1 for x in found])
+        text, inside = np.concatenate(found), np.concatenate([np.arange(len(x), dtype=np.int32) for x in found])
+        del found
+        learn = np.repeat(np.asarray(train, bool), self.sizes + 1)
+        self.tokens = text[inside > 0]
+        words = np.empty(len(place), object)
+        words[:] = list(place)
+        self.ids = [pd.util.hash_array(words, categorize=False)]
+        del words, place
+        self.n = [np.bincount(text[learn & (inside > 0)], minlength=len(self.ids[0])).astype(np.int32)]
+        self.before, self.last = [np.zeros(len(self.ids[0]), np.int32)], [np.arange(len(self.ids[0]), dtype=np.int32)]
+        run = text  # of the run that ends at each token
+        for size in range(2, ORDER + 1):
+            ends = np.flatnonzero(inside >= size - 1)
+            keys, which = np.unique((run[ends - 1].astype(np.int64) << _BITS) | text[ends], return_inverse=True)
+            before, last = (keys >> _BITS).astype(np.int32), (keys & ((1 << _BITS) - 1)).astype(np.int32)
+            self.ids.append(self.ids[-1][before] * _STEP + self.ids[0][last])
+            self.n.append(np.bincount(which[learn[ends]], minlength=len(keys)).astype(np.int32))
+            self.before.append(before)
+            self.last.append(last)
+            if size < ORDER:
+                run = np.zeros(len(text), np.int32)
+                run[ends] = which
+
+    def tables(self) -> Iterator[pd.DataFrame]:
+        """One row for each run, by length; ``context`` is the run without its last token."""
+        for k, ids in enumerate(self.ids):
+            context = self.ids[k - 1][self.before[k]] if k else np.zeros_like(ids)
+            yield pd.DataFrame({"size": np.full(len(ids), k + 1, np.int8), "run": ids.view(np.int64), "context": context.view(np.int64),
+                                "n": self.n[k]}, copy=False)
+
+    def followed(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """How many tokens, and how many different ones, follow each run shorter than ``ORDER``."""
+        pairs = [(self.before[k], self.n[k], len(self.n[k - 1])) for k in range(1, ORDER)]
+        return ([np.bincount(b, n, size) for b, n, size in pairs], [np.bincount(b, n > 0, size) for b, n, size in pairs])
+
+
 class Automaton:
-    """Arrays of arcs and failure arcs over the numbered frequent words. State 0 knows nothing
-    of what came before; there a token has its own probability."""
-
-    def __init__(self, log_p: np.ndarray, counts: np.ndarray, runs: dict[tuple[int, ...], int]):
-        """``log_p`` and ``counts`` by word number; ``runs``: frequent runs of two words and more."""
-        following: dict[tuple[int, ...], list[tuple[int, int]]] = defaultdict(list)
-        for run, n in runs.items():
-            following[run[:-1]].append((run[-1], n))
-        states = {context: k for k, context in enumerate([(), *sorted(following, key=lambda c: (len(c), c))])}
-
-        def suffix(context: tuple[int, ...]) -> tuple[int, ...]:
-            while context not in states:
-                context = context[1:]
-            return context
-
-        known: dict[tuple[tuple[int, ...], int], float] = {}
-        self.fail, self.back = np.zeros(len(states), np.int64), np.zeros(len(states))
-
-        def shorter(context: tuple[int, ...], word: int) -> float:
-            """The probability of a word after a shorter context, through as many failure arcs as it takes."""
-            weight = 0.0
-            while context and (context, word) not in known:
-                weight += self.back[states[context]]
-                context = suffix(context[1:])
-            return 10 ** (weight + (known[context, word] if context else log_p[word]))
-
-        for context, state in states.items():
-            if not context:
-                continue
-            total = counts[context[0]] if len(context) == 1 else runs[context]
-            free = 1 - sum(n - DISCOUNT for _, n in following[context]) / total
-            below = suffix(context[1:])
-            self.fail[state], self.back[state] = states[below], math.log10(free)
-            for word, n in following[context]:
-                known[context, word] = math.log10((n - DISCOUNT) / total + free * shorter(below, word))
-        arcs = sorted(((states[c] << _BITS) | w, p, states[suffix((*c, w)[1 - ORDER:])]) for (c, w), p in known.items())
-        self.key = np.array([a[0] for a in arcs] or [-1], np.int64)
-        self.log_p, self.next = np.array([a[1] for a in arcs] or [0.0]), np.array([a[2] for a in arcs] or [0], np.int64)
-        self.alone = np.array([states[suffix((w,))] for w in range(len(counts))] + [0], np.int64)  # last: words without a number
-
-    def traverse(self, number: np.ndarray, log_p: np.ndarray, sizes: np.ndarray, start: int) -> np.ndarray:
-        """Log10 probability of each text. The texts lie one after another in ``number`` (-1: not a
-        frequent word) and ``log_p`` (of the token alone), and advance together."""
+    """Arrays of arcs and failure arcs. State 0 knows nothing of what came before; there a token has
+    its own probability. Every other state is a run shorter than ``ORDER``."""
+
+    def __init__(self, log_p: np.ndarray, runs: Runs, totals: list[np.ndarray], kinds: list[np.ndarray]):
+        """``log_p`` by word number; ``totals`` and ``kinds``: as ``Runs.followed`` gives them."""
+        self.alone = log_p
+        first = np.cumsum([1, *[len(n) for n in runs.n]])  # the state of the first run of each length
+        free = [np.where(t > 0, DISCOUNT * k / np.maximum(t, 1), 1.0) for t, k in zip(totals, kinds, strict=True)]
+        self.back = np.log10(np.concatenate([[1.0], *free]))
+        keys, weights, following = [], [], []
+        fail, shorter_p = [np.zeros(1 + len(log_p), np.int64)], 10.0 ** log_p
+        suffix = np.zeros(len(log_p), np.int64)  # state of each run without its first token
+        for k in range(1, ORDER):
+            before, last, n = runs.before[k].astype(np.int64), runs.last[k], runs.n[k]
+            # The run without its first token: that of its context, and the same last token.
+            if k == 1:
+                ending = last
+            else:
+                ending = np.searchsorted((runs.before[k - 1].astype(np.int64) << _BITS) | runs.last[k - 1], ((suffix[before] - first[k - 2]) << _BITS) | last)
+            p = np.maximum(n - DISCOUNT, 0) / np.maximum(totals[k - 1][before], 1) + free[k - 1][before] * shorter_p[ending]
+            known, suffix = n > 0, first[k - 1] + ending
+            keys.append((((first[k - 1] + before) << _BITS) | last)[known])
+            weights.append(np.log10(p[known]))
+            following.append((first[k] + np.arange(len(n)) if k < ORDER - 1 else suffix)[known])
+            if k < ORDER - 1:
+                fail.append(suffix)
+            shorter_p = p
+        self.fail = np.concatenate(fail)
+        self.key, self.log_p, self.next = (np.concatenate(x) for x in (keys, weights, following))
+
+    def traverse(self, number: np.ndarray, sizes: np.ndarray, start: int = 0) -> np.ndarray:
+        """Log10 probability of each text after the word ``start``. The texts lie one after another in
+        ``number`` and advance together."""
         begin = np.cumsum(sizes) - sizes
-        out, state = np.zeros(len(sizes)), np.full(len(sizes), self.alone[start])
+        out, state = np.zeros(len(sizes)), np.full(len(sizes), 1 + start)
         longest = np.argsort(-sizes, kind="stable")
         for at in range(sizes.max(initial=0)):
             longest = longest[:np.searchsorted(-sizes[longest], -at, side="left")]
             todo = longest
             while len(todo):
-                place, now = begin[todo] + at, state[todo]
-                word = number[place]
-                key = np.where(word < 0, -2, (now << _BITS) | word)
-                arc = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-                found, root = self.key[arc] == key, now == 0
-                out[todo] += np.where(found, self.log_p[arc], np.where(root, log_p[place], self.back[now]))
-                state[todo] = np.where(found, self.next[arc], np.where(root, self.alone[word], self.fail[now]))
+                word, now = number[begin[todo] + at], state[todo]
+                root, found = now == 0, np.zeros(len(todo), bool)
+                if len(self.key):
+                    key = (now << _BITS) | word
+                    arc = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+                    found = self.key[arc] == key
+                    out[todo[found]] += self.log_p[arc[found]]
+                    state[todo[found]] = self.next[arc[found]]
+                out[todo[~found]] += np.where(root, self.alone[word], self.back[now])[~found]
+                state[todo[~found]] = np.where(root, 1 + word, self.fail[now])[~found]
                 todo = todo[~(found | root)]
         return out
 
 
-def frequent_runs(texts: DataFrame, numbers: Broadcast, total: int, keep: float = KEEP_RUN) -> dict[tuple[int, ...], int]:
-    """Runs of two to ``ORDER`` tokens that are frequent enough. A run can only be frequent if the
-    runs it starts and ends with are, so each order counts just those."""
-    kept: dict[tuple[int, ...], int] = {}
-    for order in range(2, ORDER + 1):
-        shorter = numbers.value and texts.sparkSession.sparkContext.broadcast(
-            np.array(sorted(_packed(np.array(run)[:, None])[0] for run in kept if len(run) == order - 1), np.int64))
-
-        def count(frames: Iterator[pd.DataFrame], order: int = order, shorter: Broadcast = shorter) -> Iterator[pd.DataFrame]:
-            get, end = numbers.value.get, numbers.value[END.encode()]
-            for frame in frames:
-                text = np.concatenate([np.array([end, *[get(w, -1) for w in tokens_of(t)]], np.int64) for t in frame["text"]])
-                # A run does not go on after an end: that end is the next text's start.
-                window = np.stack([text[k:len(text) - order + 1 + k] for k in range(order)])
-                window = window[:, (window >= 0).all(axis=0) & (window[1:-1] != end).all(axis=0) & ((window[0] != end) | (window[1] != end))]
-                if order > 2:
-                    window = window[:, np.isin(_packed(window[:-1]), shorter.value) & np.isin(_packed(window[1:]), shorter.value)]
-                keys, n = np.unique(_packed(window), return_counts=True)
-                yield pd.DataFrame({"run": keys, "n": n})
-
-        found = texts.mapInPandas(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-        for row in found.where(F.col("n") >= max(2.0, keep * total)).collect():
-            kept[tuple((row["run"] >> _BITS * (order - 1 - k)) & ((1 << _BITS) - 1) for k in range(order))] = row["n"]
-    return kept
-
-
-def _packed(window: np.ndarray) -> np.ndarray:
-    """One integer for each column of word numbers."""
-    out = np.zeros(window.shape[1], np.int64)
-    for row in window:
-        out = (out << _BITS) | row
-    return out
-
-
 def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
           block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per document: its tokens, how many are known, and its log10 probability.
@@ -148,43 +151,52 @@ def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_c
     Learns from documents for which ``held_out`` is false. ``base_score`` is that of single tokens
     with add-one smoothing, for comparison.
     """
-    context = documents.sparkSession.sparkContext
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(ascii_lower(F.col(text_col)), F.lit("")).alias("text"),
                              F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(math.ceil(size / block_bytes) or 1)).cast("int"))
 
-    tokens = blocks.repartition("block").select("block", "held_out", F.explode(F.concat(words(F.col("text")), F.array(F.lit(END)))).alias("word"))
-    in_block = written(tokens.groupBy("block", "word").agg(F.count(F.when(~F.col("held_out"), 1)).alias("n")), "words")
-    counts = written(in_block.groupBy("word").agg(F.sum("n").alias("c")), "counts")
-    seen = counts.where("c > 0")
-    total, distinct, once, twice = (int(x or 0) for x in seen.agg(
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        docs = pd.concat(frames)
+        block, runs = docs["block"].iloc[0], Runs(docs["text"], ~docs["held_out"].to_numpy(bool))
+        del docs
+        for table in runs.tables():
+            for start in range(0, len(table), 100_000):
+                yield table.iloc[start:start + 100_000].assign(block=block)
+
+    in_block = blocks.groupBy("block").applyInPandas(count, "block int, size tinyint, run bigint, context bigint, n bigint")
+    counts = written(in_block.groupBy("run").agg(F.max("size").alias("size"), F.max("context").alias("context"), F.sum("n").alias("c"),
+                                                 F.collect_list("block").alias("blocks")), "runs")
+    total, distinct, once, twice = (int(x or 0) for x in counts.where("size = 1 and c > 0").agg(
         F.sum("c"), F.count(F.lit(1)), F.count(F.when(F.col("c") == 1, 1)), F.count(F.when(F.col("c") == 2, 1))).first())
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
     unknown = math.log10(discount * distinct / total) if total else 0.0
     alone = lambda c: np.where(c > 0, np.log10(np.maximum(c - discount, 0.01) / max(total, 1)), unknown)
 
-    frequent = seen.where((F.col("c") >= KEEP_WORD * total) | (F.col("word") == END)).orderBy(F.desc("c"), "word").collect()
-    numbers = context.broadcast({r["word"].encode(): k for k, r in enumerate(frequent)} or {END.encode(): 0})
-    often = np.array([r["c"] for r in frequent] or [0], np.int64)
-    model = context.broadcast(Automaton(alone(often), often, frequent_runs(texts.where(~F.col("held_out")), numbers, total)))
+    # What only one block holds, that block knows in full: the run's count and all that follows it.
+    followed = counts.where("size > 1 and c > 0").groupBy("context").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("kinds"))
+    shared = (counts.where(F.size("blocks") > 1).join(followed.withColumnRenamed("context", "run"), "run", "left")
+              .select(F.explode("blocks").alias("block"), "size", "run", "c", F.coalesce("total", F.lit(0)).alias("total"),
+                      F.coalesce("kinds", F.lit(0)).alias("kinds")))
 
     def add_up(docs: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        known_words = [w.encode() for w in table["word"]]
-        place = dict(zip(known_words, range(len(table)), strict=True))
-        c = table["c"].to_numpy()
-        number = np.array([numbers.value.get(w, -1) for w in known_words], np.int64)
-        base, own = np.log10(c + 1) - math.log10(total + distinct + 1), alone(c)
-        found = [np.array(list(map(place.__getitem__, tokens_of(text))), np.int64) for text in docs["text"]]
-        sizes = np.array([len(x) for x in found])
-        every, begin = np.concatenate(found), np.cumsum(sizes) - sizes
+        runs = Runs(docs["text"], ~docs["held_out"].to_numpy(bool))
+        totals, kinds = runs.followed()
+        for k, ids in enumerate(runs.ids):
+            rows, order = table[table["size"] == k + 1], np.argsort(ids)
+            at = order[np.searchsorted(ids, rows["run"].to_numpy(np.int64).view(np.uint64), sorter=order)]
+            runs.n[k] = runs.n[k].astype(np.int64)
+            runs.n[k][at] = rows["c"]
+            if k < ORDER - 1:
+                totals[k][at], kinds[k][at] = rows["total"], rows["kinds"]
+        c, every, sizes = runs.n[0], runs.tokens, runs.sizes
+        base, begin = np.log10(c + 1) - math.log10(total + distinct + 1), np.cumsum(sizes) - sizes
         return pd.DataFrame({
             "id": docs["id"], "held_out": docs["held_out"], "n_tokens": sizes, "n_known": np.add.reduceat((c[every] > 0).astype(np.int64), begin),
             "train_tokens": total, "base_score": np.add.reduceat(base[every], begin),
-            "score": model.value.traverse(number[every], own[every], sizes, numbers.value[END.encode()])})
+            "score": Automaton(alone(c), runs, totals, kinds).traverse(every, sizes)})
 
-    known = in_block.select("block", "word").join(counts, "word")
     kind = documents.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return (blocks.groupBy("block").cogroup(known.groupBy("block")).applyInPandas(add_up, schema)
+    return (blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(add_up, schema)
             .withColumnRenamed("id", id_col))

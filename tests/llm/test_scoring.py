@@ -5,10 +5,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from domainsignals.llm.scoring import Automaton, score
+from domainsignals.llm.scoring import Automaton, Runs, score
 
 TEXTS = [None, "", "The cat sat. The cat ran.", "the dog\tsat\x1fdown", "unknown words here", "A a A a a", "The cat sat on the mat"] + ["the cat sat on the mat"] * 20
 
@@ -33,16 +34,28 @@ def test_counts_and_base_score(spark):
 
 
 def test_probabilities_after_any_words_add_up_to_one():
-    counts = np.array([50, 30, 20])
-    runs = {(0, 1): 20, (1, 2): 15, (0, 1, 2): 12, (2, 2): 3}
-    alone = np.log10(counts / counts.sum())
-    model = Automaton(alone, counts, runs)
-    for before in ([0], [0, 1], [1, 2], [2, 2], [2, 0, 1]):
-        first = model.traverse(np.array(before), alone[before], np.array([len(before)]), 0)[0]
-        following = [model.traverse(np.array([*before, w]), alone[[*before, w]], np.array([len(before) + 1]), 0)[0] - first for w in range(3)]
+    runs = Runs(pd.Series(["a b c a b", "b c c a", "", "a b c"]), np.ones(4, bool))
+    alone = np.log10(runs.n[0] / runs.n[0].sum())
+    model = Automaton(alone, runs, *runs.followed())
+    for before in ([1], [1, 2], [2, 3], [3, 3], [3, 1, 2], [2, 1]):
+        first = model.traverse(np.array(before), np.array([len(before)]))[0]
+        following = [model.traverse(np.array([*before, w]), np.array([len(before) + 1]))[0] - first for w in range(4)]
         assert sum(10 ** x for x in following) == pytest.approx(1)
 
 
+def test_every_run_counts_however_rare(spark):
+    # Each pair of words occurs once among many others, and still makes its order likelier.
+    texts = [f"w{k} x{k} y{k}" for k in range(300)] + ["w7 x7 y7", "y7 w7 x8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = [{r.doc_id: r.score for r in score(docs, F.col("doc_id") >= 300, block_bytes=size).collect()} for size in (500, 10**6)]
+    assert scores[0] == pytest.approx(scores[1])  # however the documents are dealt
+    # By hand: all words but the end occur once among 1200 tokens, so single words are discounted by 0.9.
+    single, seen = 0.1 / 1200, 0.25
+    want = (seen / 300 + 0.75 * single) * (seen + 0.75 * (seen + 0.75 * single)) ** 2 * (seen + 0.75 * (seen + 0.75 * (300 - 0.9) / 1200))
+    assert scores[0][300] == pytest.approx(math.log10(want))
+    assert scores[0][300] > scores[0][301] + 3
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_known, r.train_tokens) for r in score(docs, F.lit(True)).collect()} == {(1, 0, 0), (2, 0, 0)}
