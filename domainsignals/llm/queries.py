@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domainsignals.llm import (decontaminate, language, line_dedup, near_duplicates, packing, quality, scoring, surrogates,
-                               tokens, warc)
+                               tokens, toxicity, warc)
 from domainsignals.session import new_run_dir
 from domainsignals.sources.tables import table_path
 
@@ -80,3 +80,11 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     documents = _documents(spark, base)
     profiles = language.learn_profiles(documents.where(~held_out))
     return language.predict(documents, profiles).withColumn("held_out", held_out)
+
+
+def toxic_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the labels is held out of learning."""
+    held_out = _fold(5) == 0
+    documents = _documents(spark, base)
+    model = toxicity.learn(documents, spark.read.parquet(table_path(base, "labels")).where(~held_out))
+    return toxicity.score(documents, model).withColumn("held_out", held_out)
