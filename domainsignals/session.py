@@ -65,6 +65,32 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one job, written below the shared folder.
+
+    ``keep`` writes a table and reads it back, as ``written`` does; ``drop`` deletes one once
+    nothing reads it any more. Only folders that this object made itself are ever deleted.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = new_run_dir(spark, job)
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{len(self._made)}"
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._made.append((table, path))
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table, path in self._made:
+            if any(table is t for t in tables):
+                hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
