@@ -26,7 +26,7 @@ from domainsignals.operators import verdicts as V
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.plans import model as M
-from domainsignals.plans.enrich import process_batch, recheck_born, run_enrichment, write_text
+from domainsignals.plans.enrich import backfill, process_batch, recheck_born, run_enrichment, write_text
 from domainsignals.plans.status_store import StatusStore
 from domainsignals.session import new_run_dir, path_exists, written
 from domainsignals.sources.feed import feed_domains
@@ -401,6 +401,13 @@ def status_log_compaction(spark: SparkSession, base: str) -> DataFrame:
     return store.compact()
 
 
+def backfill_from_empty_store(spark: SparkSession, base: str) -> DataFrame:
+    """Run the enrichment once per day of the feed, starting without any store; returns what each run found."""
+    t = Tables(spark, base)
+    run = new_run_dir(spark, "backfill")
+    return backfill(t.domain_feed, StatusStore(spark, f"{run}/status"), t.feature_responses, f"{run}/out")
+
+
 def recheck_born_domains(spark: SparkSession, base: str) -> DataFrame:
     """Look again at the domains the store holds as born, and mark those that are alive by now."""
     store = _seeded_store(spark, base, new_run_dir(spark, "recheck"))

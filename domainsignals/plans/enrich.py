@@ -6,8 +6,8 @@ in a stream) under a batch id:
 1. the status store is read afresh, restricted to batches before this one;
 2. the batch's distinct lines are anti-joined against it: these are the new domains;
 3. the answers for the new domains, recorded ones or those that a live lookup fetches now, are
-   written to ``<out>/responses/batch=<id>``; a batch that finds its answers complete there,
-   after a restart, uses them and asks nothing again;
+   written to ``<out>/responses/batch=<id>``; a batch that finds answers there, after a restart,
+   uses them and asks only for domains that were not asked about yet;
 4. model rows ``(domain, status, feature_keys, feature_values)`` are written to
    ``<out>/features/batch=<id>`` and read back, so that every sink below reads files
    instead of recomputing the join;
@@ -22,14 +22,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from domainsignals.catalog import CATALOG
 from domainsignals.functions import json as J
 from domainsignals.operators import lookups as L
+from domainsignals.operators.feed_stats import utc_day
 from domainsignals.plans.status_store import StatusStore
-from domainsignals.session import checkpointed, path_exists, written
+from domainsignals.session import checkpointed, list_dir, path_exists, written
 from domainsignals.sources.feed import feed_domains, read_feed
 from domainsignals.sources.schemas import DOMAIN_STATUS, FEATURE_RESPONSES
 
@@ -58,11 +59,21 @@ def read_text_rows(spark: SparkSession, path: str) -> DataFrame:
 
 def answers_kept(spark: SparkSession, new: DataFrame, responses: DataFrame | Callable[[DataFrame], DataFrame],
                  names: Sequence[str], path: str) -> DataFrame:
-    """The answers for ``new`` as written at ``path``, by this call unless an earlier one finished them."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        found = responses(new) if callable(responses) else L.latest_for(responses, names, new)
-        found.select(*FEATURE_RESPONSES.fieldNames()).write.mode("overwrite").parquet(path)
-    return spark.read.schema(FEATURE_RESPONSES).parquet(path)
+    """The answers for ``new``, kept below ``path``.
+
+    Each call that asks writes a folder ``ask=<k>`` there: its answers, and for every domain it asked about a row
+    without a feature. A later call, on the same feed or another, asks only about the domains that are missing.
+    """
+    asked = [f"{path}/{n}" for n in list_dir(spark, path) if n.startswith("ask=") and path_exists(spark, f"{path}/{n}/_SUCCESS")]
+    missing = new
+    if asked:
+        missing = written(new.join(spark.read.schema(FEATURE_RESPONSES).parquet(*asked), "domain", "left_anti"), "not-asked")
+    if not asked or not missing.isEmpty():
+        found = responses(missing) if callable(responses) else L.latest_for(responses, names, missing)
+        found = found.select(*FEATURE_RESPONSES.fieldNames()).unionByName(missing.select("domain"), allowMissingColumns=True)
+        asked.append(f"{path}/ask={len(asked)}")
+        found.write.mode("overwrite").parquet(asked[-1])
+    return spark.read.schema(FEATURE_RESPONSES).parquet(*asked).where(F.col("feature").isNotNull())
 
 
 def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: StatusStore,
@@ -81,13 +92,12 @@ def process_batch(spark: SparkSession, feed: DataFrame, batch_id: int, store: St
     if compact_every and batch_id > 0 and batch_id % compact_every == 0:
         store.compact(before=batch_id)
     # The batch's distinct domains are materialized once in the shared checkpoint folder,
-    # so the feed is read once. The store is first cut down to the documents of those
-    # domains (a semi-join whose small side adaptive execution can broadcast), so a
-    # micro-batch never shuffles the whole store.
+    # so the feed is read once. Of the store, only batches that may know one of them are read, cut
+    # down to these domains before the anti-join.
     received = F.max("received_at") if "received_at" in feed.columns else F.lit(None).cast("timestamp")
     seen = feed_domains(feed, received.alias("received_at")).transform(checkpointed)
     domains, stamp = seen.select("domain"), seen.agg(F.max("received_at")).first()[0]
-    known = store.known(before=batch_id).join(domains, "domain", "left_semi")
+    known = store.known_among(domains, before=batch_id)
     new = written(domains.join(known, "domain", "left_anti"), "new-domains")
     answers = answers_kept(spark, new, responses, names, f"{out_dir}/responses/batch={batch_id}")
     notify("responses", batch_id)
@@ -129,6 +139,26 @@ def recheck_born(store: StatusStore, responses: DataFrame) -> DataFrame:
     return checked
 
 
+def backfill(feed: DataFrame, store: StatusStore, responses: DataFrame, out_dir: str, names: Sequence[str] = CATALOG) -> DataFrame:
+    """Enrich a stored feed day by day, as if the job had run every day, and report each run.
+
+    A day's batch is numbered by its date, so a run that stopped is finished by running it again, and a
+    finished day that is run again rewrites what it wrote. The store may be empty or not exist. Returns
+    ``(day, new_domains, alive_domains, known_domains)``, the last one counting the store after the run.
+    """
+    day = utc_day(F.col("received_at"))
+    number = F.datediff("day", F.lit("1970-01-01").cast("date"))
+    days = feed.select(day.alias("day")).distinct().where("day IS NOT NULL").select("day", number.cast("long").alias("batch"))
+    for run in days.orderBy("day").collect():
+        process_batch(feed.sparkSession, feed.where(day == F.lit(run["day"])), run["batch"], store, responses, out_dir, names)
+    counts = store.documents().groupBy("batch").agg(F.count(F.when(F.col("step") == 0, 1)).alias("new"), F.count(F.when(F.col("step") == 1, 1)).alias("alive"),
+                                                   F.countDistinct("domain").alias("domains"))
+    known = F.coalesce(F.sum("domains").over(Window.orderBy("batch")), F.lit(0))  # one row per run
+    report = counts.join(days, "batch", "full").select("day", F.coalesce("new", F.lit(0)).alias("new_domains"), F.coalesce("alive", F.lit(0)).alias("alive_domains"),
+                                                       known.alias("known_domains"))
+    return report.where(F.col("day").isNotNull())
+
+
 def feature_rows_written(spark: SparkSession, out_dir: str) -> DataFrame:
     """All model rows written under ``out_dir`` by any batch."""
     path = f"{out_dir.rstrip('/')}/features"
@@ -141,12 +171,12 @@ def run_enrichment(spark: SparkSession, feed_path: str, status_root: str, respon
                    console_rows: int = 20) -> DataFrame:
     """Batch entry point: enrich every new domain of the feed at ``feed_path``.
 
-    ``status_root`` is the store; when it is empty and ``seed_status_path`` names a status
-    table, the store is seeded from it first. Without a ``batch_id`` the run is the store's next
+    ``status_root`` is the store, which may not exist yet; when ``seed_status_path`` names a status
+    table and no seed was finished so far, the store is seeded from it first. Without a ``batch_id`` the run is the store's next
     batch; name the id of a run that failed to do it again. Returns the model rows written.
     """
     store = StatusStore(spark, status_root)
-    if seed_status_path and not store.batches():
+    if seed_status_path and not store.seeded():
         store.seed(spark.read.schema(DOMAIN_STATUS).parquet(seed_status_path).select("domain", "status", "written_at"))
     feed = read_feed(spark, feed_path)
     responses = spark.read.schema(FEATURE_RESPONSES).parquet(responses_path)

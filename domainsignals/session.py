@@ -87,8 +87,7 @@ class Scratch:
     def drop(self, *tables: DataFrame) -> None:
         for table, path in self._made:
             if any(table is t for t in tables):
-                hpath = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-                hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+                delete(self.spark, path)
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
@@ -104,6 +103,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path``; empty when it does not exist."""
     if not path_exists(spark, path):

@@ -1,8 +1,9 @@
 """Unbounded first-seen detection and hourly counts of first sightings.
 
 ``first_seen_stream`` emits each never-known domain once, at its first occurrence. The set
-of seen domains is the output table itself (a Parquet log partitioned by batch id), read
-afresh below each batch id, so it survives restarts and nothing expires.
+of seen domains is the output table itself (a Parquet log partitioned by batch id), so it
+survives restarts and nothing expires. Bloom filters beside it (``<out_dir>_names``) tell which earlier
+batches may hold a name; a batch of names that no filter holds reads none of them.
 
 ``hourly_first_sightings`` then reads that log as a second stream and counts first
 sightings per event-time hour of ``seen_at``, with a three-day watermark so that lines
@@ -14,6 +15,7 @@ count of a window is its value in the latest batch that updated it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +25,13 @@ from pyspark.sql.streaming import StreamingQuery
 from domainsignals.operators import lookups as L
 from domainsignals.operators.feed_stats import utc_day
 from domainsignals.operators.novelty import first_occurrences
-from domainsignals.session import path_exists, written
+from domainsignals.plans.name_filters import NameFilters
+from domainsignals.session import list_dir, path_exists, written
 from domainsignals.sources.feed import read_feed_stream
 
 FIRST_SEEN_SCHEMA = ("domain STRING, first_line_id BIGINT, first_received_at TIMESTAMP, first_seen_at TIMESTAMP, "
                      "first_feed STRING, batch BIGINT")
+KNOWN_BEFORE = -1  # stands for the store's domains among the batches of the filters
 HOURLY_SCHEMA = "window_start TIMESTAMP, new_domains BIGINT, batch BIGINT"
 
 
@@ -37,26 +41,35 @@ def _read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 def start_first_seen(spark: SparkSession, feed_dir: str, known: DataFrame, out_dir: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
-                     then: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
+                     then: Callable[[DataFrame, int, dt.datetime | None], None] | None = None) -> StreamingQuery:
     """Append each batch's never-seen domains to ``<out_dir>/batch=<id>``.
 
     ``known`` holds the domains of the status store before the stream began. ``then`` is called with
-    each batch's rows, read back, and its id; a replayed batch calls it again.
+    each batch's rows, read back, its id and its latest ``received_at``; a replayed batch calls it again.
     """
     out_dir = out_dir.rstrip("/")
+    names = NameFilters(spark, f"{out_dir}_names")
     feed = read_feed_stream(spark, feed_dir, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both histories are cut down to the batch's domains before the anti-joins, so that a
-        # micro-batch does not shuffle everything that was ever seen.
         firsts = written(first_occurrences(batch), "first-occurrences")
-        seen = known
-        if path_exists(spark, out_dir):
-            seen = seen.union(_read_log(spark, out_dir, FIRST_SEEN_SCHEMA).where(F.col("batch") < batch_id).select("domain"))
-        seen = seen.join(firsts, "domain", "left_semi")
-        firsts.join(seen, "domain", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+        if not path_exists(spark, f"{out_dir}_names"):
+            names.add(known, KNOWN_BEFORE)
+        earlier = [int(n[6:]) for n in list_dir(spark, out_dir) if n.startswith("batch=")]
+        held = names.may_hold(firsts, [KNOWN_BEFORE, *[b for b in earlier if b < batch_id]])
+        # The histories are cut down to the batch's domains before the anti-join, so that a
+        # micro-batch does not shuffle them whole.
+        seen = [known] if KNOWN_BEFORE in held else []
+        if set(held) - {KNOWN_BEFORE}:
+            seen.append(_read_log(spark, out_dir, FIRST_SEEN_SCHEMA).where(F.col("batch").isin(held)).select("domain"))
+        new = firsts
+        for history in seen:
+            new = new.join(history.join(firsts, "domain", "left_semi"), "domain", "left_anti")
+        new = written(new, "first-seen")
+        names.add(new, batch_id)
+        new.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
         if then:
-            then(_read_log(spark, out_dir, FIRST_SEEN_SCHEMA).where(F.col("batch") == batch_id), batch_id)
+            then(new, batch_id, batch.agg(F.max("received_at")).first()[0])
 
     return (feed.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
@@ -101,7 +114,7 @@ def start_alive_by_feed(spark: SparkSession, feed_dir: str, known: DataFrame, re
     """
     out_dir = out_dir.rstrip("/")
 
-    def count(firsts: DataFrame, batch_id: int) -> None:
+    def count(firsts: DataFrame, batch_id: int, latest: dt.datetime | None) -> None:
         alive = L.alive_domains(firsts, responses)
         (firsts.where(F.col("first_seen_at").isNotNull()).join(alive, "domain", "left_semi")
          .groupBy(utc_day(F.col("first_seen_at")).alias("day"), F.col("first_feed").alias("feed"))
