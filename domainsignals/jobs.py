@@ -15,7 +15,7 @@ from domainsignals.catalog import CATALOG, catalog_frame
 from domainsignals.functions import json as J
 from domainsignals.operators import analytics as A
 from domainsignals.operators import approx as AP
-from domainsignals.operators import dossier, drift
+from domainsignals.operators import dossier, drift, idn
 from domainsignals.operators import feed_stats as FS
 from domainsignals.operators import fetch as F_
 from domainsignals.operators import graph as G
@@ -26,6 +26,7 @@ from domainsignals.operators import verdicts as V
 from domainsignals.operators.features import native as NF
 from domainsignals.operators.features.network import DEFAULT_AS_OF
 from domainsignals.plans import model as M
+from domainsignals.plans.address_churn import AddressSummaries
 from domainsignals.plans.enrich import backfill, process_batch, recheck_born, run_enrichment, write_text
 from domainsignals.plans.status_store import StatusStore
 from domainsignals.session import new_run_dir, path_exists, written
@@ -440,6 +441,18 @@ def feed_line_validation(spark: SparkSession, base: str) -> DataFrame:
         else spark.createDataFrame([], checked.schema)
 
 
+def idn_decoded_names(spark: SparkSession, base: str) -> DataFrame:
+    """Internationalised feed lines as a reader sees them, and whether a label mixes scripts."""
+    return idn.decoded_names(feed_domains(Tables(spark, base).domain_feed))
+
+
+def address_churn_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per name and day, about how many addresses it used in the last 30 days, from stored daily summaries."""
+    summaries = AddressSummaries(spark, f"{new_run_dir(spark, 'address_churn')}/summaries")
+    summaries.add(Tables(spark, base).dns_records)
+    return summaries.addresses()
+
+
 # --- providers ----------------------------------------------------------------------------
 
 def fetch_feature_responses(spark: SparkSession, base: str, template: str = L.DEFAULT_TEMPLATE,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions.text import (ascii_lower, code_point_length, count_consonants, count_vowels,
                                           labels, shannon_entropy)
+from domainsignals.operators.patterns import contained, smallest_distance
 from domainsignals.operators.reference import ReferenceLists
+from domainsignals.session import written
 
 
 def idnhattack(domain: Column) -> Column:
@@ -75,14 +77,30 @@ def registered_domains(domains: DataFrame, lists) -> DataFrame:
     )
 
 
+def impersonated(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
+    """``(domain, brand)`` for each brand that a name mentions without belonging to it; for brand lists of any
+    length. ``reg`` is read twice; pass a written table."""
+    hits = contained(reg.select(F.col("domain").alias("id"), F.col("low").alias("text")), lists.brand_table().select(F.col("brand").alias("pattern")))
+    owners = hits.select(F.col("id").alias("domain"), F.col("pattern").alias("brand")).join(lists.brand_table(), "brand")
+    own = F.coalesce(F.array_contains("officials", F.col("reg_domain")), F.lit(False))
+    return owners.join(reg.select("domain", "reg_domain"), "domain").where(~own).select("domain", "brand")
+
+
 def with_name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
-    """Add ``strcomparison, subdomains, phishingbrands, tldprice`` to ``registered_domains``
-    rows (which already carry ``ddns``)."""
+    """Add ``strcomparison, subdomains, phishingbrands`` to ``registered_domains`` rows (which
+    already carry ``ddns``)."""
     table = lists.brands
+    if table is None:
+        reg = written(reg, "split-names")
+        close = smallest_distance(reg, lists.brand_table().select(F.col("brand").alias("pattern")))
+        mentions = impersonated(reg, lists).select("domain").distinct().withColumn("mention", F.lit(True))
+        reg = reg.join(close, "label", "left").join(mentions, "domain", "left")
     low = F.col("low")
     reg_col = F.col("reg_domain")
     label = F.col("label")
-    if table:
+    if table is None:
+        strcomp, phish = F.col("distance"), F.coalesce("mention", F.lit(False))
+    elif table:
         brand_arr = F.array(*[F.lit(b) for b, _ in table])
         brand_structs = F.array(*[F.struct(F.lit(b).alias("brand"),
                                            F.array(*[F.lit(o) for o in offs]).alias("officials"))
@@ -94,8 +112,11 @@ def with_name_features(reg: DataFrame, lists: ReferenceLists) -> DataFrame:
         strcomp = F.lit(None).cast("int")
         phish = F.lit(False)
     subdomains = F.when(reg_col.isNotNull(), F.size(labels(low)) - F.size(labels(reg_col)))
-    named = reg.select("*", strcomp.cast("int").alias("strcomparison"),
-                       subdomains.cast("int").alias("subdomains"),
-                       F.when(phish, 1).otherwise(0).cast("int").alias("phishingbrands"),
-                       F.substring_index(low, ".", -1).alias("tld"))
-    return named.join(lists.price_table(), "tld", "left").drop("tld")
+    return reg.select("*", strcomp.cast("int").alias("strcomparison"),
+                      subdomains.cast("int").alias("subdomains"),
+                      F.when(phish, 1).otherwise(0).cast("int").alias("phishingbrands")).drop("distance", "mention")
+
+
+def with_price(names: DataFrame, lists: ReferenceLists) -> DataFrame:
+    """Add ``tldprice`` to rows with a lower-cased name ``low``."""
+    return names.withColumn("tld", F.substring_index("low", ".", -1)).join(lists.price_table(), "tld", "left").drop("tld")

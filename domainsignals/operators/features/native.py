@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.catalog import CATALOG
+from domainsignals.functions.text import ascii_lower
 from domainsignals.operators.features import names as N
 from domainsignals.operators.features import network as D
 from domainsignals.operators.features import web as W
 from domainsignals.operators.reference import ReferenceLists
+from domainsignals.session import written
 
 # Output type of each native feature.
 FEATURE_TYPES = {
@@ -25,9 +27,12 @@ FEATURE_TYPES = {
 }
 
 _LEXICAL = {"idnhattack", "entropy", "vowels", "consonants", "length"}
-_NAME = {"ddns", "strcomparison", "subdomains", "phishingbrands", "tldprice"}
+_NAME = {"strcomparison", "subdomains", "phishingbrands"}
 _DNS = {"numberips", "dnsttl", "numbercountries", "tor"}
 _WEB = {"favicon", "webshell", "fw", "hsts", "iframe", "sfh", "formmail", "msltags"}
+_HTML = _WEB - {"fw", "hsts"}
+# These depend on where a name's public suffix ends.
+_SPLIT = _NAME | {"ddns", "domainage", "favicon", "sfh", "msltags"}
 
 
 @dataclass
@@ -51,8 +56,8 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
                     as_of: _dt.date = D.DEFAULT_AS_OF) -> DataFrame:
     """``domain`` plus one typed column per wanted feature, in the order asked.
 
-    Only the evidence the wanted features need is read. Name-level features come from one
-    projection over the suffix split; registrations join on the registered domain, DNS and
+    ``domains`` has each name once. Only the evidence the wanted features need is read, and names are
+    split at their public suffix only if one of them asks for it; registrations join on the registered domain, DNS and
     crawl aggregates on the lower-cased name.
     """
     wanted = list(wanted)
@@ -60,10 +65,15 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
     lists = ReferenceLists(ev.watch_lists, ev.brands, ev.tld_prices)
     if need <= _LEXICAL:
         return N.lexical(domains.select("domain")).select("domain", *[F.col(n).cast(FEATURE_TYPES[n]) for n in wanted])
-    reg = N.registered_domains(domains.select("domain"), lists)
+    if need & _SPLIT:
+        reg = N.registered_domains(domains.select("domain"), lists)
+    else:
+        reg = domains.select("domain", ascii_lower(F.col("domain")).alias("low"), F.lit(None).cast("string").alias("reg_domain"))
     base = reg.select("*", *[c.alias(n) for n, c in N.lexical_columns(F.col("domain")).items()])
     if need & _NAME:
         base = N.with_name_features(base, lists)
+    if "tldprice" in need:
+        base = N.with_price(base, lists)
     if "domainage" in need:
         created = D.latest_created(ev.registrations)
         base = base.join(created, "reg_domain", "left").withColumn(
@@ -72,9 +82,13 @@ def native_features(domains: DataFrame, ev: Evidence, wanted: Iterable[str] = CA
         dns = D.dns_features(ev.dns_records, ev.ip_geo, lists)
         base = base.join(dns, base["low"] == dns["key"], "left").drop("key")
     if need & _WEB:
-        pages = W.landing_pages(ev.web_crawl)
-        base = W.with_web_features(base.join(pages, base["low"] == pages["key"], "left"), F.col("reg_domain"),
-                                   lists.entries("shell") if "webshell" in need else [])
+        pages = W.landing_pages(ev.web_crawl, with_html=bool(need & _HTML))
+        shells = lists.entries("shell") if "webshell" in need else []
+        if shells is None:
+            pages = written(pages, "landing-pages")
+            pages = pages.join(W.pages_with_shells(pages, lists.table("shell", "pattern")), "key", "left")
+            shells = F.coalesce("has_shell", F.lit(False))
+        base = W.with_web_features(base.join(pages, base["low"] == pages["key"], "left"), F.col("reg_domain"), shells)
     cols = {
         "numberips": F.coalesce(F.col("numberips"), F.lit(0)) if "numberips" in need else None,
         "numbercountries": F.coalesce(F.col("numbercountries"), F.lit(0)) if "numbercountries" in need else None,

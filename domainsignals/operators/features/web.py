@@ -12,33 +12,43 @@ from pyspark.sql import functions as F
 
 from domainsignals.functions import html as H
 from domainsignals.functions.text import ascii_lower
+from domainsignals.operators.patterns import contained
 
 
-def landing_pages(web_crawl: DataFrame, key: Column | None = None) -> DataFrame:
+def landing_pages(web_crawl: DataFrame, key: Column | None = None, with_html: bool = True) -> DataFrame:
     """Per crawled name (``key``, lower-cased by default): the landing row and redirect count.
 
-    Columns ``key, hop, hop_id, url, http_status, sts_header, html, hops, fw``.
+    Columns ``key, hop, hop_id, url, http_status, sts_header, html, hops, fw``. Without ``with_html`` the page
+    is neither read nor shuffled, and ``html`` is null.
     """
     key = ascii_lower(F.col("domain")) if key is None else key
-    landing = F.max(F.struct("hop", "hop_id", "url", "http_status", "sts_header", "html")).alias("l")
+    html = F.col("html") if with_html else F.lit(None).cast("string").alias("html")
+    landing = F.max(F.struct("hop", "hop_id", "url", "http_status", "sts_header", html)).alias("l")
     return (web_crawl.groupBy(key.alias("key"))
             .agg(landing, F.count(F.lit(1)).alias("hops"),
                  F.sum(F.when(F.col("http_status").between(300, 399), 1).otherwise(0)).cast("bigint").alias("fw"))
             .select("key", "l.*", "hops", "fw"))
 
 
+def pages_with_shells(pages: DataFrame, signatures: DataFrame) -> DataFrame:
+    """``(key, has_shell)`` for landing pages that contain one of any number of ``signatures`` ``(pattern)``."""
+    found = contained(pages.select(F.col("key").alias("id"), H.page_text(F.col("html")).alias("text")), signatures)
+    return found.select(F.col("id").alias("key")).distinct().withColumn("has_shell", F.lit(True))
+
+
 def _positive_max_age(header: Column) -> Column:
     directives = F.split(F.lower(header), ";", -1)
     found = F.exists(directives, lambda d: d.rlike(r"^\s*max-age\s*=\s*0*[1-9][0-9]*\s*$"))
     return F.when(header.isNull(), F.lit(False)).otherwise(found)
 
 
-def with_web_features(rows: DataFrame, reg_domain: Column, signatures: list[str]) -> DataFrame:
+def with_web_features(rows: DataFrame, reg_domain: Column, signatures: list[str] | Column) -> DataFrame:
     """Add ``favicon, webshell, fw, hsts, iframe, sfh, formmail, msltags`` to rows that carry
     a (left-joined) ``landing_pages`` row and the name's ``reg_domain``.
 
     With no crawl row every feature is NULL; with a NULL landing HTML the HTML features
-    are NULL while ``fw`` and ``hsts`` still count.
+    are NULL while ``fw`` and ``hsts`` still count. ``signatures`` are those of web shells, or a column that
+    says whether the page has one.
     """
     crawled = F.col("hops").isNotNull()
     text = H.page_text(F.col("html"))
@@ -60,14 +70,16 @@ def with_web_features(rows: DataFrame, reg_domain: Column, signatures: list[str]
     sfh = F.exists(forms, lambda t: F.coalesce(
         action(t).rlike(r"^\s*$") | (action(t) == "about:blank") | ext(action(t)), F.lit(False)))
     formmail = F.exists(forms, lambda t: F.coalesce(action(t).rlike(r"^\s*mailto:"), F.lit(False)))
-    urls = F.concat(
-        F.transform(F.filter(metas, lambda t: H.has_attr(t, "content")), lambda t: H.attr_value(t, "content")),
-        F.transform(F.filter(scripts, lambda t: H.has_attr(t, "src")), lambda t: H.attr_value(t, "src")),
-        F.transform(F.filter(links, lambda t: H.has_attr(t, "href")), lambda t: H.attr_value(t, "href")))
+    def values(tags, name):
+        return F.flatten(F.transform(tags, lambda t: F.transform(H.attrs(t, (name,)), lambda a: a.getField("url"))))
+
+    urls = F.concat(values(metas, "content"), values(scripts, "src"), values(links, "href"))
     n_urls = F.size(F.col("_urls"))
     n_ext = F.size(F.filter(F.col("_urls"), lambda u: ext(u)))
     msltags = F.when(n_urls > 0, n_ext / n_urls).otherwise(F.lit(0.0))
-    if signatures:
+    if isinstance(signatures, Column):
+        shell = signatures
+    elif signatures:
         shell = F.exists(F.array(*[F.lit(s) for s in signatures]), lambda s: F.col("text").contains(s))
     else:
         shell = F.lit(False)
