@@ -195,5 +195,5 @@ def _leaks_of_block(texts: DataFrame, items: Items, limit: float, threshold: flo
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    found = leaks(documents, benchmark, id_col=id_col, **settings).select(F.col(id_col).alias("_leak")).distinct()
-    return documents.join(found, documents[id_col] == F.col("_leak"), "left_anti")
+    found = leaks(documents, benchmark, id_col=id_col, **settings).select(id_col).distinct()
+    return documents.join(found, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

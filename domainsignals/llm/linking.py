@@ -8,6 +8,10 @@ leaders grows ``GROWTH``-fold from a few in the largest bucket to all items, and
 when its items are one component. So a large group is joined by its first few leaders, and every
 pair of a bucket is in the end compared or in one component: the components are those that
 comparing all pairs would give.
+
+Heavily edited copies share buckets with their whole group and yet belong to nobody. They are told by the elements
+that no other item has: two items can't have more in common than either shares with anyone. Items that fall short of the
+threshold by this count leave before the rounds, and a pair that does is never formed.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.operators.components import connected_components
-from domainsignals.session import written
+from domainsignals.session import Scratch
 
 GROWTH = 8
 SLICE = 1000  # members of a bucket that one task compares with its leaders
@@ -44,46 +48,68 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
     sets to compare; it is asked once, for the items that share a bucket.
     """
     pair = (F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    scratch = Scratch(members.sparkSession, "linking")
     members = members.repartition("bucket")
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = written(members.join(sizes, "bucket"), "members")
-    company = written(shared.groupBy("id").agg(F.sum("size").alias("company")), "company")
-    items = written(items_of(company.select("id")), "items")
-
-    central = (shared.select("id", "bucket").join(company, "id")
-               .groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("leader")))
-    pairs = shared.join(written(central, "leaders"), "bucket").where("id != leader").select(*pair).distinct()
-    links = written(similar(pairs, items, threshold), "links")
+    shared = scratch.keep(members.join(sizes, "bucket"))
+    company = scratch.keep(shared.groupBy("id").agg(F.sum("size").alias("company")))
+    items = scratch.keep(items_of(company.select("id")))
 
+    central = scratch.keep(shared.select("id", "bucket").join(company, "id")
+                           .groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("leader")))
+    links = scratch.keep(similar(shared.join(central, "bucket").where("id != leader").select(*pair).distinct(), items, threshold))
     component = connected_components(links).toDF("id", "component")
-
-    largest, share = shared.agg(F.max("size")).first()[0] or 0, 1
+    scratch.drop(company, central, links)
+
+    placed, split = still_apart(shared.select("id", "bucket", "size"), component, scratch)
+    if split is None:
+        return component.toDF("node", "component")
+    apart = placed.join(split, "bucket")
+    apart = scratch.keep(apart.join(common_elements(items.join(apart.select("id"), "id", "left_semi")), "id")
+                         .where(F.col("common") >= threshold * F.col("n")).drop("component"))
+    scratch.drop(shared, placed, split)
+    largest, share = apart.agg(F.max("size")).first()[0] or 0, 1
     while share * GROWTH ** 2 <= largest:
         share *= GROWTH
-    apart = shared.select("id", "bucket", "size")
     while share:
-        placed = written(apart.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")), "placed")
-        split = written(placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-                        .where("lo < hi").select("bucket"), "split")
-        if split.isEmpty():
+        placed, split = still_apart(apart, component, scratch)
+        if split is None:
             break
         # An item leads in all its buckets at once, so that a pair is compared once; small buckets need no rounds.
         leads = (F.col("size") <= GROWTH) | (F.pmod(F.xxhash64("id", F.lit("leads")), F.lit(share)) == 0)
-        placed = placed.join(split, "bucket").withColumn("leads", leads)
-        pairs = written(led_pairs(placed).select(*pair).distinct(), "pairs")
-        found = written(similar(pairs, items, threshold), "links")
+        current = placed.join(split, "bucket").withColumn("leads", leads)
+        found = scratch.keep(similar(led_pairs(current, threshold).select(*pair).distinct(), items, threshold))
         if not found.isEmpty():
             component = connected_components(component.toDF("a", "b").union(found)).toDF("id", "component")
-        apart = placed.where(~F.col("leads")).select("id", "bucket", "size")
+        done, apart = apart, scratch.keep(current.where(~F.col("leads")).drop("leads", "component"))
+        scratch.drop(done, placed, split, found)
         share //= GROWTH
     return component.toDF("node", "component")
 
 
-def led_pairs(placed: DataFrame) -> DataFrame:
-    """``(id, leader)`` for each leader of a bucket and each item there from another component.
+def still_apart(rows: DataFrame, component: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` with their ``component``, and the buckets that hold several; None if there are none."""
+    placed = scratch.keep(rows.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    split = scratch.keep(placed.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("bucket"))
+    return placed, None if split.isEmpty() else split
+
+
+def common_elements(items: DataFrame) -> DataFrame:
+    """``(id, n, common)``: elements of each item, and those of them that another item has too."""
+    alone = (items.select("id", F.explode("items").alias("element")).groupBy("element").agg(F.count(F.lit(1)).alias("times"), F.min("id").alias("id"))
+             .where("times = 1").groupBy("id").agg(F.count(F.lit(1)).alias("alone")))
+    n = F.size("items")
+    return items.join(alone, "id", "left").select("id", n.alias("n"), (n - F.coalesce("alone", F.lit(0))).alias("common"))
+
+
+def led_pairs(placed: DataFrame, threshold: float) -> DataFrame:
+    """``(id, leader)`` for each leader of a bucket and each item there from another component that it can resemble.
     The members of a large bucket are dealt out in slices, and its leaders go to each of them."""
     slices = F.ceil(F.col("size") / SLICE).cast("int")
     leaders = placed.where("leads").select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                                           F.col("id").alias("leader"), F.col("component").alias("of"))
+                                           F.col("id").alias("leader"), F.col("component").alias("of"),
+                                           F.col("n").alias("leader_n"), F.col("common").alias("leader_common"))
+    most = F.least("common", "leader_common")
     return (placed.withColumn("slice", F.pmod(F.hash("id"), slices)).join(leaders, ["bucket", "slice"])
-            .where("component != of and (not leads or id < leader)"))
+            .where("component != of and (not leads or id < leader)")
+            .where(most >= threshold * (F.col("n") + F.col("leader_n") - most)))

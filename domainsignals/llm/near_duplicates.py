@@ -123,7 +123,12 @@ def shingle_sets(documents: DataFrame, id_col: str, text_col: str, ids: DataFram
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **settings) -> DataFrame:
-    """One document of each group, the one with the smallest id, with all its columns."""
+    """One document of each group, the one with the smallest id, with all its columns. Of rows that repeat
+    this id, one stays. A null id belongs to no group; such rows stay."""
     groups = near_duplicate_groups(documents, id_col, text_col, **settings)
-    others = groups.where(F.col(id_col) != F.col("group_id")).select(F.col(id_col).alias("_dropped"))
-    return documents.join(others, documents[id_col] == F.col("_dropped"), "left_anti")
+    others = groups.where(F.col(id_col) != F.col("group_id")).select(id_col).distinct()
+    kept = documents.join(others, id_col, "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    repeated = documents.groupBy(id_col).agg(F.count(F.lit(1)).alias("times")).where(F.col(id_col).isNotNull() & (F.col("times") > 1)).select(id_col)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").unionByName(kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col])).select(kept.columns)

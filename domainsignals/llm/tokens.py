@@ -22,6 +22,7 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # How byte-level BPE vocabularies of this family split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -48,6 +49,17 @@ def encoder(path: str) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
+# The fast encoder's pattern matcher runs out of stack on longer runs of white space.
+LONG_SPACE = 10_000
+_LONG_SPACE = regex.compile(rf"\s{{{LONG_SPACE}}}")
+
+
+@cache
+def patient_encoder(path: str) -> Tokenizer:
+    """The same vocabulary in the tokenizers library, from the JSON file beside the rank file."""
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
 _SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 
@@ -62,6 +74,8 @@ def parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 def encode(text: str | None, path: str) -> np.ndarray:
     """Token ids of a whole text; null is empty."""
+    if text and len(text) >= LONG_SPACE and _LONG_SPACE.search(text):
+        return np.array(patient_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)
     one = encoder(path)
     return np.concatenate([one(part) for part in parts(text or "")])
 
@@ -85,7 +99,7 @@ def count_tokens(documents: DataFrame, vocabulary: str | None = None, limit: int
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in groups(batches, 1):
-            tokens = [sum(len(encoder(path)(part)) for part in parts(text or "")) for text in batch.column(1).to_pylist()]
+            tokens = [len(encode(text, path)) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64()), pa.array(tokens, pa.int64())],
                 names=["id", "n_bytes", "n_tokens"])

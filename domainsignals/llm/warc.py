@@ -43,7 +43,9 @@ def write_archive(pages: DataFrame, folder: str, id_col: str = "page_id", url_co
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     page = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(url_col, F.lit("")), r"\s", "%20").alias("url"),
                         payload.alias("payload"), base32_sha1(payload).alias("digest"))
-    first = page.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"))
+    # Only payloads that occur again are looked up, so that pages need no shuffle while those are few.
+    first = (page.where(F.octet_length("payload") >= revisit_bytes).groupBy("digest")
+             .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1").drop("times"))
     page = page.join(written(first, "payloads"), "digest", "left")
     revisit = F.coalesce((F.col("id") != F.col("first")) & (F.octet_length("payload") >= revisit_bytes), F.lit(False))
 
@@ -75,6 +77,13 @@ def _chunks(spark: SparkSession, folder: str) -> DataFrame:
                       F.when(opening, F.expr(f"substring(value, {len(MAGIC) + 1})")).otherwise(F.col("value")).alias("value"))
 
 
+def _offset() -> Column:
+    """Where each chunk begins in its file. ``place`` depends on how a read splits the files, so it orders the chunks of that
+    read only; the offset is the same in all."""
+    before = Window.partitionBy("file").orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(F.col("size") + GAP).over(before), F.lit(0))
+
+
 def reachable(records: DataFrame) -> DataFrame:
     """Rows ``(file, offset, next)`` that the chain from offset 0 of their file passes."""
     state = written(records.select("file", "offset", "next", (F.col("offset") == 0).alias("reached")), "chain")
@@ -106,14 +115,13 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
         _header(head, "WARC-Refers-To").alias("refers_to"), _header(head, "WARC-Payload-Digest").alias("declared"),
         _header(_http_head(F.col("value")), "Content-Length").try_cast("bigint").alias("http_length"), base32_sha1(_payload(F.col("value"))).alias("digest"),
         F.octet_length(_payload(F.col("value"))).cast("bigint").alias("payload_bytes"))
-    before = Window.partitionBy("file").orderBy("part", "place").rowsBetween(Window.unboundedPreceding, -1)
-    fields = fields.withColumn("offset", F.coalesce(F.sum(F.col("size") + GAP).over(before), F.lit(0)))
+    fields = fields.withColumn("offset", _offset())
     fields = written(fields.withColumn("next", F.col("offset") + F.col("head") + len(END) + F.col("length") + GAP), "records")
 
     records = fields.join(reachable(fields.where("length is not null")), ["file", "offset"])
     records = records.withColumn("cut", (F.col("length") > F.col("stored")) & (F.col("record_type") != "revisit"))
     if records.where("cut").limit(1).count():
-        whole = _rejoined(chunks, fields, records.where("cut")).toDF("file", "offset", "whole_digest", "whole_bytes")
+        whole = _rejoined(chunks, records.where("cut")).toDF("file", "offset", "whole_digest", "whole_bytes")
         records = records.join(whole, ["file", "offset"], "left").withColumns({
             "digest": F.coalesce("whole_digest", "digest"), "payload_bytes": F.coalesce("whole_bytes", "payload_bytes")})
     revisit = F.col("record_type") == "revisit"
@@ -139,12 +147,13 @@ def _payload(record: Column) -> Column:
     return F.substr(record.cast("binary"), F.octet_length(head) + len(END) + before + 1, F.greatest(declared - before, F.lit(0)))
 
 
-def _rejoined(chunks: DataFrame, fields: DataFrame, cut: DataFrame) -> DataFrame:
-    """Digest and length of payloads that hold text like the start of a record."""
-    spans = cut.select("file", F.col("offset").alias("owner"), "next")
-    inside = (fields.select("file", "offset", "place").join(spans, "file")
-              .where((F.col("offset") >= F.col("owner")) & (F.col("offset") < F.col("next"))))
-    parts = chunks.select("file", "place", "value").join(written(inside, "inside"), ["file", "place"])
-    whole = parts.groupBy("file", "owner").agg(F.sort_array(F.collect_list(F.struct("offset", "value"))).alias("p"))
+def _rejoined(chunks: DataFrame, cut: DataFrame) -> DataFrame:
+    """Digest and length of payloads that hold text like the start of a record. Their files are read again."""
+    spans = written(cut.select("file", "offset", F.struct("offset", "next").alias("span")), "cut-records")
+    again = chunks.join(spans.select("file").distinct(), "file", "left_semi").withColumn("size", F.octet_length("value").cast("bigint"))
+    so_far = Window.partitionBy("file").orderBy("offset")
+    parts = (again.select("file", "value", _offset().alias("offset")).join(spans, ["file", "offset"], "left")
+             .withColumn("span", F.last("span", ignorenulls=True).over(so_far)).where("offset < span.next"))
+    whole = parts.groupBy("file", F.col("span.offset").alias("owner")).agg(F.sort_array(F.collect_list(F.struct("offset", "value"))).alias("p"))
     payload = _payload(F.concat_ws(END + MAGIC, F.transform("p", lambda x: x["value"])))
     return whole.select("file", "owner", base32_sha1(payload), F.octet_length(payload).cast("bigint"))

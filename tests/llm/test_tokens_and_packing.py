@@ -6,10 +6,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from domainsignals.llm.packing import pack
-from domainsignals.llm.tokens import count_tokens, parts
+from domainsignals.llm.tokens import count_tokens, default_vocabulary, parts, patient_encoder
 
 TEXTS = [None, "", " ", "Hello world", "a\n\n b\t c  ", "<|endoftext|> x", "naïve café 東京 🙂", "word " * 3000, "x" * 5000,
          "It's 2024, isn't it?", "It's 2024, isn't it?"] + [f"text number {k} " * (k % 37) for k in range(200)]
@@ -57,3 +58,13 @@ def test_every_token_is_packed_once(spark, ids, settings):
         assert len(pieces) <= settings.get("max_pieces", size)
     if not settings:
         assert len(by_sequence) <= 1.05 * sum(len(i) + 1 for i in ids) / size + 3
+
+
+def test_long_runs_of_white_space(spark):
+    texts = ["\n" * 2_000_000, "a" + " " * 300_000 + "b <|endoftext|> c", "\t\n " * 9_000 + "é"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    plain = patient_encoder(default_vocabulary())
+    want = {k: len(plain.encode(t, add_special_tokens=False).ids) for k, t in enumerate(texts)}
+    assert {r.doc_id: r.n_tokens for r in count_tokens(docs).collect()} == want
+    packed = pack(docs).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+    assert {r.doc_id: r.n for r in packed} == {k: n + 1 for k, n in want.items()}

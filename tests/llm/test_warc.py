@@ -5,6 +5,7 @@ import hashlib
 
 import pytest
 
+from domainsignals.llm import warc
 from domainsignals.llm.warc import read_archive, write_archive
 
 # Made up to mislead a reader that looks for record starts alone.
@@ -31,3 +32,26 @@ def test_round_trip(spark, scratch, minimum, parts):
     rows = read_archive(spark, f"{scratch}/warc").collect()
     assert len(rows) == len(PAGES)
     assert {(r.id, r.payload_bytes, r.payload_digest, r.record_type, r.refers_to) for r in rows} == expected(minimum)
+
+
+def test_digests_do_not_depend_on_how_files_are_split(spark, scratch, monkeypatch):
+    pages = [(k, "u", f"{k} {INNER if k % 3 else 'plain'} {'x' * 5000}") for k in range(60)]
+    write_archive(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), f"{scratch}/warc")
+    setting, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    rejoined = warc._rejoined
+
+    def split_anew(*args):
+        spark.conf.set(setting, "20000")
+        return rejoined(*args)
+
+    monkeypatch.setattr(warc, "_rejoined", split_anew)
+    try:
+        found = {r.id: r.payload_digest for r in read_archive(spark, f"{scratch}/warc").collect()}
+    finally:
+        spark.conf.set(setting, before)
+    assert found == {str(k): base64.b32encode(hashlib.sha1(text.encode()).digest()).decode() for k, _, text in pages}
+
+
+def test_empty_table(spark, scratch):
+    write_archive(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/warc")
+    assert read_archive(spark, f"{scratch}/warc").count() == 0
