@@ -65,9 +65,12 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
     if split is None:
         return component.toDF("node", "component")
     apart = placed.join(split, "bucket")
-    apart = scratch.keep(apart.join(common_elements(items.join(apart.select("id"), "id", "left_semi")), "id")
-                         .where(F.col("common") >= threshold * F.col("n")).drop("component"))
-    scratch.drop(shared, placed, split)
+    hopeful = scratch.keep(apart.join(common_elements(items.join(apart.select("id"), "id", "left_semi")), "id")
+                           .where(F.col("common") >= threshold * F.col("n")).drop("component"))
+    # Two items meet in the smallest bucket they share only, so each carries its smaller ones.
+    every = hopeful.groupBy("id").agg(F.collect_list("bucket").alias("all"))
+    apart = scratch.keep(hopeful.join(every, "id").withColumn("smaller", F.filter("all", lambda b: b < F.col("bucket"))).drop("all"))
+    scratch.drop(shared, placed, split, hopeful)
     largest, share = apart.agg(F.max("size")).first()[0] or 0, 1
     while share * GROWTH ** 2 <= largest:
         share *= GROWTH
@@ -78,7 +81,7 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
         # An item leads in all its buckets at once, so that a pair is compared once; small buckets need no rounds.
         leads = (F.col("size") <= GROWTH) | (F.pmod(F.xxhash64("id", F.lit("leads")), F.lit(share)) == 0)
         current = placed.join(split, "bucket").withColumn("leads", leads)
-        found = scratch.keep(similar(led_pairs(current, threshold).select(*pair).distinct(), items, threshold))
+        found = scratch.keep(similar(led_pairs(current, threshold).select(*pair), items, threshold))
         if not found.isEmpty():
             component = connected_components(component.toDF("a", "b").union(found)).toDF("id", "component")
         done, apart = apart, scratch.keep(current.where(~F.col("leads")).drop("leads", "component"))
@@ -108,8 +111,10 @@ def led_pairs(placed: DataFrame, threshold: float) -> DataFrame:
     slices = F.ceil(F.col("size") / SLICE).cast("int")
     leaders = placed.where("leads").select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
                                            F.col("id").alias("leader"), F.col("component").alias("of"),
-                                           F.col("n").alias("leader_n"), F.col("common").alias("leader_common"))
+                                           F.col("n").alias("leader_n"), F.col("common").alias("leader_common"),
+                                           F.col("smaller").alias("leader_smaller"))
     most = F.least("common", "leader_common")
     return (placed.withColumn("slice", F.pmod(F.hash("id"), slices)).join(leaders, ["bucket", "slice"])
             .where("component != of and (not leads or id < leader)")
+            .where(~F.arrays_overlap("smaller", "leader_smaller"))
             .where(most >= threshold * (F.col("n") + F.col("leader_n") - most)))
