@@ -7,8 +7,9 @@ passage around it by Smith-Waterman over words (match 2, mismatch -1, gap -1), a
 over the score of a perfect copy decides.
 
 The benchmark is taken in blocks of at most ``BLOCK_WORDS`` words, so what tasks hold has a fixed
-bound whatever its size; all documents meet every block. Items under ``SHORTEST`` words
-cannot be told from ordinary phrases and are left out. Documents without words match nothing.
+bound whatever its size; all documents meet every block. Items under ``SHORTEST`` words are too short to
+align and are found as exact runs of words, those of one or two words only if they are a whole document.
+Documents and items without words match nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.llm.text import plain_words
@@ -132,13 +133,15 @@ def leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id
     """``(id, item, score)`` for each document and benchmark item found in it."""
     hashed = lambda c: F.transform(plain_words(F.col(c)), lambda w: F.xxhash64(w))
     texts = documents.select(F.col(id_col).alias("id"), hashed(text_col).alias("w"))
-    items = benchmark.select(F.col(item_col).alias("id"), hashed(item_text_col).alias("w")).where(F.size("w") >= SHORTEST)
+    items = benchmark.select(F.col(item_col).alias("id"), hashed(item_text_col).alias("w"))
+    short, items = items.where(F.size("w") < SHORTEST), items.where(F.size("w") >= SHORTEST)
     kind = f"id {documents.schema[id_col].dataType.simpleString()}, item {benchmark.schema[item_col].dataType.simpleString()}, score double"
     total, size = documents.count(), items.agg(F.sum(F.size("w"))).first()[0] or 0
-    if not size:
-        return documents.sparkSession.createDataFrame([], kind).toDF(id_col, item_col, "score")
+    found = [documents.sparkSession.createDataFrame([], kind)]
+    lengths = [r[0] for r in short.select(F.size("w")).distinct().collect() if r[0]]
+    if lengths:
+        found.append(_short_leaks(texts, short, sorted(lengths)))
     blocks = math.ceil(size / BLOCK_WORDS)
-    found = []
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("id", "w"), F.lit(blocks)) == block).collect()
         if rows:
@@ -147,6 +150,19 @@ def leaks(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, id
     return reduce(DataFrame.union, found).toDF(id_col, item_col, "score")
 
 
+def _short_leaks(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """``(id, item, score)`` of short items that stand in a document word for word."""
+    def runs(n: int) -> Column:
+        if n < SEED_WORDS:
+            return F.when(F.size("w") == n, F.array(F.xxhash64("w"))).otherwise(F.array().cast("array<bigint>"))
+        starts = F.when(F.size("w") >= n, F.sequence(F.lit(1), F.size("w") - n + 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda k: F.xxhash64(F.slice("w", k, F.lit(n))))
+
+    keys = items.select(F.col("id").alias("item"), F.xxhash64("w").alias("run"))
+    every = texts.select("id", F.explode(F.array_distinct(F.flatten(F.array(*map(runs, lengths))))).alias("run"))
+    return every.join(keys, "run").select("id", "item", F.lit(1.0).alias("score"))
+
+
 def _leaks_of_block(texts: DataFrame, items: Items, limit: float, threshold: float, kind: str) -> DataFrame:
     context = texts.sparkSession.sparkContext
     every = context.broadcast(items)

@@ -5,6 +5,9 @@ built-in expressions over the whole text, evaluated in a single projection witho
 functions and without a shuffle, so a document costs the same wherever it lies and however
 many documents its source has.
 
+The stop-word rule holds for documents whose language has a list; others, and those of unknown language,
+are judged by the remaining rules.
+
 A null or empty text has no words and is rejected. Repeated documents get equal verdicts.
 """
 
@@ -18,7 +21,8 @@ from domainsignals.llm.text import let, words
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 
-# Common function words of English, French, German and Spanish.
+# Common function words of these languages.
+STOP_WORD_LANGUAGES = ("en", "fr", "de", "es")
 STOP_WORDS = (
     "the of and to in is that it for was on are with as be at by this from have "
     "le la les de des du et un une que qui est pour dans au aux par sur en "
@@ -55,8 +59,9 @@ def _repeated_words(w: Column) -> Column:
     return F.when(F.size(w) < 3, 0).otherwise(let(hashes, covered))
 
 
-def measures(text: Column) -> Column:
-    """Counts and ratios of a whole text as one struct."""
+def measures(text: Column, lang: Column) -> Column:
+    """Counts and ratios of a whole text as one struct; ``stop_word_share`` is null if ``lang`` has no list."""
+    listed = F.lower(F.substring(lang, 1, 2)).isin(*STOP_WORD_LANGUAGES)
     text = F.coalesce(text, F.lit(""))
     count = lambda found: F.size(found).cast("bigint")
     share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(F.lit(0.0))
@@ -89,7 +94,7 @@ def measures(text: Column) -> Column:
             x["n_dup_lines"].alias("n_dup_lines"), w["n_repeat_words"].alias("n_repeat_words"),
             share(c["word_chars"], w["n_words"]).alias("mean_word_length"),
             share(c["n_symbols"], w["n_words"]).alias("symbols_per_word"),
-            share(w["stop_words"], w["n_words"]).alias("stop_word_share"),
+            F.when(listed, share(w["stop_words"], w["n_words"])).alias("stop_word_share"),
             share(c["capitals"], c["letters"]).alias("capitals_share"),
             share(x["n_dup_lines"], x["n_lines"]).alias("repeated_line_share"),
             share(x["ellipsis_lines"], x["n_lines"]).alias("ellipsis_line_share"),
@@ -117,10 +122,14 @@ def broken_rules(m: Column, rules=RULES) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules=RULES) -> DataFrame:
+def _language(documents: DataFrame, lang_col: str) -> Column:
+    return (F.col(lang_col) if lang_col in documents.columns else F.lit(None)).cast("string")
+
+
+def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules=RULES, lang_col: str = "lang") -> DataFrame:
     """One row per document: its counts, ``base_failed``, ``kept`` and the rules it breaks."""
     m = F.col("m")
-    found = documents.select(F.col(id_col).alias(id_col), measures(F.col(text_col)).alias("m"))
+    found = documents.select(F.col(id_col).alias(id_col), measures(F.col(text_col), _language(documents, lang_col)).alias("m"))
     return found.select(
         id_col, "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         base_failed(m).alias("base_failed"),
@@ -128,7 +137,7 @@ def judge(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         broken_rules(m, rules).alias("broken_rules"))
 
 
-def keep_good(documents: DataFrame, text_col: str = "text", rules=RULES) -> DataFrame:
+def keep_good(documents: DataFrame, text_col: str = "text", rules=RULES, lang_col: str = "lang") -> DataFrame:
     """The documents that pass, with all their columns."""
-    good = let(measures(F.col(text_col)), lambda m: ~base_failed(m) & (F.size(broken_rules(m, rules)) == 0))
+    good = let(measures(F.col(text_col), _language(documents, lang_col)), lambda m: ~base_failed(m) & (F.size(broken_rules(m, rules)) == 0))
     return documents.where(good)

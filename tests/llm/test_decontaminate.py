@@ -38,3 +38,10 @@ def test_copies_and_edited_copies_are_found(spark):
     kept = drop_leaks(docs, bench)
     assert kept.columns == docs.columns and kept.count() == len(texts) - len(planted)
     assert leaks(docs, bench.limit(0)).count() == 0 and leaks(docs.limit(0), bench).count() == 0
+
+
+def test_short_items_match_word_for_word(spark):
+    docs = spark.createDataFrame([(1, "Intro. Who wrote the first novel? More."), (2, "who wrote the second novel"), (3, "Yes!"), (4, "yes and no"), (5, None)],
+                                 "doc_id long, text string")
+    items = spark.createDataFrame([(7, "Who wrote the first novel"), (8, "yes"), (9, ""), (10, None)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()} == {(1, 7), (3, 8)}

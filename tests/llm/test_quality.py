@@ -38,3 +38,12 @@ def test_good_text_stays_with_all_columns(spark):
     assert kept.columns == docs.columns
     assert [r.text for r in kept.collect()] == [GOOD]
     assert keep_good(docs.limit(0)).count() == 0
+
+
+def test_stop_words_count_only_where_the_language_has_a_list(spark):
+    # Made-up words in place of a language without a list.
+    text = " ".join(f"słowo{i} jest{i % 7}x dobre{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, "pl"), (2, text, None), (3, text, "en")], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in keep_good(docs).collect()} == {1, 2}
+    assert {r.doc_id: r.broken_rules for r in judge(docs).collect()} == {1: [], 2: [], 3: ["stop_word_share"]}
+    assert judge(docs.limit(0)).count() == 0
