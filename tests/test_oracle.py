@@ -8,7 +8,7 @@ from domainsignals import jobs, sql
 from tests.compare import diff, oracle_rows
 from tests.conftest import data_root
 
-CASES = [n for n in sql.names() if hasattr(jobs, n)]
+CASES = [n for n in sql.names() if hasattr(jobs, n) and n != "backfill_from_empty_store"]  # runs once per day: see below
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -23,3 +23,14 @@ def test_job_matches_reference_sql(spark, name, folder):
     want = oracle_rows(base, sql.load(name))
     only_spark, only_sql = diff(got, want)
     assert not only_spark and not only_sql, f"{name}: spark-only {only_spark} sql-only {only_sql}"
+
+
+def test_backfill_matches_reference_sql(spark, sf001, scratch):
+    feed = spark.read.parquet(f"{sf001}/domain_feed.parquet")
+    feed.where("received_at < '2026-03-04'").coalesce(1).write.parquet(f"{scratch}/feed")
+    os.makedirs(f"{scratch}/tables")
+    part = next(name for name in os.listdir(f"{scratch}/feed") if name.endswith(".parquet"))
+    os.symlink(f"{scratch}/feed/{part}", f"{scratch}/tables/domain_feed.parquet")
+    os.symlink(f"{sf001}/feature_responses.parquet", f"{scratch}/tables/feature_responses.parquet")
+    got = jobs.backfill_from_empty_store(spark, f"{scratch}/tables").collect()
+    assert len(got) == 3 and diff(got, oracle_rows(f"{scratch}/tables", sql.load("backfill_from_empty_store"))) == ([], [])
