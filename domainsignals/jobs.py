@@ -315,6 +315,39 @@ def domain_dossier(spark: SparkSession, base: str) -> DataFrame:
     return dossier.dossiers(_new(t), t.domain_feed, t.dns_records, t.registrations, t.web_crawl, t.verdicts, t.watch_lists)
 
 
+def brand_takedown_cases(spark: SparkSession, base: str) -> DataFrame:
+    """Live new domains that imitate a brand, with what a takedown request needs. Each brand's cases are written to a
+    folder of their own; returns them all."""
+    t = Tables(spark, base)
+    alive = written(L.alive_domains(_written_new(t), t.feature_responses).select("domain"), "alive-domains")
+    cases = dossier.brand_cases(alive, t.watch_lists, t.brands)
+    known = dossier.dossiers(alive, t.domain_feed, t.dns_records, t.registrations, t.web_crawl, t.verdicts, t.watch_lists)
+    cases = cases.join(known, "domain").select("brand", "domain", "reason", "registrar", "addresses", "landing_url")
+    path = f"{new_run_dir(spark, 'takedown')}/cases"
+    cases.repartition("brand").write.partitionBy("brand").parquet(path)
+    return spark.read.schema(cases.schema).parquet(path).select(*cases.columns)
+
+
+def address_reputation(spark: SparkSession, base: str) -> DataFrame:
+    """Per hosting address: the domains it serves, and how many of them analysts judged malicious or benign."""
+    t = Tables(spark, base)
+    return V.address_reputation(t.dns_records, t.verdicts)
+
+
+def registrar_abuse_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per registrar: its registered domains, those judged by analysts, and those with malicious names."""
+    t = Tables(spark, base)
+    return V.registrar_abuse(t.registrations, t.verdicts, t.watch_lists)
+
+
+def model_rows_filled(spark: SparkSession, base: str) -> DataFrame:
+    """Model rows of the new domains: the lookup service's numbers, and native values where it gave none."""
+    t = Tables(spark, base)
+    new = _written_new(t)
+    answers = L.feature_values_long(L.lookup_table(new, t.feature_responses))
+    return NF.filled_rows(answers, NF.native_features(new, NF.Evidence.from_tables(t)))
+
+
 def status_change_history(spark: SparkSession, base: str) -> DataFrame:
     """Per domain, its status documents in order, and whether they went from born to alive only."""
     return dossier.status_history(Tables(spark, base).status_log)
@@ -402,6 +435,15 @@ def status_log_compaction(spark: SparkSession, base: str) -> DataFrame:
     return store.compact()
 
 
+def status_batch_rollback(spark: SparkSession, base: str, first_batch: int = 10_000) -> DataFrame:
+    """Take back all status writes from ``first_batch`` on: write the store that results, and return the domains whose
+    status this changes. The log stays as it is, so doing it again gives the same store."""
+    after = written(status.rolled_back(Tables(spark, base).status_log, first_batch), "rolled-back")
+    store = StatusStore(spark, f"{new_run_dir(spark, 'status_rollback')}/status")
+    store.seed(after.where("status_after is not null").select("domain", F.col("status_after").alias("status")))
+    return after.where(~F.col("status_before").eqNullSafe(F.col("status_after")))
+
+
 def backfill_from_empty_store(spark: SparkSession, base: str) -> DataFrame:
     """Run the enrichment once per day of the feed, starting without any store; returns what each run found."""
     t = Tables(spark, base)
@@ -507,6 +549,16 @@ def _labelled_wide(t: Tables, as_of=DEFAULT_AS_OF) -> DataFrame:
     return wide.join(labels, "domain")
 
 
+def point_in_time_training_set(spark: SparkSession, base: str) -> DataFrame:
+    """Write the labelled domains with the 23 native features as they could be known when the verdict was
+    given, so that a model never learns from later evidence; returns the table."""
+    t = Tables(spark, base)
+    latest = F.max(F.struct("labeled_at", "verdict_id", "malicious")).alias("v")
+    labels = written(t.verdicts.groupBy("domain").agg(latest).select("domain", "v.malicious", "v.labeled_at"), "labels")
+    wide = NF.native_features(labels.select("domain", F.col("labeled_at").alias("known_at")), NF.Evidence.from_tables(t))
+    return written(labels.join(wide, "domain"), "training-set")
+
+
 def train_risk_model(spark: SparkSession, base: str, model_path: str) -> DataFrame:
     """Train the verdict model on the labelled domains, save it at ``model_path``, report quality."""
     return M.train(_labelled_wide(Tables(spark, base)), model_path)

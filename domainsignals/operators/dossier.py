@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.functions.text import ascii_lower
-from domainsignals.operators.features.names import registered_domains
+from domainsignals.operators.analytics import typosquat_candidates
+from domainsignals.operators.features.names import impersonated, registered_domains
+from domainsignals.operators.reference import ReferenceLists
+from domainsignals.session import written
 
 
 def dossiers(new: DataFrame, feed: DataFrame, dns_records: DataFrame, registrations: DataFrame, web_crawl: DataFrame,
@@ -30,6 +33,15 @@ def dossiers(new: DataFrame, feed: DataFrame, dns_records: DataFrame, registrati
                     F.coalesce("addresses", none).alias("addresses"), "registrar", "landing_url", "malicious"))
 
 
+def brand_cases(alive: DataFrame, watch_lists: DataFrame, brands: DataFrame) -> DataFrame:
+    """``(brand, domain, reason)`` for each brand that a domain of ``alive`` imitates without belonging to it: by a
+    ``mention``, or by a ``typo``, a main label within two edits. A mention outweighs a typo."""
+    lists = ReferenceLists(watch_lists, brands)
+    mentions = impersonated(written(registered_domains(alive, lists), "alive-names"), lists).withColumn("reason", F.lit("mention"))
+    typos = typosquat_candidates(alive, watch_lists, brands).select("domain", "brand").withColumn("reason", F.lit("typo"))
+    return mentions.unionByName(typos).groupBy("brand", "domain").agg(F.min("reason").alias("reason"))
+
+
 def status_history(status_log: DataFrame) -> DataFrame:
     """Per domain its status documents in order of writing, and whether they are ``regular``: born at
     least once, then possibly alive, and nothing else. Copies of a document count once."""

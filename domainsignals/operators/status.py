@@ -24,26 +24,19 @@ def current_status(status: DataFrame) -> DataFrame:
             .select("domain", _status_of(F.col("a")).alias("status")))
 
 
-def compact_status(status: DataFrame) -> DataFrame:
-    """One document per domain: ``(domain, status, written_at, docs)``."""
-    return (status.groupBy("domain")
-            .agg(F.max(F.coalesce(F.col("status") == ALIVE, F.lit(False))).alias("a"),
-                 F.max("written_at").alias("written_at"),
-                 F.count(F.lit(1)).alias("docs"))
-            .select("domain", _status_of(F.col("a")).alias("status"), "written_at", "docs"))
-
-
 def born_documents(new: DataFrame) -> DataFrame:
     """The ``born`` document to insert for each new domain, one per domain."""
     return new.select("domain", F.lit(BORN).alias("status"))
 
 
-def apply_alive(current: DataFrame, new: DataFrame, alive: DataFrame) -> DataFrame:
-    """Current status after inserting ``new`` as born and upserting ``alive``.
+def rolled_back(status_log: DataFrame, first_batch: int) -> DataFrame:
+    """``(domain, status_before, status_after)``: each domain's status by all writes of the log, and by those that stay
+    when batch ``first_batch`` and all later ones are taken back; null if none stays.
 
-    An upsert of a domain the store does not hold inserts it.
+    Writes without a batch stay. Only the largest status of either kind counts, so copies of a write do no harm.
     """
-    rows = (current.select("domain", (F.col("status") == ALIVE).alias("a"))
-            .unionByName(new.select("domain", F.lit(False).alias("a")))
-            .unionByName(alive.select("domain", F.lit(True).alias("a"))))
-    return rows.groupBy("domain").agg(F.max("a").alias("a")).select("domain", _status_of(F.col("a")).alias("status"))
+    stays = F.coalesce(F.col("batch") < first_batch, F.lit(True))
+    alive = F.coalesce(F.col("status") == ALIVE, F.lit(False))
+    return (status_log.groupBy("domain").agg(F.max(alive).alias("before"), F.max(F.when(stays, alive)).alias("after"))
+            .select("domain", _status_of(F.col("before")).alias("status_before"),
+                    F.when(F.col("after").isNotNull(), _status_of(F.col("after"))).alias("status_after")))
