@@ -4,15 +4,15 @@ A token is a word, with A-Z in lower case, or the end of the text. The model is
 backoff automaton: the words before a token are the state; an arc leads from a state to a
 token with its smoothed log-probability; a failure arc leads to the state's longest suffix at
 the cost of backing off. One traversal from left to right carries the state through a text and
-adds up. Known tokens give up a discount, and what they free is the probability of the class
-of unknown words.
+adds up. After a context seen ``c`` times, a token seen ``n`` times there has the probability ``(n + prior * p) / (c + prior)``,
+where ``p`` is its probability after the shorter context. Single tokens give up a discount, which is the probability of the
+class of unknown words.
 
 Every token and every run of up to ``ORDER`` tokens in the training texts is in the model,
 which grows with the corpus and is never gathered in one place. Documents are dealt by a hash of
-their id into blocks of about ``BLOCK_BYTES``. A block counts its runs; the counts of runs that
-several blocks hold are added up and go back to those blocks, and each block builds the part of
-the automaton that its documents walk through. Runs are told apart by 64-bit hashes. A null text
-is the end token alone.
+their id into blocks of about ``BLOCK_BYTES``. A block counts its runs and sends the counts, packed in the order of the runs'
+64-bit hashes, to the tasks that add up a range of hashes each. Sums return in the same order, and so need no hashes.
+Then each block builds the part of the automaton that its documents walk through. A null text is the end token alone.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from domainsignals.functions.text import ascii_lower
 from domainsignals.session import written
 
 ORDER = 3
-DISCOUNT = 0.75
+PRIOR = 30.0
 BLOCK_BYTES = 16_000_000
 END = ""  # no word is empty, so this stands for the end of a text, and for what precedes its start
 _BITS = 24  # a block has fewer distinct words
@@ -76,28 +76,43 @@ class Runs:
                 run = np.zeros(len(text), np.int32)
                 run[ends] = which
 
-    def tables(self) -> Iterator[pd.DataFrame]:
-        """One row for each run, by length; ``context`` is the run without its last token."""
-        for k, ids in enumerate(self.ids):
-            context = self.ids[k - 1][self.before[k]] if k else np.zeros_like(ids)
-            yield pd.DataFrame({"size": np.full(len(ids), k + 1, np.int8), "run": ids.view(np.int64), "context": context.view(np.int64),
-                                "n": self.n[k]}, copy=False)
+    def packed(self, parts: int) -> Iterator[tuple[bool, int, bytes, bytes]]:
+        """``(single, part, runs, n)`` for each of ``parts`` ranges of hashes that has any, ``parts`` being a power of two."""
+        for single, ids, n in ((True, self.ids[0], self.n[0]), (False, np.concatenate(self.ids[1:]), np.concatenate(self.n[1:]))):
+            order = np.argsort(ids)
+            ids, n = ids[order], n[order].astype(np.int64)
+            part = (ids >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
+            for at in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(part)) + 1):
+                if len(at):
+                    yield single, int(part[at[0]]), to_planes(np.diff(ids[at], prepend=np.uint64(0))), to_planes(n[at])
 
-    def followed(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """How many tokens, and how many different ones, follow each run shorter than ``ORDER``."""
-        pairs = [(self.before[k], self.n[k], len(self.n[k - 1])) for k in range(1, ORDER)]
-        return ([np.bincount(b, n, size) for b, n, size in pairs], [np.bincount(b, n > 0, size) for b, n, size in pairs])
+    def set_counts(self, single: np.ndarray, longer: np.ndarray) -> None:
+        """Takes counts from the whole corpus, given in the order of the hashes."""
+        counts = np.empty(len(longer), np.int64)
+        counts[np.argsort(np.concatenate(self.ids[1:]))] = longer
+        self.n = [np.empty(len(single), np.int64), *np.split(counts, np.cumsum([len(x) for x in self.ids[1:-1]]))]
+        self.n[0][np.argsort(self.ids[0])] = single
+
+
+def to_planes(numbers: np.ndarray) -> bytes:
+    """Eight-byte numbers as bytes, the lowest of each first, then the next ones; small numbers so compress well."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 class Automaton:
     """Arrays of arcs and failure arcs. State 0 knows nothing of what came before; there a token has
     its own probability. Every other state is a run shorter than ``ORDER``."""
 
-    def __init__(self, log_p: np.ndarray, runs: Runs, totals: list[np.ndarray], kinds: list[np.ndarray]):
-        """``log_p`` by word number; ``totals`` and ``kinds``: as ``Runs.followed`` gives them."""
+    def __init__(self, log_p: np.ndarray, runs: Runs, prior: float = PRIOR):
+        """``log_p`` by word number. A token follows wherever a run shorter than ``ORDER`` occurs, or a text starts, of which
+        there are as many as ends; so a run's own count is that of all that follows it."""
         self.alone = log_p
         first = np.cumsum([1, *[len(n) for n in runs.n]])  # the state of the first run of each length
-        free = [np.where(t > 0, DISCOUNT * k / np.maximum(t, 1), 1.0) for t, k in zip(totals, kinds, strict=True)]
+        free = [prior / (n + prior) for n in runs.n[:-1]]
         self.back = np.log10(np.concatenate([[1.0], *free]))
         keys, weights, following = [], [], []
         fail, shorter_p = [np.zeros(1 + len(log_p), np.int64)], 10.0 ** log_p
@@ -109,7 +124,7 @@ class Automaton:
                 ending = last
             else:
                 ending = np.searchsorted((runs.before[k - 1].astype(np.int64) << _BITS) | runs.last[k - 1], ((suffix[before] - first[k - 2]) << _BITS) | last)
-            p = np.maximum(n - DISCOUNT, 0) / np.maximum(totals[k - 1][before], 1) + free[k - 1][before] * shorter_p[ending]
+            p = n / (runs.n[k - 1][before] + prior) + free[k - 1][before] * shorter_p[ending]
             known, suffix = n > 0, first[k - 1] + ending
             keys.append((((first[k - 1] + before) << _BITS) | last)[known])
             weights.append(np.log10(p[known]))
@@ -145,58 +160,59 @@ class Automaton:
 
 
 def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-          block_bytes: int = BLOCK_BYTES) -> DataFrame:
+          block_bytes: int = BLOCK_BYTES, prior: float = PRIOR) -> DataFrame:
     """One row per document: its tokens, how many are known, and its log10 probability.
 
     Learns from documents for which ``held_out`` is false. ``base_score`` is that of single tokens
-    with add-one smoothing, for comparison.
+    with add-one smoothing, for comparison. Repeated rows count and are scored each.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(ascii_lower(F.col(text_col)), F.lit("")).alias("text"),
                              F.coalesce(held_out, F.lit(False)).alias("held_out"))
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(math.ceil(size / block_bytes) or 1)).cast("int"))
+    n_blocks = math.ceil(size / block_bytes) or 1
+    parts = 1 << (n_blocks - 1).bit_length()
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs = pd.concat(frames)
         block, runs = docs["block"].iloc[0], Runs(docs["text"], ~docs["held_out"].to_numpy(bool))
         del docs
-        for table in runs.tables():
-            for start in range(0, len(table), 100_000):
-                yield table.iloc[start:start + 100_000].assign(block=block)
-
-    in_block = blocks.groupBy("block").applyInPandas(count, "block int, size tinyint, run bigint, context bigint, n bigint")
-    counts = written(in_block.groupBy("run").agg(F.max("size").alias("size"), F.max("context").alias("context"), F.sum("n").alias("c"),
-                                                 F.collect_list("block").alias("blocks")), "runs")
-    total, distinct, once, twice = (int(x or 0) for x in counts.where("size = 1 and c > 0").agg(
-        F.sum("c"), F.count(F.lit(1)), F.count(F.when(F.col("c") == 1, 1)), F.count(F.when(F.col("c") == 2, 1))).first())
+        for row in runs.packed(parts):
+            yield pd.DataFrame([(block, *row)], columns=["block", "single", "part", "runs", "n"])
+
+    def add_up(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = [np.cumsum(from_planes(data, np.uint64), dtype=np.uint64) for data in rows["runs"]]
+        ends = np.cumsum([len(x) for x in ids])[:-1]
+        distinct, which = np.unique(np.concatenate(ids), return_inverse=True)
+        del ids
+        # Whole numbers up to 2 ** 53 are exact in floating point.
+        c = np.bincount(which, np.concatenate([from_planes(data) for data in rows["n"]]), len(distinct)).astype(np.int64)
+        facts = [(c.sum(), (c > 0).sum(), (c == 1).sum(), (c == 2).sum())] + [(0, 0, 0, 0)] * (len(rows) - 1)
+        return pd.DataFrame({"block": rows["block"].to_numpy(), "single": rows["single"].to_numpy(), "part": rows["part"].to_numpy(),
+                             "n": [to_planes(x) for x in np.split(c[which], ends)]}).join(
+            pd.DataFrame(facts, columns=["tokens", "words", "once", "twice"]))
+
+    counts = (blocks.groupBy("block").applyInPandas(count, "block int, single boolean, part int, runs binary, n binary")
+              .groupBy("single", "part").applyInPandas(
+                  add_up, "block int, single boolean, part int, n binary, tokens bigint, words bigint, once bigint, twice bigint"))
+    counts = written(counts, "runs")
+    total, distinct, once, twice = (int(x or 0) for x in counts.where("single").agg(*map(F.sum, ("tokens", "words", "once", "twice"))).first())
     discount = min(max(once / (once + 2 * twice), 0.1), 0.9) if once else 0.5
     unknown = math.log10(discount * distinct / total) if total else 0.0
     alone = lambda c: np.where(c > 0, np.log10(np.maximum(c - discount, 0.01) / max(total, 1)), unknown)
 
-    # What only one block holds, that block knows in full: the run's count and all that follows it.
-    followed = counts.where("size > 1 and c > 0").groupBy("context").agg(F.sum("c").alias("total"), F.count(F.lit(1)).alias("kinds"))
-    shared = (counts.where(F.size("blocks") > 1).join(followed.withColumnRenamed("context", "run"), "run", "left")
-              .select(F.explode("blocks").alias("block"), "size", "run", "c", F.coalesce("total", F.lit(0)).alias("total"),
-                      F.coalesce("kinds", F.lit(0)).alias("kinds")))
-
-    def add_up(docs: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+    def walk(docs: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
         runs = Runs(docs["text"], ~docs["held_out"].to_numpy(bool))
-        totals, kinds = runs.followed()
-        for k, ids in enumerate(runs.ids):
-            rows, order = table[table["size"] == k + 1], np.argsort(ids)
-            at = order[np.searchsorted(ids, rows["run"].to_numpy(np.int64).view(np.uint64), sorter=order)]
-            runs.n[k] = runs.n[k].astype(np.int64)
-            runs.n[k][at] = rows["c"]
-            if k < ORDER - 1:
-                totals[k][at], kinds[k][at] = rows["total"], rows["kinds"]
+        sums = sums.sort_values("part")
+        runs.set_counts(*[np.concatenate([np.empty(0, np.int64), *map(from_planes, sums["n"][sums["single"] == single])]) for single in (True, False)])
         c, every, sizes = runs.n[0], runs.tokens, runs.sizes
         base, begin = np.log10(c + 1) - math.log10(total + distinct + 1), np.cumsum(sizes) - sizes
         return pd.DataFrame({
             "id": docs["id"], "held_out": docs["held_out"], "n_tokens": sizes, "n_known": np.add.reduceat((c[every] > 0).astype(np.int64), begin),
             "train_tokens": total, "base_score": np.add.reduceat(base[every], begin),
-            "score": Automaton(alone(c), runs, totals, kinds).traverse(every, sizes)})
+            "score": Automaton(alone(c), runs, prior).traverse(every, sizes)})
 
     kind = documents.schema[id_col].dataType.simpleString()
     schema = f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    return (blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(add_up, schema)
+    return (blocks.groupBy("block").cogroup(counts.select("block", "single", "part", "n").groupBy("block")).applyInPandas(walk, schema)
             .withColumnRenamed("id", id_col))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from domainsignals.llm.scoring import Automaton, Runs, score
+from domainsignals.llm.scoring import PRIOR, Automaton, Runs, score
 
 TEXTS = [None, "", "The cat sat. The cat ran.", "the dog\tsat\x1fdown", "unknown words here", "A a A a a", "The cat sat on the mat"] + ["the cat sat on the mat"] * 20
 
@@ -36,7 +36,7 @@ def test_counts_and_base_score(spark):
 def test_probabilities_after_any_words_add_up_to_one():
     runs = Runs(pd.Series(["a b c a b", "b c c a", "", "a b c"]), np.ones(4, bool))
     alone = np.log10(runs.n[0] / runs.n[0].sum())
-    model = Automaton(alone, runs, *runs.followed())
+    model = Automaton(alone, runs)
     for before in ([1], [1, 2], [2, 3], [3, 3], [3, 1, 2], [2, 1]):
         first = model.traverse(np.array(before), np.array([len(before)]))[0]
         following = [model.traverse(np.array([*before, w]), np.array([len(before) + 1]))[0] - first for w in range(4)]
@@ -50,8 +50,9 @@ def test_every_run_counts_however_rare(spark):
     scores = [{r.doc_id: r.score for r in score(docs, F.col("doc_id") >= 300, block_bytes=size).collect()} for size in (500, 10**6)]
     assert scores[0] == pytest.approx(scores[1])  # however the documents are dealt
     # By hand: all words but the end occur once among 1200 tokens, so single words are discounted by 0.9.
-    single, seen = 0.1 / 1200, 0.25
-    want = (seen / 300 + 0.75 * single) * (seen + 0.75 * (seen + 0.75 * single)) ** 2 * (seen + 0.75 * (seen + 0.75 * (300 - 0.9) / 1200))
+    after = lambda shorter, context=1: (1 + PRIOR * shorter) / (context + PRIOR)
+    single, end = 0.1 / 1200, (300 - 0.9) / 1200
+    want = after(single, 300) * after(after(single)) ** 2 * after(after(end))
     assert scores[0][300] == pytest.approx(math.log10(want))
     assert scores[0][300] > scores[0][301] + 3
 
