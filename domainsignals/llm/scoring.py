@@ -30,7 +30,7 @@ from domainsignals.session import written
 
 ORDER = 3
 PRIOR = 30.0
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 END = ""  # no word is empty, so this stands for the end of a text, and for what precedes its start
 _BITS = 24  # a block has fewer distinct words
 _STEP = np.uint64(0x9E3779B97F4A7C15)
