@@ -12,12 +12,14 @@ Every token and every run of up to ``ORDER`` tokens in the training texts is in
 which grows with the corpus and is never gathered in one place. Documents are dealt by a hash of
 their id into blocks of about ``BLOCK_BYTES``. A block counts its runs and sends the counts, packed in the order of the runs'
 64-bit hashes, to the tasks that add up a range of hashes each. Sums return in the same order, and so need no hashes.
+Hashes have as many bits as make one run in a million share its own with another, and texts travel compressed.
 Then each block builds the part of the automaton that its documents walk through. A null text is the end token alone.
 """
 
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -76,15 +78,17 @@ class Runs:
                 run = np.zeros(len(text), np.int32)
                 run[ends] = which
 
-    def packed(self, parts: int) -> Iterator[tuple[bool, int, bytes, bytes]]:
-        """``(single, part, runs, n)`` for each of ``parts`` ranges of hashes that has any, ``parts`` being a power of two."""
+    def packed(self, parts: int, bits: int) -> Iterator[tuple[bool, int, bytes, bytes]]:
+        """``(single, part, runs, n)`` for each of ``parts`` ranges of hashes that has any, ``parts`` being a power of two.
+        Hashes are cut to their first ``bits`` bits."""
         for single, ids, n in ((True, self.ids[0], self.n[0]), (False, np.concatenate(self.ids[1:]), np.concatenate(self.n[1:]))):
             order = np.argsort(ids)
             ids, n = ids[order], n[order].astype(np.int64)
+            short = ids >> np.uint64(64 - bits)
             part = (ids >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
             for at in np.split(np.arange(len(ids)), np.flatnonzero(np.diff(part)) + 1):
                 if len(at):
-                    yield single, int(part[at[0]]), to_planes(np.diff(ids[at], prepend=np.uint64(0))), to_planes(n[at])
+                    yield single, int(part[at[0]]), to_planes(np.diff(short[at], prepend=np.uint64(0))), to_planes(n[at])
 
     def set_counts(self, single: np.ndarray, longer: np.ndarray) -> None:
         """Takes counts from the whole corpus, given in the order of the hashes."""
@@ -171,13 +175,16 @@ def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_c
     size = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n_blocks = math.ceil(size / block_bytes) or 1
     parts = 1 << (n_blocks - 1).bit_length()
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+    bits = min(64, int(size).bit_length() + 20)
+    squeeze = F.pandas_udf(lambda text: text.map(lambda t: zlib.compress(t.encode(), 1)), "binary")
+    expand = lambda text: text.map(lambda t: zlib.decompress(t).decode())
+    blocks = texts.withColumn("text", squeeze("text")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         docs = pd.concat(frames)
-        block, runs = docs["block"].iloc[0], Runs(docs["text"], ~docs["held_out"].to_numpy(bool))
+        block, runs = docs["block"].iloc[0], Runs(expand(docs["text"]), ~docs["held_out"].to_numpy(bool))
         del docs
-        for row in runs.packed(parts):
+        for row in runs.packed(parts, bits):
             yield pd.DataFrame([(block, *row)], columns=["block", "single", "part", "runs", "n"])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -202,7 +209,7 @@ def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_c
     alone = lambda c: np.where(c > 0, np.log10(np.maximum(c - discount, 0.01) / max(total, 1)), unknown)
 
     def walk(docs: pd.DataFrame, sums: pd.DataFrame) -> pd.DataFrame:
-        runs = Runs(docs["text"], ~docs["held_out"].to_numpy(bool))
+        runs = Runs(expand(docs["text"]), ~docs["held_out"].to_numpy(bool))
         sums = sums.sort_values("part")
         runs.set_counts(*[np.concatenate([np.empty(0, np.int64), *map(from_planes, sums["n"][sums["single"] == single])]) for single in (True, False)])
         c, every, sizes = runs.n[0], runs.tokens, runs.sizes
