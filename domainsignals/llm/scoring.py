@@ -19,11 +19,11 @@ Then each block builds the part of the automaton that its documents walk through
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +33,7 @@ from domainsignals.session import written
 ORDER = 3
 PRIOR = 30.0
 BLOCK_BYTES = 8_000_000
+STRIDE = 500
 END = ""  # no word is empty, so this stands for the end of a text, and for what precedes its start
 _BITS = 24  # a block has fewer distinct words
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -99,12 +100,12 @@ class Runs:
 
 
 def to_planes(numbers: np.ndarray) -> bytes:
-    """Eight-byte numbers as bytes, the lowest of each first, then the next ones; small numbers so compress well."""
-    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Eight-byte numbers compressed: the lowest byte of each first, then the next ones."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def from_planes(data: bytes, kind: type = np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 class Automaton:
@@ -139,11 +140,17 @@ class Automaton:
         self.fail = np.concatenate(fail)
         self.key, self.log_p, self.next = (np.concatenate(x) for x in (keys, weights, following))
 
-    def traverse(self, number: np.ndarray, sizes: np.ndarray, start: int = 0) -> np.ndarray:
+    def traverse(self, number: np.ndarray, sizes: np.ndarray, start: int = 0, stride: int = STRIDE) -> np.ndarray:
         """Log10 probability of each text after the word ``start``. The texts lie one after another in
-        ``number`` and advance together."""
-        begin = np.cumsum(sizes) - sizes
-        out, state = np.zeros(len(sizes)), np.full(len(sizes), 1 + start)
+        ``number`` and advance together. Long ones are cut every ``stride`` tokens; as a state knows ``ORDER - 1`` tokens only, a piece finds
+        its state by reading those before it again."""
+        pieces = -(-sizes // stride)
+        text = np.repeat(np.arange(len(sizes)), pieces)
+        ahead = (np.arange(len(text)) - (np.cumsum(pieces) - pieces)[text]) * stride
+        again = np.where(ahead > 0, ORDER - 2, 0)
+        begin = (np.cumsum(sizes) - sizes)[text] + ahead - again
+        sizes = np.minimum(stride, sizes[text] - ahead) + again
+        out, state = np.zeros(len(sizes)), 1 + np.where(ahead > 0, number[begin - 1], start).astype(np.int64)
         longest = np.argsort(-sizes, kind="stable")
         for at in range(sizes.max(initial=0)):
             longest = longest[:np.searchsorted(-sizes[longest], -at, side="left")]
@@ -160,7 +167,8 @@ class Automaton:
                 out[todo[~found]] += np.where(root, self.alone[word], self.back[now])[~found]
                 state[todo[~found]] = np.where(root, 1 + word, self.fail[now])[~found]
                 todo = todo[~(found | root)]
-        return out
+            out[at < again] = 0
+        return np.bincount(text, out, len(pieces))
 
 
 def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -176,8 +184,8 @@ def score(documents: DataFrame, held_out: Column, id_col: str = "doc_id", text_c
     n_blocks = math.ceil(size / block_bytes) or 1
     parts = 1 << (n_blocks - 1).bit_length()
     bits = min(64, int(size).bit_length() + 20)
-    squeeze = F.pandas_udf(lambda text: text.map(lambda t: zlib.compress(t.encode(), 1)), "binary")
-    expand = lambda text: text.map(lambda t: zlib.decompress(t).decode())
+    squeeze = F.pandas_udf(lambda text: text.map(lambda t: zstandard.compress(t.encode(), 1)), "binary")
+    expand = lambda text: text.map(lambda t: zstandard.decompress(t).decode())
     blocks = texts.withColumn("text", squeeze("text")).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -43,6 +43,15 @@ def test_probabilities_after_any_words_add_up_to_one():
         assert sum(10 ** x for x in following) == pytest.approx(1)
 
 
+def test_cut_texts_score_as_whole_ones():
+    words = np.random.default_rng(1).integers(0, 9, 400).astype(str)
+    runs = Runs(pd.Series([" ".join(words), "1 2 3", "", "4 5 6 7 8 9 10"]), np.array([True, False, True, False]))
+    model = Automaton(np.log10((runs.n[0] + 0.1) / 500), runs)
+    whole = model.traverse(runs.tokens, runs.sizes)
+    for stride in (2, 3, 7, 401):
+        assert model.traverse(runs.tokens, runs.sizes, stride=stride) == pytest.approx(whole)
+
+
 def test_every_run_counts_however_rare(spark):
     # Each pair of words occurs once among many others, and still makes its order likelier.
     texts = [f"w{k} x{k} y{k}" for k in range(300)] + ["w7 x7 y7", "y7 w7 x8"]
