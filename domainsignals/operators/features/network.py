@@ -46,6 +46,14 @@ def locate_ips(ips: DataFrame, ip_geo: DataFrame, ip_col: str = "ip_num") -> Dat
     return ips.join(located, ip_col, "left").select(*ips.columns, "country")
 
 
+def locate_rows(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:
+    """As ``locate_ips``, for rows that are costly to read twice: each row meets the ranges that share its top 16 bits."""
+    top = F.explode(F.sequence(F.shiftright("lo", 16), F.shiftright("hi", 16))).alias("top")
+    geo = ip_geo.select(top, "lo", "hi", "country")
+    inside = (F.shiftright(rows["ip_num"], 16) == geo["top"]) & (rows["ip_num"] >= geo["lo"]) & (rows["ip_num"] <= geo["hi"])
+    return rows.join(geo, inside, "left").drop("top", "lo", "hi")
+
+
 def known_then(evidence: DataFrame, dated: str, name: str, moments: DataFrame) -> DataFrame:
     """The evidence about each name of ``moments`` ``(domain, name, known_at)`` that is dated at or before its
     ``known_at``. ``name`` is the evidence's own column of names, compared in ASCII lower case; ``domain``
@@ -72,7 +80,7 @@ def dns_features(dns_records: DataFrame, ip_geo: DataFrame, lists: ReferenceList
     rows = dns_rows(dns_records, key)
     relays = lists.table("tor_ip", "relay").withColumn("is_relay", F.lit(True))
     rows = rows.join(relays, (rows["rtype"] == "A") & (rows["value"] == relays["relay"]), "left")
-    rows = locate_ips(rows, ip_geo)
+    rows = locate_rows(rows, ip_geo)
     ip_value = F.when(F.col("rtype").isin("A", "AAAA") & (F.col("value") != ""), F.col("value"))
     return rows.groupBy("key").agg(
         F.count_distinct(ip_value).alias("numberips"),
