@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 from domainsignals.functions.text import ascii_lower
 from domainsignals.operators import components
 from domainsignals.operators.analytics import a_records
-from domainsignals.session import checkpointed
+from domainsignals.session import Scratch, checkpointed
 
-TOLERANCE = 1e-6  # scores have settled when STEPS rounds change none by more
-STEPS = 5
+TOLERANCE = 1e-7  # scores have settled when averaging once more changes none by more
 
 
 def address_edges(dns_records: DataFrame) -> DataFrame:
@@ -43,43 +42,22 @@ def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int | No
                        tolerance: float = TOLERANCE) -> DataFrame:
     """Spread verdicts over shared addresses until the scores have settled.
 
-    ``labels`` is ``(key, label)`` with label 1.0 malicious or 0.0 benign. Every name starts
-    from its label, or the mean label when it has none. Each round, an address scores the
-    mean of its names, and an unlabelled name takes the mean of its addresses; labelled
-    names keep their label. The rounds end when ``STEPS`` of them together change no address's
-    score by more than ``tolerance``, or after ``iterations`` if that is given. Names that no
-    verdict reaches keep the mean label. Returns ``(key, labelled, label, score, shared_ips,
-    labelled_neighbours)`` where ``shared_ips`` counts its addresses used by another name
-    and ``labelled_neighbours`` sums, over its addresses, the other labelled names there.
+    ``labels`` is ``(key, label)`` with label 1.0 malicious or 0.0 benign. In the settled state an
+    address scores the mean of its names, an unlabelled name scores the mean of its addresses, and
+    labelled names keep their label. ``settled_scores`` finds it, in at most ``iterations`` rounds if
+    that is given. Names that no verdict reaches keep the mean label. Returns ``(key, labelled, label,
+    score, shared_ips, labelled_neighbours)`` where ``shared_ips`` counts its addresses used by another
+    name and ``labelled_neighbours`` sums, over its addresses, the other labelled names there.
     """
     edges = edges.transform(checkpointed)
     nodes = edges.select("key").distinct()
     prior = labels.agg(F.avg("label")).first()[0]
     prior = 0.5 if prior is None else float(prior)
     state = nodes.join(labels, "key", "left").select("key", "label").transform(checkpointed)
-
-    # Labelled names add the same to their addresses in every round, so only the others' edges are walked.
-    placed = edges.join(state, "key")
-    free = placed.where("label is null").select("key", "ip").transform(checkpointed)
-    fixed = (placed.groupBy("ip").agg(F.coalesce(F.sum("label"), F.lit(0.0)).alias("sum"), F.count(F.lit(1)).alias("names"))
-             .join(free.select("ip").distinct(), "ip", "left_semi").transform(checkpointed))
-
-    def addresses(names: DataFrame) -> DataFrame:
-        others = free.join(names, "key").groupBy("ip").agg(F.sum("score").alias("others"))
-        return fixed.join(others, "ip").select("ip", ((F.col("sum") + F.col("others")) / F.col("names")).alias("s"))
-
-    def names(scores: DataFrame) -> DataFrame:
-        return free.join(scores, "ip").groupBy("key").agg(F.avg("s").alias("score"))
-
-    scores = addresses(free.select("key").distinct().withColumn("score", F.lit(prior))).transform(checkpointed)
-    done, change = 1, None
-    while (iterations is None or done < iterations) and (change is None or change > tolerance):
-        before, steps = scores, STEPS if iterations is None else min(STEPS, iterations - done)
-        for _ in range(steps):
-            scores = addresses(names(scores))
-        scores, done = scores.transform(checkpointed), done + steps
-        change = scores.join(before.toDF("ip", "before"), "ip").agg(F.max(F.abs(F.col("s") - F.col("before")))).first()[0] or 0.0
-    state = (state.join(names(scores), "key", "left")
+    placed = edges.join(state, "key").transform(checkpointed)
+    free = placed.where("label is null").select("key", "ip")
+    scores = settled_scores(placed, prior, iterations, tolerance)
+    state = (state.join(free.join(scores, "ip").groupBy("key").agg(F.avg("s").alias("score")), "key", "left")
              .select("key", "label", F.coalesce("label", "score").alias("score")).transform(checkpointed))
     per_ip = edges.join(state, "key").groupBy("ip").agg(
         F.count(F.lit(1)).alias("names"), F.count("label").alias("labelled"))
@@ -92,6 +70,57 @@ def propagate_verdicts(edges: DataFrame, labels: DataFrame, iterations: int | No
                     "shared_ips", F.col("labelled_neighbours").cast("bigint").alias("labelled_neighbours")))
 
 
+def settled_scores(placed: DataFrame, prior: float, iterations: int | None, tolerance: float) -> DataFrame:
+    """``(ip, s)``: the settled score of every address, from edges ``(key, ip, label)``.
+
+    The settled scores solve one linear equation per address: its score times its names equals the sum of
+    their labels and of the means of those without a label. The matrix is symmetric, so conjugate gradients solve it,
+    in far fewer rounds than repeated averaging. A name without a label and with one address only repeats that
+    address's score, so it is left out. Where no label reaches, ``prior`` solves the equations from the start.
+    The rounds end when averaging once more would change no score by more than ``tolerance``.
+    """
+    spark = placed.sparkSession
+    scratch = Scratch(spark, "propagation")
+    degree = placed.where("label is null").groupBy("key").agg(F.count(F.lit(1)).alias("degree")).where("degree > 1")
+    linked = placed.where("label is null").join(degree, "key").select("key", "ip", "degree")
+    # Laid out once by each end, so that a round moves scores only.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_ip = linked.select("key", "ip").repartition(parts, "ip").transform(checkpointed)
+    by_key = linked.repartition(parts, "key").transform(checkpointed)
+
+    own = placed.groupBy("ip").agg(F.coalesce(F.sum("label"), F.lit(0.0)).alias("sum"), F.count("label").alias("labelled"))
+    links = by_key.groupBy("ip").agg(F.count(F.lit(1)).alias("links"), F.sum(1 / F.col("degree")).alias("self"))
+    addresses = scratch.keep(own.join(links, "ip", "left"))
+    alone = addresses.where("links is null").select("ip", F.when(F.col("labelled") > 0, F.col("sum") / F.col("labelled")).otherwise(prior).alias("s"))
+    rest = F.col("sum") - F.col("labelled") * prior
+    names = F.col("labelled") + F.col("links")
+    state = addresses.where("links is not null").select(
+        "ip", names.alias("names"), (names - F.col("self")).alias("diagonal"), F.lit(prior).alias("s"), rest.alias("rest"),
+        (rest / (names - F.col("self"))).alias("step"))
+
+    done, correction = 0, F.col("rest") / F.col("diagonal")
+    moved = addresses
+    while iterations is None or done < iterations:
+        means = by_ip.join(state.select("ip", "step"), "ip").groupBy("key").agg(F.avg("step").alias("mean"))
+        around = by_key.join(means, "key").groupBy("ip").agg(F.sum("mean").alias("around"))
+        before, moved = moved, scratch.keep(state.join(around, "ip").withColumn("pull", F.col("names") * F.col("step") - F.col("around")).drop("around"))
+        if done:
+            scratch.drop(before)
+        size, along, cross, pull, largest = moved.agg(
+            F.sum(correction * F.col("rest")), F.sum(F.col("step") * F.col("pull")), F.sum(correction * F.col("pull")),
+            F.sum(F.col("pull") * F.col("pull") / F.col("diagonal")), F.max(F.abs(correction))).first()
+        if not largest or largest <= tolerance or along <= 0:
+            state = moved
+            break
+        length = size / along
+        turn = max(size - 2 * length * cross + length * length * pull, 0.0) / size
+        rest = F.col("rest") - length * F.col("pull")
+        state = moved.select("ip", "names", "diagonal", (F.col("s") + length * F.col("step")).alias("s"), rest.alias("rest"),
+                             (rest / F.col("diagonal") + turn * F.col("step")).alias("step"))
+        done += 1
+    return alone.union(state.select("ip", "s"))
+
+
 def verdict_labels(verdicts: DataFrame) -> DataFrame:
     """Latest verdict per lower-cased name as ``(key, label)``."""
     latest = F.max(F.struct("labeled_at", "verdict_id", "malicious")).alias("v")

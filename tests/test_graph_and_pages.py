@@ -69,6 +69,14 @@ def test_propagation_settles_along_a_chain(spark):
     assert all(abs(got[f"n{k}.test"] - (1 - k / 9)) < 1e-4 for k in range(10))
 
 
+def test_propagation_settles_in_few_rounds(spark):
+    # Averaging passes a verdict on by one address a round and would need hundreds of rounds here.
+    edges = spark.createDataFrame([(f"n{k + d}.test", str(k)) for k in range(11) for d in (0, 1)], "key STRING, ip STRING")
+    labels = spark.createDataFrame([("n0.test", 1.0), ("n11.test", 0.0)], "key STRING, label DOUBLE")
+    got = {r.key: r.score for r in G.propagate_verdicts(edges, labels, iterations=11).collect()}
+    assert all(abs(got[f"n{k}.test"] - (1 - k / 11)) < 1e-4 for k in range(12))
+
+
 def brute_pairs(spark, base, low):
     pages = ND.landing_pages(jobs.Tables(spark, base).web_crawl, F.col("domain")).where(
         (F.col("http_status") == 200) & F.col("html").isNotNull()).select("key", "html").collect()
