@@ -4,7 +4,8 @@ Requests ``(domain, feature, url)`` are spread over ``partitions`` tasks; each t
 works through its Arrow batches with a bounded thread pool, so the
 load on the service is capped at ``partitions * threads`` requests in flight. A transport
 failure (DNS, connect, timeout, HTTP status other than 200) gives the body ``{}`` and an
-``error`` text; the body of a successful call is kept as received and validated by the
+``error`` text. Failed requests are tried again once the others of their batch are through, when a short outage may
+be over; the body of a successful call is kept as received and validated by the
 same strict JSON-object check as recorded answers. The transport is a plain function and
 can be replaced, for example in tests.
 
@@ -14,11 +15,12 @@ second action would call the service again.
 
 from __future__ import annotations
 
+import socket
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -29,12 +31,26 @@ from domainsignals.operators.custom import custom_responses
 
 # A transport takes a URL and returns (status code, body text); it raises on failure.
 Transport = Callable[[str], "tuple[int, str]"]
+NAME_RETRY = 0.1
 
 
 def http_transport(timeout: float = 5.0) -> Transport:
+    """Get a URL over HTTP. A host whose name could not be resolved is looked up again after ``NAME_RETRY`` seconds;
+    until then, requests to it fail with the same error."""
+    unresolved: dict[str, tuple[float, OSError]] = {}
+
     def get(url: str) -> tuple[int, str]:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+        host = "/".join(url.split("/", 3)[:3])
+        since, reason = unresolved.get(host, (-NAME_RETRY, None))
+        if time.monotonic() < since + NAME_RETRY and reason:
+            raise urllib.error.URLError(reason)
+        try:
+            with urllib.request.urlopen(url, timeout=timeout) as resp:
+                return resp.status, resp.read().decode("utf-8", errors="replace")
+        except urllib.error.URLError as e:
+            if isinstance(e.reason, socket.gaierror):
+                unresolved[host] = time.monotonic(), e.reason
+            raise
     return get
 
 
@@ -50,13 +66,22 @@ def _fetch_one(transport: Transport, url: str) -> tuple[str | None, str | None]:
     return body, None
 
 
-def _fetch_with_retries(transport: Transport, url: str, retries: int) -> tuple[str | None, str | None, datetime]:
-    """The answer, or the last error, and when it came."""
-    for _ in range(retries + 1):
-        body, error = _fetch_one(transport, url)
-        if error is None:
-            break
-    return body, error, datetime.now(UTC)
+def _fetch_all(transport: Transport, urls: Sequence[str], retries: int, threads: int) -> tuple[list, list, list]:
+    """Each URL's answer, or its last error, and when that came in seconds since 1970."""
+    bodies, errors, times = ([None] * len(urls) for _ in range(3))
+
+    def work(waiting: Iterator[int]) -> None:
+        for i in waiting:
+            bodies[i], errors[i] = _fetch_one(transport, urls[i])
+            times[i] = time.time()
+
+    left = list(range(len(urls)))
+    with ThreadPoolExecutor(max_workers=threads) as pool:
+        for _ in range(retries + 1):
+            waiting = iter(left)  # shared, so that each thread takes the next request when it is free
+            list(pool.map(work, [waiting] * threads))
+            left = [i for i in left if errors[i] is not None]
+    return bodies, errors, times
 
 
 def fetch_responses(requests: DataFrame, transport: Transport | None = None, partitions: int | None = None,
@@ -70,14 +95,11 @@ def fetch_responses(requests: DataFrame, transport: Transport | None = None, par
     get = transport or http_transport()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=threads) as pool:
-            for pdf in batches:
-                results = list(pool.map(lambda u: _fetch_with_retries(get, u, retries), pdf["url"].tolist()))
-                out = pdf[["domain", "feature", "url"]].copy()
-                out["raw"] = [r[0] for r in results]
-                out["error"] = [r[1] for r in results]
-                out["fetched_at"] = [r[2] for r in results]
-                yield out
+        for pdf in batches:
+            out = pdf[["domain", "feature", "url"]].copy()
+            out["raw"], out["error"], times = _fetch_all(get, pdf["url"].tolist(), retries, threads)
+            out["fetched_at"] = pd.to_datetime(times, unit="s", utc=True).as_unit("us")
+            yield out
 
     schema = "domain STRING, feature STRING, url STRING, raw STRING, error STRING, fetched_at TIMESTAMP"
     fetched = requests.select("domain", "feature", "url").repartition(partitions).mapInPandas(run, schema)
