@@ -30,7 +30,7 @@ from domainsignals.functions import json as J
 from domainsignals.operators import lookups as L
 from domainsignals.operators.feed_stats import utc_day
 from domainsignals.plans.status_store import StatusStore
-from domainsignals.session import checkpointed, list_dir, path_exists, written
+from domainsignals.session import checkpointed, list_dir, new_run_dir, path_exists, written
 from domainsignals.sources.feed import feed_domains, read_feed
 from domainsignals.sources.schemas import DOMAIN_STATUS, FEATURE_RESPONSES
 
@@ -139,6 +139,23 @@ def recheck_born(store: StatusStore, responses: DataFrame) -> DataFrame:
     return checked
 
 
+def by_day(feed: DataFrame, responses: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The feed's lines ``(line, received_at, day)`` once per day, and the latest answers with the first day of
+    their domain, the only one on which it can be new. Both are written in a folder per day, so that a day's run
+    reads its own part only."""
+    spark, path = feed.sparkSession, new_run_dir(feed.sparkSession, "by-day")
+
+    def laid_out(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.partitionBy("day").parquet(f"{path}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
+
+    lines = feed.groupBy("line", utc_day(F.col("received_at")).alias("day")).agg(F.max("received_at").alias("received_at"))
+    seen = laid_out(lines.where("day IS NOT NULL").select("line", "received_at", "day"), "lines")
+    first = seen.groupBy(F.col("line").alias("domain")).agg(F.min("day").alias("day"))
+    latest = L.latest_for(responses, names).join(first, "domain")
+    return seen, laid_out(latest.select(*FEATURE_RESPONSES.fieldNames(), "day"), "answers")
+
+
 def backfill(feed: DataFrame, store: StatusStore, responses: DataFrame, out_dir: str, names: Sequence[str] = CATALOG) -> DataFrame:
     """Enrich a stored feed day by day, as if the job had run every day, and report each run.
 
@@ -146,11 +163,13 @@ def backfill(feed: DataFrame, store: StatusStore, responses: DataFrame, out_dir:
     finished day that is run again rewrites what it wrote. The store may be empty or not exist. Returns
     ``(day, new_domains, alive_domains, known_domains)``, the last one counting the store after the run.
     """
-    day = utc_day(F.col("received_at"))
+    spark = feed.sparkSession
+    seen, answers = by_day(feed, responses, names)
     number = F.datediff("day", F.lit("1970-01-01").cast("date"))
-    days = feed.select(day.alias("day")).distinct().where("day IS NOT NULL").select("day", number.cast("long").alias("batch"))
+    days = seen.select("day").distinct().select("day", number.cast("long").alias("batch"))
     for run in days.orderBy("day").collect():
-        process_batch(feed.sparkSession, feed.where(day == F.lit(run["day"])), run["batch"], store, responses, out_dir, names)
+        today = F.col("day") == F.lit(run["day"])
+        process_batch(spark, seen.where(today), run["batch"], store, answers.where(today), out_dir, names)
     counts = store.documents().groupBy("batch").agg(F.count(F.when(F.col("step") == 0, 1)).alias("new"), F.count(F.when(F.col("step") == 1, 1)).alias("alive"),
                                                    F.countDistinct("domain").alias("domains"))
     known = F.coalesce(F.sum("domains").over(Window.orderBy("batch")), F.lit(0))  # one row per run

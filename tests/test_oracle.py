@@ -1,10 +1,14 @@
 """Each job that has a reference SQL file returns exactly the rows of that SQL."""
 
 import os
+from datetime import UTC, datetime
 
 import pytest
 
 from domainsignals import jobs, sql
+from domainsignals.plans.enrich import backfill
+from domainsignals.plans.status_store import StatusStore
+from domainsignals.sources.schemas import FEATURE_RESPONSES
 from tests.compare import diff, oracle_rows
 from tests.conftest import data_root
 
@@ -34,3 +38,20 @@ def test_backfill_matches_reference_sql(spark, sf001, scratch):
     os.symlink(f"{sf001}/feature_responses.parquet", f"{scratch}/tables/feature_responses.parquet")
     got = jobs.backfill_from_empty_store(spark, f"{scratch}/tables").collect()
     assert len(got) == 3 and diff(got, oracle_rows(f"{scratch}/tables", sql.load("backfill_from_empty_store"))) == ([], [])
+
+
+def test_backfill_reads_the_answers_once(spark, scratch):
+    at = [datetime(2026, 3, day, 12, tzinfo=UTC) for day in (1, 2, 3)]
+    feed = spark.createDataFrame([(at[0], "a.test"), (at[0], None), (at[1], "a.test"), (at[1], "b.test"), (at[2], None)], "received_at timestamp, line string")
+    rows = [(k, name, "numberips", '{"result": 1}', at[0]) for k, name in enumerate(("a.test", "b.test", "other.test"))]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    responses = spark.createDataFrame(rows, FEATURE_RESPONSES).mapInPandas(counted, FEATURE_RESPONSES)
+    found = backfill(feed, StatusStore(spark, f"{scratch}/status"), responses, f"{scratch}/out", ["numberips"]).orderBy("day").collect()
+    assert [tuple(r)[1:] for r in found] == [(1, 1, 1), (1, 1, 2), (0, 0, 2)]
+    assert read.value == len(rows)
