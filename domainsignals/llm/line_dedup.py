@@ -9,7 +9,8 @@ with the exact Jaccard similarity of all their shingles, links are joined into c
 a component keeps its first line (smallest document, then position).
 
 Signatures use the shingles that start at white space, ``a``, ``o`` or a letter of a script
-without capitals, about a third of all; the exact check uses every shingle. A line under
+without capitals, about a third of all. Where these are under a fifth, as in Cyrillic text, numbers or
+codes, a line also has a signature and buckets of every shingle. The exact check uses every shingle. A line under
 ``MIN_CHARS`` has too few shingles to be nearly another and counts as repeated only when equal.
 Blank lines separate paragraphs and hold nothing that could repeat, so they stay. Only built-in
 expressions run.
@@ -30,11 +31,12 @@ MIN_CHARS = 25
 STARTS = r"(?s)(?=([\sao\p{Lo}].{7}))"
 ALL = r"(?s)(?=(.{8}))"
 SIDE = 4
+START = r"[\sao\p{Lo}]"
 
 
-def signature(line: Column) -> Column:
+def signature(line: Column, shingles: str = STARTS) -> Column:
     """16 min-wise coordinates of a line."""
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(STARTS), 1), lambda s: F.xxhash64(s))
+    hashes = F.transform(F.regexp_extract_all(line, F.lit(shingles), 1), lambda s: F.xxhash64(s))
     zone = lambda x: F.shiftright(x, 60).cast("int")  # -8 to 7
 
     def coordinates(s: Column) -> Column:
@@ -46,12 +48,13 @@ def signature(line: Column) -> Column:
     return let(F.sort_array(hashes), coordinates)
 
 
-def buckets(coordinates: Column) -> list[Column]:
-    """The 12 bucket keys of a line's signature."""
+def buckets(coordinates: Column, kind: int = 0) -> list[Column]:
+    """The 12 bucket keys of a line's signature, null without one; each ``kind`` of signature has its own."""
     square = [[(r, c) for c in range(SIDE)] for r in range(SIDE)]
     square += [[(r, c) for r in range(SIDE)] for c in range(SIDE)]
     square += [[(r, (r + d) % SIDE) for r in range(SIDE)] for d in range(SIDE)]
-    return [F.xxhash64(F.lit(k), *[F.get(coordinates, F.lit(r * SIDE + c)) for r, c in cells]) for k, cells in enumerate(square)]
+    return [F.when(coordinates.isNotNull(), F.xxhash64(F.lit(k), *[F.get(coordinates, F.lit(r * SIDE + c)) for r, c in cells]))
+            for k, cells in enumerate(square, kind * len(square))]
 
 
 def lines_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -72,12 +75,15 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """``(id, position, first_<id>, first_position)`` of each line to remove, with the line that
     stays in its place. A null text has no lines."""
     lines = lines_of(documents, id_col, text_col)
-    columns = [f"k{i}" for i in range(3 * SIDE)]
+    columns = [f"k{i}" for i in range(2 * 3 * SIDE)]
     long = F.length("text") >= MIN_CHARS
-    signed = lines.select("line", long.alias("long"), F.when(long, signature(F.col("text"))).alias("signature"))
-    distinct = written(signed.select("line", "long", *[k.alias(c) for k, c in zip(buckets(F.col("signature")), columns, strict=True)])
+    few = 5 * F.regexp_count("text", F.lit(START)) < F.length("text")
+    signed = lines.select("line", long.alias("long"), F.when(long, signature(F.col("text"))).alias("signature"),
+                          F.when(long & few, signature(F.col("text"), ALL)).alias("whole"))
+    keys = buckets(F.col("signature")) + buckets(F.col("whole"), 1)
+    distinct = written(signed.select("line", "long", *[k.alias(c) for k, c in zip(keys, columns, strict=True)])
                        .groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.max("long").alias("long"), *[F.max(c).alias(c) for c in columns]), "lines")
-    members = distinct.where("long").select(F.col("line").alias("id"), F.explode(F.array(*columns)).alias("bucket"))
+    members = distinct.where("long").select(F.col("line").alias("id"), F.explode(F.array_compact(F.array(*columns))).alias("bucket"))
     component = link(members, partial(line_shingles, lines), threshold).toDF("line", "component")
     again = distinct.where("copies > 1").select("line").join(component, "line", "left_anti").select("line", F.col("line").alias("component"))
     component = written(component.union(again), "components")

@@ -69,6 +69,19 @@ def test_short_lines_repeat_only_when_equal(spark):
     assert found == {(2, 0, 1, 0), (3, 2, 3, 0)}
 
 
+def test_lines_of_any_alphabet_repeat_nearly(spark):
+    # Made-up serial numbers, codes and Cyrillic letters, each with a copy that differs in one character.
+    rng = random.Random(11)
+    rows = []
+    for letters in ("0123456789", "bcdfghjk-", "бвгджзкл"):
+        for _ in range(6):
+            line = "".join(rng.choices(letters, k=120))
+            rows += [line, line[:60] + "#" + line[61:]]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r.doc_id, r.first_doc_id) for r in repeated_lines(docs).collect()}
+    assert found == {(k + 1, k) for k in range(0, len(rows), 2)}
+
+
 def test_linking_equals_all_pairs_of_a_bucket(spark):
     # Sliding windows: an item is similar only to its next neighbours, never to a common centre.
     near = lambda a, b: len(a & b) / len(a | b) >= 0.8
