@@ -66,7 +66,7 @@ def lines_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 def line_shingles(lines: DataFrame, ids: DataFrame) -> DataFrame:
     """``(id, items)``: all distinct shingles of the given lines."""
-    texts = lines.select(F.col("line").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    texts = written(lines.select(F.col("line").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
     every = F.transform(F.regexp_extract_all("text", F.lit(ALL), 1), lambda s: F.hash(s))
     return texts.select("id", F.array_distinct(every).alias("items"))
 

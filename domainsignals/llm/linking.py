@@ -3,29 +3,32 @@
 Every item of a bucket is first compared with the bucket's most central item, the one with the
 most company over all its buckets: the original in a group of edited copies. What is then still
 apart is compared in rounds. In each, some items lead: they are compared with all items of their
-buckets that belong to other components, and have then met everyone and leave. The share of
-leaders grows ``GROWTH``-fold from a few in the largest bucket to all items, and a bucket is done
-when its items are one component. So a large group is joined by its first few leaders, and every
-pair of a bucket is in the end compared or in one component: the components are those that
-comparing all pairs would give.
-
-Heavily edited copies share buckets with their whole group and yet belong to nobody. They are told by the elements
-that no other item has: two items can't have more in common than either shares with anyone. Items that fall short of the
-threshold by this count leave before the rounds, and a pair that does is never formed.
+buckets that belong to other components, and have then met everyone and leave. In buckets of up to
+``SMALL`` items all lead at once; in larger ones the share of leaders grows ``GROWTH``-fold from a few in the
+largest bucket to all items, and a bucket is done when its items are one component. So a large group is
+joined by its first few leaders, and every pair of a bucket is in the end compared or in one
+component: the components are those that comparing all pairs would give.
+
+Heavily edited copies share buckets with their whole group and yet belong to nobody. Each item therefore has an
+outline: its number of elements, and for each of ``64 * WORDS`` places whether an odd number of them hash to it. Two
+outlines differ in no more places than the items have elements apart, so a pair whose outlines differ in too many
+can't reach the threshold and is never formed. Only pairs that pass are compared element by element.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domainsignals.operators.components import connected_components
 from domainsignals.session import Scratch
 
 GROWTH = 8
+SMALL = 64
 SLICE = 1000  # members of a bucket that one task compares with its leaders
+WORDS = 8
 
 
 def jaccard(a: str, b: str):
@@ -34,10 +37,33 @@ def jaccard(a: str, b: str):
     return common / (F.size(a) + F.size(b) - common)
 
 
-def similar(pairs: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+def similar(pairs: DataFrame, items: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
     """The pairs ``(a, b)`` whose items have at least this Jaccard similarity."""
-    return (pairs.join(items.toDF("a", "items_a"), "a").join(items.toDF("b", "items_b"), "b")
-            .where(jaccard("items_a", "items_b") >= threshold).select("a", "b"))
+    pairs = scratch.keep(pairs.distinct())
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    items = scratch.keep(items.join(ids, "id", "left_semi"))
+    found = scratch.keep(pairs.join(items.toDF("a", "items_a"), "a").join(items.toDF("b", "items_b"), "b")
+                         .where(jaccard("items_a", "items_b") >= threshold).select("a", "b"))
+    scratch.drop(pairs, items)
+    return found
+
+
+def outlines(items: DataFrame) -> DataFrame:
+    """``(id, n, bits)``: the number of elements of each item, and the parity of those at each place. An id that repeats
+    has an outline for each of its rows."""
+    rows = items.select("id", "items", F.monotonically_increasing_id().alias("row"))
+    places = rows.select("id", "row", F.explode("items").alias("element"))
+    places = places.select("id", "row", F.pmod(F.hash("element"), F.lit(64 * WORDS)).alias("place"))
+    places = places.select("id", "row", F.shiftright("place", 6).alias("word"), F.expr("shiftleft(1L, place & 63)").alias("bit"))
+    words = [F.coalesce(F.bit_xor(F.when(F.col("word") == k, F.col("bit"))), F.lit(0)) for k in range(WORDS)]
+    return places.groupBy("id", "row").agg(F.count(F.lit(1)).alias("n"), F.array(*words).alias("bits")).drop("row")
+
+
+def may_resemble(n: str, bits: str, other_n: str, other_bits: str, threshold: float) -> Column:
+    """Whether two outlines leave room for this similarity; never false for a pair that has it."""
+    apart = sum((F.bit_count(F.get(bits, F.lit(k)).bitwiseXOR(F.get(other_bits, F.lit(k)))) for k in range(WORDS)), F.lit(0))
+    most = (F.col(n) + F.col(other_n)) * ((1 - threshold) / (1 + threshold)) + 1e-6
+    return (F.abs(F.col(n) - F.col(other_n)) <= most) & (apart <= most)
 
 
 def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
@@ -45,7 +71,8 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
 
     ``members`` has a row ``(id, bucket)`` for each bucket an item falls into, without repeats.
     ``items_of`` takes a table with column ``id`` and returns ``(id, items)`` for those ids, the
-    sets to compare; it is asked once, for the items that share a bucket.
+    sets to compare. It is asked once, for the items that share a bucket, and what it returns is read several
+    times, mostly for a few ids.
     """
     pair = (F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     scratch = Scratch(members.sparkSession, "linking")
@@ -53,24 +80,24 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
     sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     shared = scratch.keep(members.join(sizes, "bucket"))
     company = scratch.keep(shared.groupBy("id").agg(F.sum("size").alias("company")))
-    items = scratch.keep(items_of(company.select("id")))
+    items = items_of(company.select("id"))
+    outline = scratch.keep(outlines(items))
 
     central = scratch.keep(shared.select("id", "bucket").join(company, "id")
                            .groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("leader")))
-    links = scratch.keep(similar(shared.join(central, "bucket").where("id != leader").select(*pair).distinct(), items, threshold))
+    met = shared.join(central, "bucket").where("id != leader").select(*pair).distinct()
+    met = (met.join(outline.toDF("a", "n", "bits"), "a").join(outline.toDF("b", "other_n", "other_bits"), "b")
+           .where(may_resemble("n", "bits", "other_n", "other_bits", threshold)).select("a", "b"))
+    links = similar(met, items, threshold, scratch)
     component = connected_components(links).toDF("id", "component")
-    scratch.drop(company, central, links)
+    scratch.drop(central, links)
 
-    placed, split = still_apart(shared.select("id", "bucket", "size"), component, scratch)
+    placed, split = still_apart(shared, component, scratch)
+    scratch.drop(shared)
     if split is None:
         return component.toDF("node", "component")
-    apart = placed.join(split, "bucket")
-    hopeful = scratch.keep(apart.join(common_elements(items.join(apart.select("id"), "id", "left_semi")), "id")
-                           .where(F.col("common") >= threshold * F.col("n")).drop("component"))
-    # Two items meet in the smallest bucket they share only, so each carries its smaller ones.
-    every = hopeful.groupBy("id").agg(F.collect_list("bucket").alias("all"))
-    apart = scratch.keep(hopeful.join(every, "id").withColumn("smaller", F.filter("all", lambda b: b < F.col("bucket"))).drop("all"))
-    scratch.drop(shared, placed, split, hopeful)
+    apart = scratch.keep(without_loners(placed.join(split, "bucket").drop("component"), items, threshold).join(outline, "id"))
+    scratch.drop(placed, split, outline)
     largest, share = apart.agg(F.max("size")).first()[0] or 0, 1
     while share * GROWTH ** 2 <= largest:
         share *= GROWTH
@@ -78,18 +105,29 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
         placed, split = still_apart(apart, component, scratch)
         if split is None:
             break
-        # An item leads in all its buckets at once, so that a pair is compared once; small buckets need no rounds.
-        leads = (F.col("size") <= GROWTH) | (F.pmod(F.xxhash64("id", F.lit("leads")), F.lit(share)) == 0)
+        # An item leads in all its buckets at once; small buckets need no rounds.
+        leads = (F.col("size") <= SMALL) | (F.pmod(F.xxhash64("id", F.lit("leads")), F.lit(share)) == 0)
         current = placed.join(split, "bucket").withColumn("leads", leads)
-        found = scratch.keep(similar(led_pairs(current, threshold).select(*pair), items, threshold))
+        found = similar(led_pairs(current, threshold).select(*pair), items, threshold, scratch)
         if not found.isEmpty():
             component = connected_components(component.toDF("a", "b").union(found)).toDF("id", "component")
         done, apart = apart, scratch.keep(current.where(~F.col("leads")).drop("leads", "component"))
         scratch.drop(done, placed, split, found)
         share //= GROWTH
+    scratch.drop(apart)
     return component.toDF("node", "component")
 
 
+def without_loners(apart: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+    """``apart`` without the items of buckets above ``SLICE`` that have too little in common with all others there.
+    Two items can't have more in common than either shares with anyone."""
+    crowd = apart.where(F.col("size") > SLICE).select("id").distinct()
+    if crowd.isEmpty():
+        return apart
+    loners = common_elements(items.join(crowd, "id", "left_semi")).where(F.col("common") < threshold * F.col("n")).select("id", F.lit(True).alias("loner"))
+    return apart.join(loners, "id", "left").where((F.col("size") <= SLICE) | F.col("loner").isNull()).drop("loner")
+
+
 def still_apart(rows: DataFrame, component: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
     """``rows`` with their ``component``, and the buckets that hold several; None if there are none."""
     placed = scratch.keep(rows.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
@@ -111,10 +149,7 @@ def led_pairs(placed: DataFrame, threshold: float) -> DataFrame:
     slices = F.ceil(F.col("size") / SLICE).cast("int")
     leaders = placed.where("leads").select("bucket", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
                                            F.col("id").alias("leader"), F.col("component").alias("of"),
-                                           F.col("n").alias("leader_n"), F.col("common").alias("leader_common"),
-                                           F.col("smaller").alias("leader_smaller"))
-    most = F.least("common", "leader_common")
+                                           F.col("n").alias("leader_n"), F.col("bits").alias("leader_bits"))
     return (placed.withColumn("slice", F.pmod(F.hash("id"), slices)).join(leaders, ["bucket", "slice"])
             .where("component != of and (not leads or id < leader)")
-            .where(~F.arrays_overlap("smaller", "leader_smaller"))
-            .where(most >= threshold * (F.col("n") + F.col("leader_n") - most)))
+            .where(may_resemble("n", "bits", "leader_n", "leader_bits", threshold)))

@@ -117,7 +117,7 @@ def near_duplicate_groups(documents: DataFrame, id_col: str = "doc_id", text_col
 
 def shingle_sets(documents: DataFrame, id_col: str, text_col: str, ids: DataFrame) -> DataFrame:
     """``(id, items)`` of the given ids; half of each hash is enough to compare two sets."""
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
+    texts = written(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi"), "texts")
     return texts.select("id", F.array_distinct(F.transform(shingles(plain_words(F.col("text"))),
                                                            lambda x: F.shiftright(x, 32).cast("int"))).alias("items"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from domainsignals.llm.decontaminate import drop_leaks
 from domainsignals.llm.line_dedup import drop_repeated_lines, repeated_lines
-from domainsignals.llm.linking import common_elements, link
+from domainsignals.llm.linking import common_elements, link, may_resemble, outlines
 from domainsignals.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, signatures
 from tests.llm.texts import edited, made_up_text
 
@@ -106,6 +106,17 @@ def test_heavily_edited_copies_cost_no_pairs(spark):
     assert all(common[k] == (200, sum(x < 200 for x in s)) for k, s in sets.items())
 
 
+def test_outlines_rule_out_edited_copies_only(spark):
+    # Copies of one set, each with its own share of other elements; every pair shares most of the original.
+    rng = random.Random(4)
+    sets = {k: [x if rng.random() > k / 200 else 1000 * k + x for x in range(300)] for k in range(60)}
+    outline = outlines(spark.createDataFrame(list(sets.items()), "id long, items array<int>")).cache()
+    pairs = outline.toDF("a", "n", "bits").join(outline.toDF("b", "other_n", "other_bits"), F.col("a") < F.col("b"))
+    left = {(r.a, r.b) for r in pairs.where(may_resemble("n", "bits", "other_n", "other_bits", 0.8)).select("a", "b").collect()}
+    near = {(a, b) for a in sets for b in range(a + 1, 60) if len({*sets[a]} & {*sets[b]}) >= 0.8 * len({*sets[a]} | {*sets[b]})}
+    assert near <= left and len(left) < 2 * len(near) < 60 * 59 / 4
+
+
 def test_clashing_columns_and_repeated_rows(spark):
     rng = random.Random(9)
     text, other = made_up_text(rng, 60), made_up_text(rng, 60)
