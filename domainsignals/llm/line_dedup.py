@@ -31,11 +31,10 @@ MIN_CHARS = 25
 STARTS = r"(?s)(?=([\sao\p{Lo}].{7}))"
 ALL = r"(?s)(?=(.{8}))"
 SIDE = 4
-START = r"[\sao\p{Lo}]"
 
 
 def signature(line: Column, shingles: str = STARTS) -> Column:
-    """16 min-wise coordinates of a line."""
+    """``(n, coordinates)``: the number of shingles of a line, and their 16 min-wise coordinates."""
     hashes = F.transform(F.regexp_extract_all(line, F.lit(shingles), 1), lambda s: F.xxhash64(s))
     zone = lambda x: F.shiftright(x, 60).cast("int")  # -8 to 7
 
@@ -45,7 +44,7 @@ def signature(line: Column, shingles: str = STARTS) -> Column:
         beyond = F.lit(7) - F.coalesce(zone(F.get(s, F.size(s) - 1)), F.lit(-9))
         return F.concat(F.flatten(own), F.array_repeat(F.coalesce(F.get(s, F.lit(0)), F.xxhash64(line)), beyond))
 
-    return let(F.sort_array(hashes), coordinates)
+    return let(F.sort_array(hashes), lambda s: F.struct(F.size(s).alias("n"), coordinates(s).alias("coordinates")))
 
 
 def buckets(coordinates: Column, kind: int = 0) -> list[Column]:
@@ -77,10 +76,10 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     lines = lines_of(documents, id_col, text_col)
     columns = [f"k{i}" for i in range(2 * 3 * SIDE)]
     long = F.length("text") >= MIN_CHARS
-    few = 5 * F.regexp_count("text", F.lit(START)) < F.length("text")
-    signed = lines.select("line", long.alias("long"), F.when(long, signature(F.col("text"))).alias("signature"),
-                          F.when(long & few, signature(F.col("text"), ALL)).alias("whole"))
-    keys = buckets(F.col("signature")) + buckets(F.col("whole"), 1)
+    signed = lines.select("line", "text", long.alias("long"), F.when(long, signature(F.col("text"))).alias("signature"))
+    few = 5 * F.col("signature.n") < F.length("text")
+    signed = signed.select("line", "long", "signature", F.when(few, signature(F.col("text"), ALL)).alias("whole"))
+    keys = buckets(F.col("signature.coordinates")) + buckets(F.col("whole.coordinates"), 1)
     distinct = written(signed.select("line", "long", *[k.alias(c) for k, c in zip(keys, columns, strict=True)])
                        .groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.max("long").alias("long"), *[F.max(c).alias(c) for c in columns]), "lines")
     members = distinct.where("long").select(F.col("line").alias("id"), F.explode(F.array_compact(F.array(*columns))).alias("bucket"))
