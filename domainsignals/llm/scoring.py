@@ -19,6 +19,7 @@ Then each block builds the part of the automaton that its documents walk through
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,8 +54,10 @@ class Runs:
     """
 
     def __init__(self, texts: pd.Series, train: np.ndarray):
-        place: dict[bytes, int] = {END.encode(): 0}
-        found = [np.array([0, *[place.setdefault(w, len(place)) for w in tokens_of(text)]], np.int32) for text in texts]
+        place: defaultdict[bytes, int] = defaultdict(None, {END.encode(): 0})
+        place.default_factory = place.__len__  # a new word gets the next number
+        found = [np.array([0, *map(place.__getitem__, tokens_of(text))], np.int32) for text in texts]
+        place.default_factory = None
         self.sizes = np.array([len(x) - 1 for x in found])
         text, inside = np.concatenate(found), np.concatenate([np.arange(len(x), dtype=np.int32) for x in found])
         del found
