@@ -45,6 +45,30 @@ def tokens_of(text: str) -> list[bytes]:
     return [*text.encode().split(), END.encode()]
 
 
+def distinct_pairs(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of whole numbers from 0, in order, and which of them is at each place."""
+    low_bits, place_bits = int(low.max(initial=0)).bit_length(), len(low).bit_length()
+    keys = (high.astype(np.int64) << low_bits) | low
+    if int(keys.max(initial=0)).bit_length() + place_bits > 63:
+        keys, which = np.unique(keys, return_inverse=True)
+    else:  # plain numbers that carry their place sort several times faster than places do
+        keys = np.sort((keys << place_bits) | np.arange(len(keys)))
+        place = keys & ((1 << place_bits) - 1)
+        keys >>= place_bits
+        new = np.diff(keys, prepend=-1) != 0
+        which = np.empty(len(keys), np.int64)
+        which[place] = np.cumsum(new) - 1
+        keys = keys[new]
+    return (keys >> low_bits).astype(np.int32), (keys & ((1 << low_bits) - 1)).astype(np.int32), which
+
+
+def hash_order(ids: np.ndarray) -> np.ndarray:
+    """Places of 64-bit hashes in the order of their first bits; where these are equal, the earlier place comes first."""
+    bits = np.uint64(len(ids).bit_length())
+    keys = np.sort((ids >> bits << bits) | np.arange(len(ids), dtype=np.uint64))
+    return (keys & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+
+
 class Runs:
     """The distinct runs of 1 to ``ORDER`` tokens in some texts, by length.
 
@@ -72,10 +96,9 @@ class Runs:
         run = text  # of the run that ends at each token
         for size in range(2, ORDER + 1):
             ends = np.flatnonzero(inside >= size - 1)
-            keys, which = np.unique((run[ends - 1].astype(np.int64) << _BITS) | text[ends], return_inverse=True)
-            before, last = (keys >> _BITS).astype(np.int32), (keys & ((1 << _BITS) - 1)).astype(np.int32)
+            before, last, which = distinct_pairs(run[ends - 1], text[ends])
             self.ids.append(self.ids[-1][before] * _STEP + self.ids[0][last])
-            self.n.append(np.bincount(which[learn[ends]], minlength=len(keys)).astype(np.int32))
+            self.n.append(np.bincount(which[learn[ends]], minlength=len(before)).astype(np.int32))
             self.before.append(before)
             self.last.append(last)
             if size < ORDER:
@@ -86,7 +109,7 @@ class Runs:
         """``(single, part, runs, n)`` for each of ``parts`` ranges of hashes that has any, ``parts`` being a power of two.
         Hashes are cut to their first ``bits`` bits."""
         for single, ids, n in ((True, self.ids[0], self.n[0]), (False, np.concatenate(self.ids[1:]), np.concatenate(self.n[1:]))):
-            order = np.argsort(ids)
+            order = hash_order(ids)
             ids, n = ids[order], n[order].astype(np.int64)
             short = ids >> np.uint64(64 - bits)
             part = (ids >> np.uint64(33)) * np.uint64(parts) >> np.uint64(31)
@@ -97,9 +120,9 @@ class Runs:
     def set_counts(self, single: np.ndarray, longer: np.ndarray) -> None:
         """Takes counts from the whole corpus, given in the order of the hashes."""
         counts = np.empty(len(longer), np.int64)
-        counts[np.argsort(np.concatenate(self.ids[1:]))] = longer
+        counts[hash_order(np.concatenate(self.ids[1:]))] = longer
         self.n = [np.empty(len(single), np.int64), *np.split(counts, np.cumsum([len(x) for x in self.ids[1:-1]]))]
-        self.n[0][np.argsort(self.ids[0])] = single
+        self.n[0][hash_order(self.ids[0])] = single
 
 
 def to_planes(numbers: np.ndarray) -> bytes:

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from domainsignals.llm.scoring import PRIOR, Automaton, Runs, score
+from domainsignals.llm.scoring import PRIOR, Automaton, Runs, distinct_pairs, hash_order, score
 
 TEXTS = [None, "", "The cat sat. The cat ran.", "the dog\tsat\x1fdown", "unknown words here", "A a A a a", "The cat sat on the mat"] + ["the cat sat on the mat"] * 20
 
@@ -70,3 +70,16 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
     assert {(r.doc_id, r.n_known, r.train_tokens) for r in score(docs, F.lit(True)).collect()} == {(1, 0, 0), (2, 0, 0)}
     assert score(docs.limit(0), F.lit(False)).count() == 0
+
+
+def test_sorted_with_places_equals_sorted_places():
+    rng = np.random.default_rng(2)
+    for high, low in ((900, 70), (2**31 - 1, 2**24 - 1)):  # the second pair is too wide to carry places
+        a, b = rng.integers(0, high, 5000, np.int32), rng.integers(0, low, 5000, np.int32)
+        a[::2], b[::2] = a[0], b[0]
+        keys, which = np.unique((a.astype(np.int64) << 24) | b, return_inverse=True)
+        before, last, place = distinct_pairs(a, b)
+        assert (before == keys >> 24).all() and (last == keys & (2**24 - 1)).all() and (place == which).all()
+    ids = rng.integers(0, 2**64 - 1, 5000, np.uint64)
+    assert (hash_order(ids) == np.argsort(ids)).all()
+    assert not len(hash_order(ids[:0])) and not len(distinct_pairs(a[:0], b[:0])[2])
