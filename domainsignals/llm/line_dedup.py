@@ -63,11 +63,14 @@ def lines_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.where(F.col("text").rlike(r"\S")).withColumn("line", F.xxhash64("text"))
 
 
-def line_shingles(lines: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, items)``: all distinct shingles of the given lines."""
-    texts = written(lines.select(F.col("line").alias("id"), "text").join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
-    every = F.transform(F.regexp_extract_all("text", F.lit(ALL), 1), lambda s: F.hash(s))
-    return texts.select("id", F.array_distinct(every).alias("items"))
+def line_texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, items)``: the texts of the given lines, a fraction of the size of their shingles."""
+    return written(lines.select(F.col("line").alias("id"), F.col("text").alias("items")).join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
+
+
+def line_shingles(text: Column) -> Column:
+    """All distinct shingles of a line."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(ALL), 1), lambda s: F.hash(s)))
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -83,7 +86,7 @@ def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     distinct = written(signed.select("line", "long", *[k.alias(c) for k, c in zip(keys, columns, strict=True)])
                        .groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.max("long").alias("long"), *[F.max(c).alias(c) for c in columns]), "lines")
     members = distinct.where("long").select(F.col("line").alias("id"), F.explode(F.array_compact(F.array(*columns))).alias("bucket"))
-    component = link(members, partial(line_shingles, lines), threshold).toDF("line", "component")
+    component = link(members, partial(line_texts, lines), threshold, line_shingles).toDF("line", "component")
     again = distinct.where("copies > 1").select("line").join(component, "line", "left_anti").select("line", F.col("line").alias("component"))
     component = written(component.union(again), "components")
     found = written(lines.select("doc", "position", "line").join(component, "line").select("doc", "position", "component"), "repeats")

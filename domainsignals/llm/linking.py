@@ -12,7 +12,8 @@ component: the components are those that comparing all pairs would give.
 Heavily edited copies share buckets with their whole group and yet belong to nobody. Each item therefore has an
 outline: its number of elements, and for each of ``64 * WORDS`` places whether an odd number of them hash to it. Two
 outlines differ in no more places than the items have elements apart, so a pair whose outlines differ in too many
-can't reach the threshold and is never formed. Only pairs that pass are compared element by element.
+can't reach the threshold and is never formed. Only pairs that pass are compared element by element, and of these first
+one for each item: what it joins needs no further comparison. So links grow with the items, not with the pairs of a group.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from domainsignals.llm.text import let
 from domainsignals.operators.components import connected_components
 from domainsignals.session import Scratch
 
@@ -31,23 +33,44 @@ SLICE = 1000  # members of a bucket that one task compares with its leaders
 WORDS = 8
 
 
-def jaccard(a: str, b: str):
+def jaccard(a: Column, b: Column) -> Column:
     """Exact Jaccard similarity of two columns of distinct items."""
     common = F.size(F.array_intersect(a, b))
     return common / (F.size(a) + F.size(b) - common)
 
 
-def similar(pairs: DataFrame, items: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
-    """The pairs ``(a, b)`` whose items have at least this Jaccard similarity."""
-    pairs = scratch.keep(pairs.distinct())
+def similar(pairs: DataFrame, items: DataFrame, threshold: float, scratch: Scratch, elements: Callable[[Column], Column]) -> DataFrame:
+    """Those of the distinct ``pairs`` ``(a, b)`` whose items have at least this Jaccard similarity."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     items = scratch.keep(items.join(ids, "id", "left_semi"))
+    both = F.struct(elements(F.col("items_a")).alias("a"), elements(F.col("items_b")).alias("b"))
     found = scratch.keep(pairs.join(items.toDF("a", "items_a"), "a").join(items.toDF("b", "items_b"), "b")
-                         .where(jaccard("items_a", "items_b") >= threshold).select("a", "b"))
-    scratch.drop(pairs, items)
+                         .where(let(both, lambda s: jaccard(s["a"], s["b"])) >= threshold).select("a", "b"))
+    scratch.drop(items)
     return found
 
 
+def joined(component: DataFrame | None, pairs: DataFrame, compare: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+    """``(id, component)`` after joining the components of those ``pairs`` that ``compare`` leaves. It gets one pair for each
+    item first, and then the pairs that are still in different components."""
+    pairs = scratch.keep(pairs.distinct())
+    todo = scratch.keep(pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b"))
+    for last in (False, True):
+        found = compare(todo)
+        if component is None or not found.isEmpty():
+            links = found if component is None else component.toDF("a", "b").union(found)
+            component = connected_components(links).toDF("id", "component")
+        scratch.drop(todo, found)
+        if not last:
+            of = lambda side: component.toDF(side, f"of_{side}")
+            todo = scratch.keep(pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                                .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b"))
+            if todo.isEmpty():
+                break
+    scratch.drop(pairs, todo)
+    return component
+
+
 def outlines(items: DataFrame) -> DataFrame:
     """``(id, n, bits)``: the number of elements of each item, and the parity of those at each place. An id that repeats
     has an outline for each of its rows."""
@@ -66,37 +89,40 @@ def may_resemble(n: str, bits: str, other_n: str, other_bits: str, threshold: fl
     return (F.abs(F.col(n) - F.col(other_n)) <= most) & (apart <= most)
 
 
-def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], threshold: float,
+         elements: Callable[[Column], Column] = lambda items: items) -> DataFrame:
     """``(node, component)`` of every item linked to another.
 
     ``members`` has a row ``(id, bucket)`` for each bucket an item falls into, without repeats.
     ``items_of`` takes a table with column ``id`` and returns ``(id, items)`` for those ids, the
     sets to compare. It is asked once, for the items that share a bucket, and what it returns is read several
-    times, mostly for a few ids.
+    times, mostly for a few ids. Where a set is larger than what it is made from, such as the shingles of a text,
+    ``items`` can be the latter and ``elements`` make the set of distinct elements from it.
     """
     pair = (F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
     scratch = Scratch(members.sparkSession, "linking")
     members = members.repartition("bucket")
-    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = scratch.keep(members.join(sizes, "bucket"))
+    # Both sides of the join read the same columns, so the members are shuffled once.
+    sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("id").alias("lo"), F.max("id").alias("hi"))
+    shared = scratch.keep(members.join(sizes.where("lo < hi").select("bucket", "size"), "bucket"))
     company = scratch.keep(shared.groupBy("id").agg(F.sum("size").alias("company")))
     items = items_of(company.select("id"))
-    outline = scratch.keep(outlines(items))
+    outline = scratch.keep(outlines(sets_of(items, elements)))
+    compare = lambda pairs: similar(pairs, items, threshold, scratch, elements)
 
     central = scratch.keep(shared.select("id", "bucket").join(company, "id")
                            .groupBy("bucket").agg(F.max(F.struct("company", "id"))["id"].alias("leader")))
     met = shared.join(central, "bucket").where("id != leader").select(*pair).distinct()
     met = (met.join(outline.toDF("a", "n", "bits"), "a").join(outline.toDF("b", "other_n", "other_bits"), "b")
            .where(may_resemble("n", "bits", "other_n", "other_bits", threshold)).select("a", "b"))
-    links = similar(met, items, threshold, scratch)
-    component = connected_components(links).toDF("id", "component")
-    scratch.drop(central, links)
+    component = joined(None, met, compare, scratch)
+    scratch.drop(central)
 
     placed, split = still_apart(shared, component, scratch)
     scratch.drop(shared)
     if split is None:
         return component.toDF("node", "component")
-    apart = scratch.keep(without_loners(placed.join(split, "bucket").drop("component"), items, threshold).join(outline, "id"))
+    apart = scratch.keep(without_loners(placed.join(split, "bucket").drop("component"), items, threshold, elements).join(outline, "id"))
     scratch.drop(placed, split, outline)
     largest, share = apart.agg(F.max("size")).first()[0] or 0, 1
     while share * GROWTH ** 2 <= largest:
@@ -108,23 +134,26 @@ def link(members: DataFrame, items_of: Callable[[DataFrame], DataFrame], thresho
         # An item leads in all its buckets at once; small buckets need no rounds.
         leads = (F.col("size") <= SMALL) | (F.pmod(F.xxhash64("id", F.lit("leads")), F.lit(share)) == 0)
         current = placed.join(split, "bucket").withColumn("leads", leads)
-        found = similar(led_pairs(current, threshold).select(*pair), items, threshold, scratch)
-        if not found.isEmpty():
-            component = connected_components(component.toDF("a", "b").union(found)).toDF("id", "component")
+        component = joined(component, led_pairs(current, threshold).select(*pair), compare, scratch)
         done, apart = apart, scratch.keep(current.where(~F.col("leads")).drop("leads", "component"))
-        scratch.drop(done, placed, split, found)
+        scratch.drop(done, placed, split)
         share //= GROWTH
     scratch.drop(apart)
     return component.toDF("node", "component")
 
 
-def without_loners(apart: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
+def sets_of(items: DataFrame, elements: Callable[[Column], Column]) -> DataFrame:
+    """``(id, items)`` with the elements themselves."""
+    return items.select("id", elements(F.col("items")).alias("items"))
+
+
+def without_loners(apart: DataFrame, items: DataFrame, threshold: float, elements: Callable[[Column], Column]) -> DataFrame:
     """``apart`` without the items of buckets above ``SLICE`` that have too little in common with all others there.
     Two items can't have more in common than either shares with anyone."""
     crowd = apart.where(F.col("size") > SLICE).select("id").distinct()
     if crowd.isEmpty():
         return apart
-    loners = common_elements(items.join(crowd, "id", "left_semi")).where(F.col("common") < threshold * F.col("n")).select("id", F.lit(True).alias("loner"))
+    loners = common_elements(sets_of(items.join(crowd, "id", "left_semi"), elements)).where(F.col("common") < threshold * F.col("n")).select("id", F.lit(True).alias("loner"))
     return apart.join(loners, "id", "left").where((F.col("size") <= SLICE) | F.col("loner").isNull()).drop("loner")
 
 

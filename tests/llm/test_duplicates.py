@@ -5,10 +5,12 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from domainsignals.llm import linking
 from domainsignals.llm.decontaminate import drop_leaks
 from domainsignals.llm.line_dedup import drop_repeated_lines, repeated_lines
 from domainsignals.llm.linking import common_elements, link, may_resemble, outlines
 from domainsignals.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups, signatures
+from domainsignals.operators.components import connected_components
 from tests.llm.texts import edited, made_up_text
 
 
@@ -128,3 +130,14 @@ def test_clashing_columns_and_repeated_rows(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {1, 3, None}
     benchmark = spark.createDataFrame([(7, other)], "item_id long, text string")
     assert {r.doc_id for r in drop_leaks(docs, benchmark).collect()} == {1, 2, None}
+
+
+def test_links_grow_with_the_items(spark, monkeypatch):
+    # Copies of one set that share several buckets: a link for each copy joins them, not one for each pair.
+    sets = {k: [*range(100), 1000 + k] for k in range(60)}
+    items = spark.createDataFrame(list(sets.items()), "id long, items array<int>")
+    members = items.select("id", F.explode(F.sequence(F.lit(0), F.lit(11))).alias("b")).where("(id * 7 + b * b) % 5 < 3").select("id", F.col("b").alias("bucket"))
+    counts = []
+    monkeypatch.setattr(linking, "connected_components", lambda edges: counts.append(edges.count()) or connected_components(edges))
+    assert {r.node: r.component for r in link(members, lambda ids: items.join(ids, "id", "left_semi"), 0.8).collect()} == dict.fromkeys(sets, 0)
+    assert max(counts) < 2 * len(sets)
