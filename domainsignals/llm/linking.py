@@ -35,8 +35,7 @@ WORDS = 8
 
 def jaccard(a: Column, b: Column) -> Column:
     """Exact Jaccard similarity of two columns of distinct items."""
-    common = F.size(F.array_intersect(a, b))
-    return common / (F.size(a) + F.size(b) - common)
+    return let(F.size(F.array_intersect(a, b)), lambda common: common / (F.size(a) + F.size(b) - common))
 
 
 def similar(pairs: DataFrame, items: DataFrame, threshold: float, scratch: Scratch, elements: Callable[[Column], Column]) -> DataFrame:
