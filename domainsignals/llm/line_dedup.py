@@ -4,13 +4,11 @@ Lines are compared without regard to case and outer white space. Equal lines bec
 their hash. Of each distinct line, the hashes of 8-character shingles make a min-wise
 signature: the circle of hash values is cut into 16 zones, and a coordinate is the first
 shingle at or after a zone's start. Laid out as a square, the coordinates are read by rows,
-columns and diagonals, which gives 12 buckets of 4. Lines that share a bucket are checked
+columns and two kinds of diagonals, which gives 16 buckets of 4. Lines that share a bucket are checked
 with the exact Jaccard similarity of all their shingles, links are joined into components, and
 a component keeps its first line (smallest document, then position).
 
-Signatures use the shingles that start at white space, ``a``, ``o`` or a letter of a script
-without capitals, about a third of all. Where these are under a fifth, as in Cyrillic text, numbers or
-codes, a line also has a signature and buckets of every shingle. The exact check uses every shingle. A line under
+Signatures and the exact check use every shingle, so any alphabet is served alike. A line under
 ``MIN_CHARS`` has too few shingles to be nearly another and counts as repeated only when equal.
 Blank lines separate paragraphs and hold nothing that could repeat, so they stay. Only built-in
 expressions run.
@@ -25,35 +23,30 @@ from pyspark.sql import functions as F
 
 from domainsignals.llm.linking import link
 from domainsignals.llm.text import let
-from domainsignals.session import written
+from domainsignals.session import Scratch, written
 
 MIN_CHARS = 25
-STARTS = r"(?s)(?=([\sao\p{Lo}].{7}))"
-ALL = r"(?s)(?=(.{8}))"
 SIDE = 4
+SLOPES = (0, 0, 0, 0), (0, 1, 2, 3), (0, 2, 3, 1)  # columns and two kinds of diagonals; two buckets share one coordinate at most
 
 
-def signature(line: Column, shingles: str = STARTS) -> Column:
-    """``(n, coordinates)``: the number of shingles of a line, and their 16 min-wise coordinates."""
-    hashes = F.transform(F.regexp_extract_all(line, F.lit(shingles), 1), lambda s: F.xxhash64(s))
-    zone = lambda x: F.shiftright(x, 60).cast("int")  # -8 to 7
+def signatures(lines: DataFrame) -> DataFrame:
+    """``(line, copies, c0 ... c15)`` of each distinct line: how often it occurs, and its min-wise coordinates, which
+    are null for a short one."""
+    starts = F.when(F.length("text") >= MIN_CHARS, shingle_starts(F.col("text"))).otherwise(F.array(F.lit(0)))
+    places = lines.select("line", F.encode("text", "UTF-32").alias("bytes"), starts.alias("starts")).select("line", "bytes", F.explode("starts").alias("start"))
+    hashes = places.select("line", "start", F.when(F.col("start") > 0, shingle(F.col("bytes"), F.col("start"))).alias("hash"))
+    zone = F.shiftright("hash", 28) + 8  # 0 to 15
+    zones = hashes.groupBy("line").agg(F.count(F.when(F.col("start") <= 1, 1)).alias("copies"),
+                                       *[F.min(F.when(zone == k, F.col("hash"))).alias(f"z{k}") for k in range(SIDE ** 2)])
+    return zones.select("line", "copies", *[F.coalesce(*[f"z{(k + d) % SIDE ** 2}" for d in range(SIDE ** 2)]).alias(f"c{k}") for k in range(SIDE ** 2)])
 
-    def coordinates(s: Column) -> Column:
-        # In ascending order, a hash serves the zones after its predecessor's, up to its own.
-        own = F.transform(s, lambda x, i: F.array_repeat(x, zone(x) - F.coalesce(zone(F.get(s, i - 1)), F.lit(-9))))
-        beyond = F.lit(7) - F.coalesce(zone(F.get(s, F.size(s) - 1)), F.lit(-9))
-        return F.concat(F.flatten(own), F.array_repeat(F.coalesce(F.get(s, F.lit(0)), F.xxhash64(line)), beyond))
 
-    return let(F.sort_array(hashes), lambda s: F.struct(F.size(s).alias("n"), coordinates(s).alias("coordinates")))
-
-
-def buckets(coordinates: Column, kind: int = 0) -> list[Column]:
-    """The 12 bucket keys of a line's signature, null without one; each ``kind`` of signature has its own."""
+def buckets() -> list[Column]:
+    """The 16 bucket keys of a line's coordinates."""
     square = [[(r, c) for c in range(SIDE)] for r in range(SIDE)]
-    square += [[(r, c) for r in range(SIDE)] for c in range(SIDE)]
-    square += [[(r, (r + d) % SIDE) for r in range(SIDE)] for d in range(SIDE)]
-    return [F.when(coordinates.isNotNull(), F.xxhash64(F.lit(k), *[F.get(coordinates, F.lit(r * SIDE + c)) for r, c in cells]))
-            for k, cells in enumerate(square, kind * len(square))]
+    square += [[(r, steps[r] ^ d) for r in range(SIDE)] for steps in SLOPES for d in range(SIDE)]
+    return [F.xxhash64(F.lit(k), *[f"c{r * SIDE + c}" for r, c in cells]) for k, cells in enumerate(square)]
 
 
 def lines_of(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -68,27 +61,32 @@ def line_texts(lines: DataFrame, ids: DataFrame) -> DataFrame:
     return written(lines.select(F.col("line").alias("id"), F.col("text").alias("items")).join(ids, "id", "left_semi").dropDuplicates(["id"]), "texts")
 
 
+def shingle_starts(text: Column) -> Column:
+    """Where each run of 8 characters starts in a text of 4 bytes a character."""
+    return F.sequence(F.lit(1), F.greatest(4 * F.length(text) - 31, F.lit(1)), F.lit(4))
+
+
+def shingle(text: Column, start: Column) -> Column:
+    """The hash of the 8 characters there."""
+    return F.hash(F.substring(text, start, F.lit(32)))
+
+
 def line_shingles(text: Column) -> Column:
     """All distinct shingles of a line."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(ALL), 1), lambda s: F.hash(s)))
+    return let(F.encode(text, "UTF-32"), lambda b: F.array_distinct(F.transform(shingle_starts(text), lambda start: shingle(b, start))))
 
 
 def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
     """``(id, position, first_<id>, first_position)`` of each line to remove, with the line that
     stays in its place. A null text has no lines."""
     lines = lines_of(documents, id_col, text_col)
-    columns = [f"k{i}" for i in range(2 * 3 * SIDE)]
-    long = F.length("text") >= MIN_CHARS
-    signed = lines.select("line", "text", long.alias("long"), F.when(long, signature(F.col("text"))).alias("signature"))
-    few = 5 * F.col("signature.n") < F.length("text")
-    signed = signed.select("line", "long", "signature", F.when(few, signature(F.col("text"), ALL)).alias("whole"))
-    keys = buckets(F.col("signature.coordinates")) + buckets(F.col("whole.coordinates"), 1)
-    distinct = written(signed.select("line", "long", *[k.alias(c) for k, c in zip(keys, columns, strict=True)])
-                       .groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.max("long").alias("long"), *[F.max(c).alias(c) for c in columns]), "lines")
-    members = distinct.where("long").select(F.col("line").alias("id"), F.explode(F.array_compact(F.array(*columns))).alias("bucket"))
+    scratch = Scratch(documents.sparkSession, "lines")
+    distinct = scratch.keep(signatures(lines))
+    members = distinct.where("c0 is not null").select(F.col("line").alias("id"), F.explode(F.array(*buckets())).alias("bucket"))
     component = link(members, partial(line_texts, lines), threshold, line_shingles).toDF("line", "component")
     again = distinct.where("copies > 1").select("line").join(component, "line", "left_anti").select("line", F.col("line").alias("component"))
     component = written(component.union(again), "components")
+    scratch.drop(distinct)
     found = written(lines.select("doc", "position", "line").join(component, "line").select("doc", "position", "component"), "repeats")
     first = found.groupBy("component").agg(F.min(F.struct("doc", "position")).alias("first"))
     return (found.join(written(first, "first"), "component").where(F.struct("doc", "position") != F.col("first"))

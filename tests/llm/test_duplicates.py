@@ -141,3 +141,20 @@ def test_links_grow_with_the_items(spark, monkeypatch):
     monkeypatch.setattr(linking, "connected_components", lambda edges: counts.append(edges.count()) or connected_components(edges))
     assert {r.node: r.component for r in link(members, lambda ids: items.join(ids, "id", "left_semi"), 0.8).collect()} == dict.fromkeys(sets, 0)
     assert max(counts) < 2 * len(sets)
+
+
+def test_lines_just_similar_enough_are_found(spark):
+    # Pairs of short lines barely above the threshold, where signatures are least certain.
+    rng = random.Random(12)
+    runs = lambda t: {t[i:i + 8] for i in range(len(t) - 7)}
+    rows = []
+    while len(rows) < 1200:
+        line = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=rng.randint(80, 160))).strip()
+        at = rng.randint(8, len(line) - 9)
+        other = line[:at] + "#" + line[at + 1:]
+        if 0.8 <= len(runs(line) & runs(other)) / len(runs(line) | runs(other)) < 0.88:
+            rows += [line, other]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {(r.doc_id, r.first_doc_id) for r in repeated_lines(docs).collect()}
+    wanted = {(k + 1, k) for k in range(0, len(rows), 2)}
+    assert found <= wanted and len(found) >= 0.995 * len(wanted)
